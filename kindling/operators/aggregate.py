@@ -102,11 +102,17 @@ class PeriodAggregate:
         aggs += [F.sum(_values_name(m)).alias(_values_name(m)) for m in self.sums]
         return parts.groupBy(*self.keys).agg(*aggs)
 
+    def sum_parts(self, parts: DataFrame) -> DataFrame:
+        """Adds up aggregate parts in the helper-count layout (stored groups and signed deltas alike);
+        groups left with no rows disappear."""
+        cols = [*self.keys, *self.value_columns, *self.helper_columns]
+        combined = self._combine(parts.select(*cols))
+        return self.finish(combined.where(F.col(self.count_name) > 0), keep_helpers=True)
+
     def apply_delta(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
         """Stored aggregate (with helper counts) plus a delta; groups left with no rows disappear."""
         cols = [*self.keys, *self.value_columns, *self.helper_columns]
-        combined = self._combine(stored.select(*cols).unionByName(delta.select(*cols)))
-        return self.finish(combined.where(F.col(self.count_name) > 0), keep_helpers=True)
+        return self.sum_parts(stored.select(*cols).unionByName(delta.select(*cols)))
 
     def finish(self, df: DataFrame, keep_helpers: bool = False) -> DataFrame:
         """Restores NULL sums where no input was non-NULL and casts the sums to their published types."""

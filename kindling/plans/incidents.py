@@ -218,6 +218,22 @@ def monthly_aggregate(rows: DataFrame, with_value_counts: bool = False) -> DataF
     return MONTHLY.cast_published(agg)
 
 
+def empty_aggregate(spark: SparkSession) -> DataFrame:
+    """An aggregate with no groups, in the published schema."""
+    schema = T.StructType(
+        [
+            T.StructField("month", T.TimestampNTZType()),
+            T.StructField("supervisor_district", T.IntegerType()),
+            T.StructField("neighborhood_district", T.StringType()),
+            T.StructField("battalion", T.StringType()),
+            T.StructField("total_incidents", T.LongType()),
+            T.StructField("total_property_loss", LOSS_TOTAL),
+            T.StructField("total_fire_fatalities", T.LongType()),
+        ]
+    )
+    return spark.createDataFrame([], schema)
+
+
 def curated(aggregate: DataFrame) -> DataFrame:
     """The published view: the aggregate without the excluded neighbourhoods (NULL ones drop too)."""
     return exclude_values(aggregate, "neighborhood_district", CURATED_EXCLUDED)

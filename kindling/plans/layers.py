@@ -25,6 +25,7 @@ from kindling.plans.incidents import (
     POSITION,
     UPDATED,
     cursor_mark,
+    empty_aggregate,
     feed_after_mark,
     latest_offer_per_id,
     monthly_aggregate,
@@ -104,21 +105,6 @@ STAGING_SQL = (
 )
 
 
-def _empty_aggregate(spark: SparkSession) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("month", T.TimestampNTZType()),
-            T.StructField("supervisor_district", T.IntegerType()),
-            T.StructField("neighborhood_district", T.StringType()),
-            T.StructField("battalion", T.StringType()),
-            T.StructField("total_incidents", T.LongType()),
-            T.StructField("total_property_loss", T.DecimalType(28, 2)),
-            T.StructField("total_fire_fatalities", T.LongType()),
-        ]
-    )
-    return spark.createDataFrame([], schema)
-
-
 def refresh_layers(
     spark: SparkSession, raw_table: str = RAW_TABLE, now: dt.datetime | None = None
 ) -> tuple[DataFrame, dict]:
@@ -138,7 +124,7 @@ def refresh_layers(
     report["freshness"] = fresh["status"]
     if fresh["status"] == "error":
         log.error("source %s is stale (newest update %s); nothing built", raw_table, fresh["max_updated_at"])
-        return _empty_aggregate(spark), report
+        return empty_aggregate(spark), report
     if fresh["status"] == "warn":
         log.warning("source %s is getting stale (newest update %s)", raw_table, fresh["max_updated_at"])
 

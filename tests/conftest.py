@@ -19,10 +19,8 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="kindling-tests-")
-    session = (
+def _builder(scratch: str):
+    return (
         SparkSession.builder.master("local[*]")
         .appName("kindling-tests")
         .config("spark.sql.shuffle.partitions", "8")
@@ -30,11 +28,18 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .getOrCreate()
     )
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="kindling-tests-")
+    session = _builder(scratch).getOrCreate()
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        # The checkpoint folder is fixed when the session starts; provide one only when none is configured.
+        session.stop()
+        session = _builder(scratch).config("spark.checkpoint.dir", f"{scratch}/checkpoints").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
     session.stop()
 
