@@ -131,23 +131,32 @@ def approx_quantiles(
     return _unpivot_single_row(wide, names, fields).select("column_name", "n", *labels)
 
 
+def _long_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``(position, column_name, value)`` for every cell of ``names``, values as text (NULLs kept)."""
+    pairs = [
+        F.struct(
+            F.lit(i + 1).alias("position"),
+            F.lit(n).alias("column_name"),
+            F.col(f"`{n}`").cast("string").alias("value"),
+        )
+        for i, n in enumerate(names)
+    ]
+    return df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+
+
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact non-NULL count and a HyperLogLog++ estimate of distinct non-NULL values."""
+    """Per column: exact non-NULL count and a HyperLogLog++ estimate of distinct non-NULL values.
+
+    The table is unpivoted and grouped by column, so each column keeps one sketch (a few kB at 1% relative
+    error) and partial sketches merge after the shuffle; a single wide aggregate would carry every column's
+    sketch in one buffer row.
+    """
     names = df.columns
-    aggs = []
-    for i, n in enumerate(names):
-        c = F.col(f"`{n}`")
-        aggs += [F.count(c).alias(_slot("n", i)), F.approx_count_distinct(c, rsd).alias(_slot("d", i))]
-    wide = df.agg(*aggs)
-    idx = {n: i for i, n in enumerate(names)}
-    return _unpivot_single_row(
-        wide,
-        names,
-        {
-            "non_null_count": lambda n: F.col(_slot("n", idx[n])).cast("bigint"),
-            "approx_distinct": lambda n: F.col(_slot("d", idx[n])).cast("bigint"),
-        },
-    ).select("column_name", "non_null_count", "approx_distinct")
+    per_column = _long_text(df, names).groupBy("position", "column_name").agg(
+        F.count("value").cast("bigint").alias("non_null_count"),
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
+    )
+    return per_column.select("column_name", "non_null_count", "approx_distinct")
 
 
 # ------------------------------------------------------------------------------------- value profiles
@@ -240,35 +249,31 @@ def infer_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
     Candidates in order: ``int`` (sign and digits within 32 bits), ``bigint`` (64 bits), ``double``
     (decimal number with optional exponent, or ``NaN``), ``timestamp`` (``YYYY-MM-DDTHH:MM:SS`` with optional
-    fraction), else ``string``. A column with no values left is ``string``. One aggregate pass.
+    fraction), else ``string``. A column with no values left is ``string``. The table is unpivoted once and
+    the value tests are aggregated per column.
     """
     names = list(columns) if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    aggs = []
-    for i, n in enumerate(names):
-        v = F.col(f"`{n}`")
-        seen = v.isNotNull() & (v != "")
-        integral = v.rlike(INT_TEXT)
-        tests = {
-            "int": integral & v.try_cast("int").isNotNull(),
-            "bigint": integral & v.try_cast("bigint").isNotNull(),
-            "double": v.rlike(DOUBLE_TEXT) | (v == "NaN"),
-            "timestamp": v.rlike(TIMESTAMP_FORM),
-        }
-        aggs.append(F.count_if(seen).alias(_slot("seen", i)))
-        for t, test in tests.items():
-            aggs.append(F.count_if(seen & ~test).alias(_slot(t, i)))
-    wide = df.agg(*aggs)
-    idx = {n: i for i, n in enumerate(names)}
-
-    def inferred(n: str) -> Column:
-        i = idx[n]
-        expr = F.lit("string")
-        for t in reversed(INFERRED_ORDER):
-            expr = F.when(F.col(_slot(t, i)) == 0, F.lit(t)).otherwise(expr)
-        return F.when(F.col(_slot("seen", i)) == 0, F.lit("string")).otherwise(expr)
-
-    return _unpivot_single_row(
-        wide,
-        names,
-        {"inferred_type": inferred, "values_seen": lambda n: F.col(_slot("seen", idx[n])).cast("bigint")},
-    ).select(F.col("position").cast("int"), "column_name", "inferred_type", "values_seen")
+    v = F.col("value")
+    integral = v.rlike(INT_TEXT)
+    tests = {
+        "int": integral & v.try_cast("int").isNotNull(),
+        "bigint": integral & v.try_cast("bigint").isNotNull(),
+        "double": v.rlike(DOUBLE_TEXT) | (v == "NaN"),
+        "timestamp": v.rlike(TIMESTAMP_FORM),
+    }
+    seen = _long_text(df, names).where(v.isNotNull() & (v != ""))
+    per_column = seen.groupBy("position", "column_name").agg(
+        F.count(F.lit(1)).alias("seen"), *[F.count_if(~test).alias(f"misfit_{t}") for t, test in tests.items()]
+    )
+    inferred = F.lit("string")
+    for t in reversed(INFERRED_ORDER):
+        inferred = F.when(F.col(f"misfit_{t}") == 0, F.lit(t)).otherwise(inferred)
+    names_df = df.sparkSession.createDataFrame(
+        [(i + 1, n) for i, n in enumerate(names)], "position int, column_name string"
+    )
+    return names_df.join(per_column, ["position", "column_name"], "left").select(
+        F.col("position").cast("int"),
+        "column_name",
+        F.when(F.col("seen").isNull(), F.lit("string")).otherwise(inferred).alias("inferred_type"),
+        F.coalesce(F.col("seen"), F.lit(0)).cast("bigint").alias("values_seen"),
+    )
