@@ -50,3 +50,15 @@ def test_create_incident_table_is_idempotent(spark, sf0001):
     create_incident_table(spark, sf0001)
     assert [r.id for r in spark.table(RAW_TABLE).collect()] == ["kept"]
     assert spark.table(RAW_TABLE).first().created_at is not None
+
+
+def test_open_data_pages_equal_plain_read(spark):
+    from kindling.sources.open_data import read_open_data
+    from tests import fake_pages
+
+    df = read_open_data(spark, "data.example.org", "abcd-1234", ["id", "address", "n", "absent"],
+                        fetcher="tests.fake_pages:fetch", page_size="10")
+    rows = df.orderBy("page_no", "row_in_page").collect()
+    assert df.rdd.getNumPartitions() == 3
+    assert [(r.id, r.address, r.n, r.absent) for r in rows] == [(*rec, None) for rec in fake_pages.RECORDS]
+    assert [(r.page_no, r.row_in_page) for r in rows][:2] == [(1, 1), (1, 2)] and rows[-1].page_no == 3

@@ -54,3 +54,40 @@ def test_quarantine_stream(spark, sf001, split_feed):
     assert sortable(rows_of(got.collect())) == expected
     again = feed_stream.quarantine_stream(spark, source, keyed.schema, max_files_per_trigger=1)
     assert again.count() == len(expected)
+
+
+def test_landing_ingest_stream(spark, sf001):
+    import datetime as dt
+
+    from kindling.plans.incidents import KEYED_SCHEMA
+
+    feed = read_table(spark, sf001, "incident_feed")
+    clean = feed.where(F.col(KEY).isNotNull() & (F.col(KEY) != "") & (F.col(KEY) != "NaN"))
+    landing = tempfile.mkdtemp(prefix="landing-")
+    clean.where("fetch_id <= 60").coalesce(1).write.parquet(f"{landing}/day1")
+    clean.where("fetch_id > 60").coalesce(1).write.parquet(f"{landing}/day2")
+    # A landed file with a NULL id is rejected whole.
+    feed.where(F.col(KEY).isNull()).coalesce(1).write.parquet(f"{landing}/day3")
+    now = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    loaded = feed_stream.ingest_stream(spark, f"{landing}/*", "raw.streamed_incidents", KEYED_SCHEMA, now, 1)
+    assert loaded.count() == clean.select(KEY).distinct().count()
+    typed = typed_feed(clean, KEYED_SCHEMA)
+    expected = last_in_order(typed, KEY, POSITION).select(KEY, "incident_date", "estimated_property_loss")
+    got = loaded.select(KEY, "incident_date", "estimated_property_loss")
+    assert sortable(rows_of(got.collect())) == sortable(rows_of(expected.collect()))
+    again = feed_stream.ingest_stream(spark, f"{landing}/*", "raw.streamed_incidents", KEYED_SCHEMA, now, 1)
+    assert again.count() == loaded.count()
+
+
+def test_json_round_trip(spark):
+    import datetime as dt
+
+    from kindling.sources.json_io import json_round_trip
+
+    df = spark.createDataFrame(
+        [("007", 1, 2.5, dt.datetime(2026, 1, 1, 0, 0, 0, 123456), None), ("x", 3000000000, None, None, "a")],
+        "code string, n bigint, f double, t timestamp_ntz, s string",
+    )
+    back = json_round_trip(df, tempfile.mkdtemp(prefix="json-") + "/out")
+    assert dict(back.dtypes) == {"code": "string", "n": "bigint", "f": "double", "t": "timestamp_ntz", "s": "string"}
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
