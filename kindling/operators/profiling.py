@@ -172,46 +172,32 @@ def render_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def _order_key(c: Column, dtype: T.DataType, typed_order: bool) -> Column:
-    """A struct that sorts values in the column's own order (numbers and instants by value, text by code point)."""
-    num = F.lit(None).cast("decimal(38,6)")
-    ts = F.lit(None).cast("timestamp_ntz")
-    txt = F.lit(None).cast("string")
-    if typed_order and isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)):
-        num = c.cast("decimal(38,6)")
-    elif typed_order and isinstance(dtype, (T.FloatType, T.DoubleType)):
-        num = c.try_cast("decimal(38,6)")
-        txt = c.cast("string")
-    elif typed_order and isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        ts = c.cast("timestamp_ntz")
-    else:
-        txt = c.cast("string")
-    return F.struct(num.alias("n"), ts.alias("t"), txt.alias("s"))
-
-
 def value_profile(df: DataFrame, typed_order: bool = True) -> DataFrame:
-    """Per column: non-NULL count, distinct non-NULL values, most frequent value (as text) and its count.
+    """Per column: row count, non-NULL count, distinct non-NULL values, most frequent value (as text) and
+    its count.
 
-    Ties for the top value go to the smallest value: in the column's own order with ``typed_order``, by
-    text otherwise. A column of only NULLs has NULL top value and count.
+    Ties for the top value go to the smallest value: in the column's own order with ``typed_order`` (numbers
+    by value; instants by value, which their fixed-width text also gives; text by code point), by text
+    otherwise. The order key is computed after counting, on distinct values only. A column of only NULLs
+    has NULL top value and count.
     """
     fields = df.schema.fields
+    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)
     pairs = [
         F.struct(
             F.lit(i + 1).alias("position"),
             F.lit(f.name).alias("column_name"),
             render_text(F.col(f"`{f.name}`"), f.dataType).alias("value"),
-            _order_key(F.col(f"`{f.name}`"), f.dataType, typed_order).alias("ord"),
+            F.lit(typed_order and isinstance(f.dataType, numeric)).alias("numeric"),
         )
         for i, f in enumerate(fields)
     ]
     long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    counted = long.groupBy("position", "column_name", "value").agg(
-        F.count(F.lit(1)).alias("cnt"), F.min("ord").alias("ord")
-    )
+    counted = long.groupBy("position", "column_name", "numeric", "value").agg(F.count(F.lit(1)).alias("cnt"))
     present = F.col("value").isNotNull()
+    as_number = F.when(F.col("numeric"), F.col("value").try_cast("decimal(38,6)"))
     # min_by skips rows whose ordering is NULL, so the NULL value never becomes the top value.
-    ranking = F.when(present, F.struct((-F.col("cnt")).alias("neg"), F.col("ord").alias("ord")))
+    ranking = F.when(present, F.struct((-F.col("cnt")).alias("neg"), as_number.alias("num"), F.col("value").alias("txt")))
     per_col = counted.groupBy("position", "column_name").agg(
         F.sum("cnt").cast("bigint").alias("row_count"),
         F.sum(F.when(present, F.col("cnt"))).cast("bigint").alias("non_null_count"),

@@ -15,7 +15,7 @@ from kindling.functions.casting import MISSING_TOKENS, null_tokens, strict_cast
 from kindling.functions.expressions import ntz_literal
 from kindling.operators import quality
 from kindling.plans.incidents import CURSOR, KEY, POSITION, cursor_mark, cut_to_seconds, read_table
-from kindling.session import use_utc
+from kindling.session import prepare_session
 
 FEED = "incident_feed"
 KEYED = "incidents_current"
@@ -25,7 +25,7 @@ KEYED_TABLE_NAME = "raw.fire_incidents"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, FEED)
 
 

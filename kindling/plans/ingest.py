@@ -34,7 +34,7 @@ from kindling.plans.incidents import (
     staging,
     typed_feed,
 )
-from kindling.session import use_utc
+from kindling.session import prepare_session
 from kindling.sources.csv_io import parse_csv_pages
 from kindling.sources.tables import publish_table
 
@@ -46,7 +46,7 @@ AGGREGATE_TABLE = "refined.aggregated_fire_incidents"
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, FEED), read_table(spark, data_dir, KEYED)
 
 
@@ -212,7 +212,7 @@ def cast_failures(records: DataFrame, keyed_schema: T.StructType, columns: list[
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the raw API pages that cannot be cast to the keyed table's type, by column and value,
     with the number of records holding it, so that nothing is lost silently on load."""
-    use_utc(spark)
+    prepare_session(spark)
     pages = read_table(spark, data_dir, PAGES)
     keyed = read_table(spark, data_dir, KEYED)
     columns = [c for c in SOURCE_COLUMNS if c in keyed.columns]

@@ -33,7 +33,7 @@ from kindling.plans.incidents import (
     read_table,
     typed_feed,
 )
-from kindling.session import use_utc
+from kindling.session import prepare_session
 from kindling.sources.tables import (
     LAYERS,
     attach_table,
@@ -84,7 +84,7 @@ def declared_columns(target_columns: DataFrame, table: str = RAW_TABLE) -> DataF
 def create_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creates the raw, refined and curated layers and the empty keyed incident table from its declared
     schema, if absent (a rerun changes nothing and keeps existing rows). Returns the declared columns."""
-    use_utc(spark)
+    prepare_session(spark)
     declared = declared_columns(read_table(spark, data_dir, "target_columns"))
     # The declared schema is a few dozen rows of configuration.
     rows = declared.collect()
@@ -118,7 +118,7 @@ def refresh_layers(
 
     Returns the aggregate in published order and a report of what happened.
     """
-    use_utc(spark)
+    prepare_session(spark)
     report: dict = {"freshness": None, "built": False, "checks_passed": None, "curated_published": False}
     fresh = quality.freshness(spark.table(raw_table), UPDATED, now).first()
     report["freshness"] = fresh["status"]
@@ -159,7 +159,7 @@ def refresh_layers(
 def refresh_incident_layers(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Refreshes the derived layers from the keyed table stored in ``data_dir`` (attached read-only as the
     raw table) and returns the aggregate table in published order."""
-    use_utc(spark)
+    prepare_session(spark)
     attach_table(spark, RAW_TABLE, f"{data_dir.rstrip('/')}/incidents_current.parquet")
     aggregate, _ = refresh_layers(spark, RAW_TABLE, now)
     return aggregate
@@ -173,21 +173,21 @@ RUN_SCHEMA = (
 )
 
 
-def daily_run(
+def ingest_cycle(
     spark: SparkSession,
     keyed: DataFrame,
     feed: DataFrame,
     suites: DataFrame | None = None,
     now: dt.datetime | None = None,
     raw_table: str = RAW_TABLE,
-) -> DataFrame:
-    """One scheduled cycle: ingest the feed rows past the keyed table's mark, then refresh the layers only if
-    rows were loaded. Freshness is reported even when nothing was loaded.
+) -> dict:
+    """One ingestion cycle: mark, fetch past the mark, type, validate, then load or reject.
 
     A NULL id or a value that does not fit rejects the whole batch (nothing is written); otherwise the last
-    offer per id is upserted and published as the keyed table's next version, all or nothing.
+    offer per id is upserted and published as the keyed table's next version, all or nothing. An empty batch
+    writes nothing. Returns the cycle's facts, including the table as it now stands (``current``).
     """
-    use_utc(spark)
+    prepare_session(spark)
     if now is None:
         now = dt.datetime.now(dt.timezone.utc)
     mark = cursor_mark(keyed)
@@ -198,31 +198,48 @@ def daily_run(
         F.count_if(F.col("bad_column").isNotNull()).alias("bad_rows"),
         F.count_distinct(KEY).alias("ids"),
     ).first()
-    loaded_ids, refreshed, current = 0, False, keyed
+    cycle = {"mark": mark, "first_load": mark is None, "offered_rows": stats["rows"], "loaded_ids": 0,
+             "status": "no_new_rows", "current": keyed}
     if stats["rows"] == 0:
-        status = "no_new_rows"
-    else:
-        if suites is not None:
-            quality.validate(feed_after_mark(feed, mark), suite_expectations(suites, "incident_feed"), on_failure="warn")
-        if stats["null_ids"] or stats["bad_rows"]:
-            status = "rejected"
-            log.error("batch rejected: %d NULL id row(s), %d row(s) with misfit values", stats["null_ids"], stats["bad_rows"])
-        else:
-            batch = latest_offer_per_id(offered).drop("raw_id", "bad_column", *POSITION)
-            current = publish_table(merge_by_key(keyed, batch, KEY, now), raw_table)
-            loaded_ids = stats["ids"]
-            status = "loaded"
-            if loaded_ids > 0:
-                _, report = refresh_layers(spark, raw_table, now)
-                refreshed = bool(report["built"])
-    fresh = quality.freshness(current, UPDATED, now).first()["status"]
-    row = (mark, mark is None, stats["rows"], loaded_ids, status, refreshed, fresh)
+        return cycle
+    if suites is not None:
+        quality.validate(feed_after_mark(feed, mark), suite_expectations(suites, "incident_feed"), on_failure="warn")
+    if stats["null_ids"] or stats["bad_rows"]:
+        log.error("batch rejected: %d NULL id row(s), %d row(s) with misfit values", stats["null_ids"], stats["bad_rows"])
+        cycle["status"] = "rejected"
+        return cycle
+    batch = latest_offer_per_id(offered).drop("raw_id", "bad_column", *POSITION)
+    cycle["current"] = publish_table(merge_by_key(keyed, batch, KEY, now), raw_table)
+    cycle["loaded_ids"] = stats["ids"]
+    cycle["status"] = "loaded"
+    return cycle
+
+
+def daily_run(
+    spark: SparkSession,
+    keyed: DataFrame,
+    feed: DataFrame,
+    suites: DataFrame | None = None,
+    now: dt.datetime | None = None,
+    raw_table: str = RAW_TABLE,
+) -> DataFrame:
+    """One scheduled cycle: ingest the feed rows past the keyed table's mark, then refresh the layers only if
+    rows were loaded. Freshness is reported even when nothing was loaded. One summary row."""
+    if now is None:
+        now = dt.datetime.now(dt.timezone.utc)
+    cycle = ingest_cycle(spark, keyed, feed, suites, now, raw_table)
+    refreshed = False
+    if cycle["loaded_ids"] > 0:
+        _, report = refresh_layers(spark, raw_table, now)
+        refreshed = bool(report["built"])
+    fresh = quality.freshness(cycle["current"], UPDATED, now).first()["status"]
+    row = (cycle["mark"], cycle["first_load"], cycle["offered_rows"], cycle["loaded_ids"], cycle["status"], refreshed, fresh)
     return spark.createDataFrame([row], RUN_SCHEMA)
 
 
 def daily_incident_run(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """The scheduled daily run over the tables in ``data_dir``: one summary row."""
-    use_utc(spark)
+    prepare_session(spark)
     return daily_run(
         spark,
         read_table(spark, data_dir, "incidents_current"),

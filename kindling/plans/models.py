@@ -22,13 +22,13 @@ from kindling.plans.incidents import (
     read_table,
     staging,
 )
-from kindling.session import use_utc
+from kindling.session import prepare_session
 
 KEYED = "incidents_current"
 
 
 def keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, KEYED)
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from kindling.functions.expressions import period_start
 from kindling.operators import profiling
 from kindling.plans.incidents import POSITION, read_table
-from kindling.session import use_utc
+from kindling.session import prepare_session
 
 FEED = "incident_feed"
 KEYED = "incidents_current"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, name)
 
 

@@ -15,10 +15,22 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC so audit instants and month buckets do not depend on the host."""
+# Largest generated method Spark keeps as one piece. HotSpot does not JIT-compile methods above 8000 bytes
+# of bytecode, so the wide cast projections of the feed would otherwise run interpreted.
+JIT_METHOD_LIMIT = "8000"
+SPARK_DEFAULT_METHOD_LIMIT = "65535"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Session settings every job relies on.
+
+    The time zone is pinned to UTC so audit instants and month buckets do not depend on the host. The
+    generated-method limit is lowered to what the JIT compiles, unless it was set to something else already.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", SPARK_DEFAULT_METHOD_LIMIT) == SPARK_DEFAULT_METHOD_LIMIT:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", JIT_METHOD_LIMIT)
 
 
 def _strip_trailing_slash(path: str) -> str:
