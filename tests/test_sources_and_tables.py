@@ -62,3 +62,46 @@ def test_open_data_pages_equal_plain_read(spark):
     assert df.rdd.getNumPartitions() == 3
     assert [(r.id, r.address, r.n, r.absent) for r in rows] == [(*rec, None) for rec in fake_pages.RECORDS]
     assert [(r.page_no, r.row_in_page) for r in rows][:2] == [(1, 1), (1, 2)] and rows[-1].page_no == 3
+
+
+def test_refresh_publishes_curated_view_when_checks_pass(spark, sf0001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from kindling.plans.incidents import read_table
+    from kindling.plans.layers import AGGREGATE_TABLE, CURATED_VIEW, STAGING_VIEW, refresh_layers
+
+    keyed = read_table(spark, sf0001, "incidents_current")
+    clean = keyed.where(F.btrim(F.col("neighborhood_district"), F.lit(" ")) != "")
+    publish_table(clean, "raw.clean_incidents")
+    now = keyed.agg(F.max("updated_at")).first()[0] + dt.timedelta(days=1)
+    aggregate, report = refresh_layers(spark, "raw.clean_incidents", now=now)
+    assert report == {"freshness": "pass", "built": True, "checks_passed": True, "curated_published": True,
+                      "blank_neighborhood_rows": 0, "negative_incident_rows": 0}
+    assert spark.table(STAGING_VIEW).count() == clean.count()
+    assert spark.table(AGGREGATE_TABLE).count() == aggregate.count()
+    curated = spark.table(CURATED_VIEW)
+    assert curated.where(F.col("neighborhood_district") == "Treasure Island").count() == 0
+    assert curated.where(F.col("neighborhood_district").isNull()).count() == 0
+    stale, stale_report = refresh_layers(spark, "raw.clean_incidents", now=now + dt.timedelta(days=120))
+    assert stale.count() == 0 and stale_report["built"] is False
+
+
+def test_audit_stamps_cap_and_cursor(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from kindling.operators.transforms import add_audit_columns, cap_rows, newer_than
+
+    now = dt.datetime(2025, 5, 25, 6, 0, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(i, dt.datetime(2025, 5, 25, 2, 0, 0, 500000 * (i % 2))) for i in range(6)],
+                               "k int, loaded timestamp_ntz")
+    stamped = add_audit_columns(df, now).collect()
+    assert {(r.created_at, r.updated_at) for r in stamped} == {(now.replace(tzinfo=None), now.replace(tzinfo=None))}
+    assert [r.k for r in cap_rows(df, 2, [F.col("k").desc()]).collect()] == [5, 4]
+    mark = dt.datetime(2025, 5, 25, 2, 0, 0)
+    kept = newer_than(df, "loaded", F.lit("2025-05-25 02:00:00").cast("timestamp_ntz")).collect()
+    assert sorted(r.k for r in kept) == [1, 3, 5]
+    assert newer_than(df, "loaded", None).count() == 6 and mark.microsecond == 0
