@@ -1,5 +1,5 @@
-"""Operational reports on the keyed incident table: naming variants, impossible response times, response
-minutes per battalion.
+"""Operational reports: neighbourhood naming variants in the keyed table, impossible response times in the
+feed, response minutes per battalion.
 
 The monthly aggregate groups neighbourhoods by their exact text, so case and white-space variants of one
 name split its totals; these reports show where that happens and how large the effect is, and measure the
@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindling.functions.expressions import period_start, seconds_between
-from kindling.plans.incidents import KEY, read_table, staging
+from kindling.plans.incidents import KEY, POSITION, read_table, staging, typed_feed
 from kindling.session import prepare_session
 
 KEYED = "incidents_current"
+FEED = "incident_feed"
 
 
 def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +53,15 @@ def neighborhood_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_before_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents whose first unit is recorded as arriving before the alarm, with how many seconds early."""
-    keyed = _keyed(spark, data_dir)
-    return keyed.where(F.col("arrival_dttm") < F.col("alarm_dttm")).select(
-        KEY,
-        "battalion",
+    """Feed rows whose first unit is stamped as arriving before the alarm, with how many seconds early, so
+    that impossible response times are seen before they are loaded. Repeats are kept; ids as given."""
+    prepare_session(spark)
+    feed = read_table(spark, data_dir, FEED)
+    keyed = read_table(spark, data_dir, KEYED)
+    typed = typed_feed(feed, keyed.schema, bad_column=None)
+    return typed.where(F.col("arrival_dttm") < F.col("alarm_dttm")).select(
+        *POSITION,
+        F.col("raw_id").alias(KEY),
         "alarm_dttm",
         "arrival_dttm",
         seconds_between(F.col("arrival_dttm"), F.col("alarm_dttm")).cast("bigint").alias("seconds_early"),
