@@ -23,10 +23,11 @@ from pyspark.sql import types as T
 # Tokens the source uses for a missing value; matched on the whole value, no trimming.
 MISSING_TOKENS = ("", "NaN")
 
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
-INTEGER_PART = r"^([+-]?[0-9]+)"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+# Accepted text forms, written without backslashes so that they read the same in SQL string literals.
+INTEGER_TEXT = "^[+-]?[0-9]+([.]0+)?$"
+INTEGER_PART = "^([+-]?[0-9]+)"
+DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
 
 
 def null_tokens(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
@@ -57,6 +58,41 @@ def strict_cast(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
+def sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def null_tokens_sql(expr: str, tokens: Iterable[str] = MISSING_TOKENS) -> str:
+    """SQL text of :func:`null_tokens` for a SQL expression."""
+    tokens = list(tokens)
+    if not tokens:
+        return expr
+    return f"CASE WHEN {expr} IN ({', '.join(sql_literal(t) for t in tokens)}) THEN NULL ELSE {expr} END"
+
+
+def strict_cast_sql(expr: str, data_type: T.DataType) -> str:
+    """SQL text of :func:`strict_cast` for a SQL expression (same forms, same results).
+
+    Wide projections are built as text and handed to Spark in one call, instead of one call per
+    expression node.
+    """
+    type_name = data_type.simpleString()
+    if isinstance(data_type, T.StringType):
+        return expr
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        whole = f"regexp_extract({expr}, {sql_literal(INTEGER_PART)}, 1)"
+        return f"CASE WHEN {expr} RLIKE {sql_literal(INTEGER_TEXT)} THEN try_cast({whole} AS {type_name}) END"
+    if isinstance(data_type, T.DecimalType):
+        return f"CASE WHEN {expr} RLIKE {sql_literal(DECIMAL_TEXT)} THEN try_cast({expr} AS {type_name}) END"
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+        return f"CASE WHEN {expr} RLIKE {sql_literal(TIMESTAMP_TEXT)} THEN try_cast({expr} AS {type_name}) END"
+    return f"try_cast({expr} AS {type_name})"
+
+
 def cast_failed(text: Column, typed: Column) -> Column:
     """True when a non-NULL text produced a NULL value."""
     return text.isNotNull() & typed.isNull()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kindling.functions.casting import MISSING_TOKENS, null_tokens, strict_cast
+from kindling.functions.casting import MISSING_TOKENS, null_tokens, null_tokens_sql, quote_name, sql_literal, strict_cast_sql
 from kindling.functions.expressions import utc_now
 
 
@@ -61,27 +61,30 @@ def typed_columns(
     whose non-NULL text did not fit its type, or NULL when the row is clean.
 
     The work is split into three projections (tokens, casts, first misfit); each intermediate value is used
-    more than once, so Catalyst keeps them apart and each generated method stays small.
+    more than once, so Catalyst keeps them apart and each generated method stays small. The projections
+    are written as SQL text, one call each, since a wide table would otherwise cost a call per expression.
     """
     present = set(df.columns)
     fields = [f for f in schema.fields if f.name in present and f.name not in keep]
     tokens = list(tokens)
-    text = [null_tokens(F.col(f.name), tokens).alias(f.name) for f in fields]
-    normalized = df.select(*[F.col(k) for k in keep], *text)
+    kept = [quote_name(k) for k in keep]
+    normalized = df.selectExpr(
+        *kept, *[f"{null_tokens_sql(quote_name(f.name), tokens)} AS {quote_name(f.name)}" for f in fields]
+    )
     checked = [f for f in fields if bad_column and not isinstance(f.dataType, T.StringType)]
-    typed = normalized.select(
-        *[F.col(k) for k in keep],
-        *[strict_cast(F.col(f.name), f.dataType).alias(f.name) for f in fields],
-        *[F.col(f.name).isNotNull().alias(f"__given_{i}") for i, f in enumerate(checked)],
+    typed = normalized.selectExpr(
+        *kept,
+        *[f"{strict_cast_sql(quote_name(f.name), f.dataType)} AS {quote_name(f.name)}" for f in fields],
+        *[f"{quote_name(f.name)} IS NOT NULL AS `__given_{i}`" for i, f in enumerate(checked)],
     )
     if not bad_column:
         return typed
     failures = [
-        F.when(F.col(f"__given_{i}") & F.col(f.name).isNull(), F.lit(f.name)) for i, f in enumerate(checked)
+        f"CASE WHEN `__given_{i}` AND {quote_name(f.name)} IS NULL THEN {sql_literal(f.name)} END" for i, f in enumerate(checked)
     ]
-    first_bad = F.coalesce(*failures) if failures else F.lit(None)
-    return typed.select(
-        *[F.col(k) for k in keep], *[F.col(f.name) for f in fields], first_bad.cast("string").alias(bad_column)
+    first_bad = f"coalesce({', '.join(failures)})" if failures else "CAST(NULL AS STRING)"
+    return typed.selectExpr(
+        *kept, *[quote_name(f.name) for f in fields], f"CAST({first_bad} AS STRING) AS {quote_name(bad_column)}"
     )
 
 

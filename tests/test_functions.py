@@ -96,3 +96,21 @@ def test_seconds_between_truncates(spark):
         "a timestamp, b timestamp",
     )
     assert df.select(seconds_between(F.col("a"), F.col("b")).alias("s")).first().s == 1
+
+
+def test_sql_text_casts_agree_with_column_casts(spark):
+    # Odd inputs on purpose: signs, fractions, exponents, padding, impossible dates.
+    values = ["3", "-3.0", "3.5", " 3", "1e3", "12.345", "-0.005", ".5", "5.", "2025-05-25T02:21:08.123",
+              "2025-02-30T00:00:00", "2025-05-25 02:21:08", "", "NaN", "N/A", None, "99999999999"]
+    schema = T.StructType(
+        [T.StructField("i", T.IntegerType()), T.StructField("d", T.DecimalType(18, 2)), T.StructField("t", T.TimestampNTZType())]
+    )
+    df = spark.createDataFrame([(v, v, v) for v in values], "i string, d string, t string")
+    via_sql = [tuple(r)[:3] for r in typed_columns(df, schema).collect()]
+    via_columns = [
+        tuple(r)
+        for r in df.select(
+            *[strict_cast(null_tokens(F.col(f.name)), f.dataType).alias(f.name) for f in schema.fields]
+        ).collect()
+    ]
+    assert via_sql == via_columns
