@@ -143,6 +143,21 @@ class PeriodAggregate:
         return df.select(*self.keys, *self.value_columns)
 
 
+def period_aggregate(
+    df: DataFrame,
+    time_col: str,
+    dims: Sequence[str],
+    measures: Mapping[str, str],
+    grain: str = "month",
+    count_name: str = "total_rows",
+    period_name: str = "period",
+) -> DataFrame:
+    """Rows and sums per period start of ``time_col`` and ``dims``; NULL keys form groups and a sum over only
+    NULL inputs is NULL. ``measures`` maps an output name to the column it totals."""
+    spec = PeriodAggregate(time_col, tuple(dims), count_name, dict(measures), grain, period_name)
+    return spec.cast_published(spec.aggregate(df))
+
+
 def compare_aggregates(spec: PeriodAggregate, before: DataFrame, delta: DataFrame, measure: str) -> DataFrame:
     """Groups whose row count or ``measure`` total changes when ``delta`` is applied to ``before``.
 

@@ -132,16 +132,23 @@ def approx_quantiles(
 
 
 def _long_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``(position, column_name, value)`` for every cell of ``names``, values as text (NULLs kept)."""
-    pairs = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(n).alias("column_name"),
-            F.col(f"`{n}`").cast("string").alias("value"),
-        )
+    """``(column_name, value)`` for every cell of ``names``, values as text (NULLs kept), via ``unpivot``."""
+    text = df.select(*[F.col(f"`{n}`").cast("string").alias(n) for n in names])
+    return text.unpivot([], list(names), "column_name", "value")
+
+
+def _column_table(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per column: position (1-based), name, type name and whether it is an exact number.
+
+    Its size is the schema's width, so it is broadcast into joins with per-column results.
+    """
+    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)
+    rows = [
+        (i + 1, n, df.schema[n].dataType.simpleString(), isinstance(df.schema[n].dataType, numeric))
         for i, n in enumerate(names)
     ]
-    return df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    table = df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string, numeric boolean")
+    return F.broadcast(table)
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -152,11 +159,15 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     sketch in one buffer row.
     """
     names = df.columns
-    per_column = _long_text(df, names).groupBy("position", "column_name").agg(
+    per_column = _long_text(df, names).groupBy("column_name").agg(
         F.count("value").cast("bigint").alias("non_null_count"),
         F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
     )
-    return per_column.select("column_name", "non_null_count", "approx_distinct")
+    return _column_table(df, names).join(per_column, "column_name", "left").select(
+        "column_name",
+        F.coalesce("non_null_count", F.lit(0).cast("bigint")).alias("non_null_count"),
+        F.coalesce("approx_distinct", F.lit(0).cast("bigint")).alias("approx_distinct"),
+    )
 
 
 # ------------------------------------------------------------------------------------- value profiles
@@ -182,35 +193,28 @@ def value_profile(df: DataFrame, typed_order: bool = True) -> DataFrame:
     has NULL top value and count.
     """
     fields = df.schema.fields
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)
-    pairs = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            render_text(F.col(f"`{f.name}`"), f.dataType).alias("value"),
-            F.lit(typed_order and isinstance(f.dataType, numeric)).alias("numeric"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    counted = long.groupBy("position", "column_name", "numeric", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    names = [f.name for f in fields]
+    text = df.select(*[render_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in fields])
+    long = text.unpivot([], names, "column_name", "value")
+    counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    columns = _column_table(df, names)
+    if typed_order:
+        counted = counted.join(columns.select("column_name", "numeric"), "column_name")
+    else:
+        counted = counted.withColumn("numeric", F.lit(False))
     present = F.col("value").isNotNull()
     as_number = F.when(F.col("numeric"), F.col("value").try_cast("decimal(38,6)"))
     # min_by skips rows whose ordering is NULL, so the NULL value never becomes the top value.
     ranking = F.when(present, F.struct((-F.col("cnt")).alias("neg"), as_number.alias("num"), F.col("value").alias("txt")))
-    per_col = counted.groupBy("position", "column_name").agg(
+    per_col = counted.groupBy("column_name").agg(
         F.sum("cnt").cast("bigint").alias("row_count"),
         F.sum(F.when(present, F.col("cnt"))).cast("bigint").alias("non_null_count"),
         F.count_if(present).cast("bigint").alias("distinct_count"),
         F.min_by("value", ranking).alias("top_value"),
         F.max(F.when(present, F.col("cnt"))).cast("bigint").alias("top_count"),
     )
-    names = df.sparkSession.createDataFrame(
-        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
-        "position int, column_name string, data_type string",
-    )
     zero = F.lit(0).cast("bigint")
-    return names.join(per_col, ["position", "column_name"], "left").select(
+    return columns.join(per_col, "column_name", "left").select(
         "position",
         "column_name",
         "data_type",
@@ -219,7 +223,7 @@ def value_profile(df: DataFrame, typed_order: bool = True) -> DataFrame:
         F.coalesce("distinct_count", zero).alias("distinct_count"),
         "top_value",
         "top_count",
-    )
+    ).orderBy("position")
 
 
 # ------------------------------------------------------------------------------------- type inference
@@ -248,18 +252,15 @@ def infer_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
         "timestamp": v.rlike(TIMESTAMP_FORM),
     }
     seen = _long_text(df, names).where(v.isNotNull() & (v != ""))
-    per_column = seen.groupBy("position", "column_name").agg(
+    per_column = seen.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("seen"), *[F.count_if(~test).alias(f"misfit_{t}") for t, test in tests.items()]
     )
     inferred = F.lit("string")
     for t in reversed(INFERRED_ORDER):
         inferred = F.when(F.col(f"misfit_{t}") == 0, F.lit(t)).otherwise(inferred)
-    names_df = df.sparkSession.createDataFrame(
-        [(i + 1, n) for i, n in enumerate(names)], "position int, column_name string"
-    )
-    return names_df.join(per_column, ["position", "column_name"], "left").select(
+    return _column_table(df, names).join(per_column, "column_name", "left").select(
         F.col("position").cast("int"),
         "column_name",
         F.when(F.col("seen").isNull(), F.lit("string")).otherwise(inferred).alias("inferred_type"),
         F.coalesce(F.col("seen"), F.lit(0)).cast("bigint").alias("values_seen"),
-    )
+    ).orderBy("position")

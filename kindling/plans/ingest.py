@@ -50,6 +50,14 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, FEED), read_table(spark, data_dir, KEYED)
 
 
+def load_mode(keyed: DataFrame) -> DataFrame:
+    """One row: ``first_load`` when the keyed table has no mark (empty, or no load instant at all), and the
+    mark ``last_updated`` an incremental load starts from."""
+    return keyed.agg(F.max(CURSOR).alias("last_updated")).select(
+        F.col("last_updated").isNull().alias("first_load"), "last_updated"
+    )
+
+
 # ------------------------------------------------------------------------------------------ quarantine
 
 

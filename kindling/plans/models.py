@@ -99,10 +99,9 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decide_load_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """First (bulk) load when the mark is NULL, incremental load from the mark otherwise."""
-    keyed = keyed_table(spark, data_dir)
-    return keyed.agg(F.max(CURSOR).alias("last_updated")).select(
-        F.col("last_updated").isNull().alias("first_load"), "last_updated"
-    )
+    from kindling.plans.ingest import load_mode
+
+    return load_mode(keyed_table(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:

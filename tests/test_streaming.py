@@ -22,8 +22,16 @@ def split_feed(spark, sf001):
     return feed, f"{folder}/*"
 
 
-def test_latest_aggregate_stream(spark, sf001, split_feed):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_latest_aggregate_stream(spark, sf001, split_feed, monkeypatch, compact_every):
+    monkeypatch.setattr(feed_stream, "COMPACT_EVERY", compact_every)
     feed, source = split_feed
+    if compact_every != 16:
+        # A separate copy of the source keeps this run's state apart from the other parametrization.
+        copy = tempfile.mkdtemp(prefix="feed-copy-")
+        for i, part in enumerate(sorted(spark.read.parquet(source).inputFiles())):
+            spark.read.parquet(part).write.parquet(f"{copy}/part{i}")
+        source = f"{copy}/*"
     keyed = read_table(spark, sf001, "incidents_current")
     streamed = feed_stream.latest_aggregate_stream(spark, source, keyed.schema, max_files_per_trigger=1)
     typed = typed_feed(feed, keyed.schema)
