@@ -49,6 +49,7 @@ RAW_TABLE = "raw.fire_incidents"
 STAGING_VIEW = "refined.fire_incidents_stg"
 AGGREGATE_TABLE = "refined.aggregated_fire_incidents"
 CURATED_VIEW = "curated.customer_aggregated_fire_incidents"
+CHECK_FAILURES_TABLE = "refined.aggregated_fire_incidents_check_failures"
 
 # Declared type names of the keyed table and the Spark types they load as.
 DECLARED_TYPES = {
@@ -113,7 +114,8 @@ def refresh_layers(
     1. Freshness of ``MAX(updated_at)``: an error (above 90 days, or no stamp at all) builds nothing.
     2. Staging: a view in ``refined`` keeping the latest row per id.
     3. The monthly aggregate, written in full to ``refined`` (with helper counts for incremental updates).
-    4. Model checks on the aggregate: neighbourhood not blank, incident count not negative.
+    4. Model checks on the aggregate: neighbourhood not blank, incident count not negative; failing rows
+       are written to a check-failures table in ``refined``.
     5. The curated view in ``curated``, published only if the checks pass.
 
     Returns the aggregate in published order and a report of what happened.
@@ -149,9 +151,17 @@ def refresh_layers(
         )
         report["curated_published"] = True
     else:
+        failures = MONTHLY.published(stored).where(is_blank("neighborhood_district")).withColumn(
+            "check_name", F.lit("string_not_empty")
+        ).unionByName(
+            MONTHLY.published(stored).where(F.col("total_incidents") < 0).withColumn("check_name", F.lit("negative_incidents"))
+        )
+        publish_table(failures, CHECK_FAILURES_TABLE)
+        report["failing_rows_table"] = CHECK_FAILURES_TABLE
         log.error(
-            "aggregate checks failed (%d blank neighbourhood rows, %d negative counts); curated view not published",
-            failing["blank"], failing["negative"],
+            "aggregate checks failed (%d blank neighbourhood rows, %d negative counts, rows in %s); "
+            "curated view not published",
+            failing["blank"], failing["negative"], CHECK_FAILURES_TABLE,
         )
     return published_order(MONTHLY.published(stored)), report
 

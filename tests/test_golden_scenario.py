@@ -77,6 +77,8 @@ def test_two_loads(spark):
     refreshed, report = refresh_layers(spark, "raw.golden_incidents", now=T2)
     assert [tuple(r) for r in refreshed.collect()] == aggregate
     assert report["checks_passed"] is False and report["curated_published"] is False
+    failing = [tuple(r) for r in spark.table(report["failing_rows_table"]).collect()]
+    assert failing == [(may, 3, BLANK, "B01", 1, None, 0, "string_not_empty")]
 
     # Offering the same batch again loads nothing.
     third = daily_run(spark, raw, both, now=T2, raw_table="raw.golden_incidents").first()
