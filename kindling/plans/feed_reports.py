@@ -1,7 +1,7 @@
 """Monitoring of the fetched feed: batch checks, repeated landings, late rows, revisions, volumes, schema.
 
 The feed is read as given (text values, repeats included) unless a job says otherwise. Per-fetch results are
-aggregated per ``fetch_id`` with partial aggregation; per-fetch reference values (such as the greatest load
+aggregated per ``fetch_id`` with partial aggregation; per-fetch values to compare against (such as the greatest load
 instant so far) are computed on the fetch-level aggregate, one row per fetch, and joined back.
 """
 
@@ -124,10 +124,10 @@ def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     per_fetch = feed.groupBy("fetch_id").agg(F.max("__loaded").alias("fetch_max"))
     earlier = Window.orderBy("fetch_id").rowsBetween(Window.unboundedPreceding, -1)
     # One row per fetch: the running maximum over fetches is small and needs no partitioning.
-    reference = per_fetch.select("fetch_id", F.max("fetch_max").over(earlier).alias("earlier_max"))
+    earlier_stamps = per_fetch.select("fetch_id", F.max("fetch_max").over(earlier).alias("earlier_max"))
     return (
         feed.where(F.col("__loaded").isNotNull())
-        .join(reference, "fetch_id")
+        .join(earlier_stamps, "fetch_id")
         .where(F.col("__loaded") < F.col("earlier_max"))
         .select(
             *POSITION,

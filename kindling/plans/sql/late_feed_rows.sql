@@ -8,7 +8,7 @@ WITH feed AS (
 per_fetch AS (
   SELECT fetch_id, max(loaded) AS fetch_max FROM feed GROUP BY fetch_id
 ),
-reference AS (
+earlier_stamps AS (
   SELECT fetch_id,
          max(fetch_max) OVER (ORDER BY fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_max
   FROM per_fetch
@@ -18,5 +18,5 @@ SELECT
   loaded AS data_loaded_at,
   CAST((epoch_us(earlier_max) - epoch_us(loaded)) // 1000 AS BIGINT) AS lag_ms
 FROM feed
-JOIN reference USING (fetch_id)
+JOIN earlier_stamps USING (fetch_id)
 WHERE loaded < earlier_max

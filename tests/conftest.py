@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB runner for reference SQL."""
+"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB runner for expected-result SQL."""
 
 from __future__ import annotations
 
