@@ -15,7 +15,8 @@ Usage::
           .option("total_rows", "250000").option("page_size", "50000")
           .load())
 
-``total_rows`` bounds the scan; without it the reader asks the service for the matching row count once.
+With ``spark.sql.python.filterPushdown.enabled`` set, simple comparisons on a column (such as the cursor
+filter) are added to ``$where`` and still re-checked by Spark. ``total_rows`` bounds the scan; without it the reader asks the service for the matching row count once.
 ``fetcher`` names a function ``module:function`` taking ``(url, params, token)`` and returning CSV text;
 the default uses HTTPS. The package must be importable on the executors.
 """
@@ -30,7 +31,17 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 DEFAULT_PAGE_SIZE = 50_000
@@ -103,6 +114,29 @@ class OpenDataReader(DataSourceReader):
             yield (partition.page_no, row_no, *values)
 
 
+class PushdownOpenDataReader(OpenDataReader):
+    """The reader with filter pushdown, used when the session enables Python data source pushdown."""
+
+    _OPERATORS = {GreaterThan: ">", GreaterThanOrEqual: ">=", LessThan: "<", LessThanOrEqual: "<=", EqualTo: "="}
+
+    def pushFilters(self, filters: list[Filter]):
+        """Sends simple comparisons on a column to the service as part of its ``$where`` predicate.
+
+        Every filter is also returned to Spark, which evaluates it again on the fetched rows: the service
+        only narrows what is fetched, Spark keeps the exact semantics. Active when the session enables
+        ``spark.sql.python.filterPushdown.enabled``.
+        """
+        clauses = [self.options["where"]] if self.options.get("where") else []
+        for f in filters:
+            op = self._OPERATORS.get(type(f))
+            if op and len(f.attribute) == 1 and f.attribute[0] in self.columns and isinstance(f.value, (str, int, float)):
+                value = "'" + str(f.value).replace("'", "''") + "'" if isinstance(f.value, str) else repr(f.value)
+                clauses.append(f"{f.attribute[0]} {op} {value}")
+            yield f
+        if clauses:
+            self.options["where"] = " AND ".join(f"({c})" for c in clauses) if len(clauses) > 1 else clauses[0]
+
+
 class OpenDataSource(DataSource):
     """``spark.read.format("open_data")``: a remote dataset read page by page on the executors."""
 
@@ -118,6 +152,8 @@ class OpenDataSource(DataSource):
         )
 
     def reader(self, schema: StructType) -> OpenDataReader:
+        if str(self.options.get("filter_pushdown", "false")).lower() == "true":
+            return PushdownOpenDataReader(dict(self.options), schema)
         return OpenDataReader(dict(self.options), schema)
 
 
@@ -125,7 +161,9 @@ def read_open_data(spark, domain: str, dataset: str, columns: list[str], token:
                    where: str | None = None, limit: int | None = None, **options: str):
     """Reads a remote dataset as text columns plus page positions (see the module documentation)."""
     spark.dataSource.register(OpenDataSource)
+    pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
     reader = spark.read.format("open_data").option("domain", domain).option("dataset", dataset)
+    reader = reader.option("filter_pushdown", pushdown)
     reader = reader.option("columns", ",".join(columns))
     for key, value in {"token": token, "where": where, "limit": limit, **options}.items():
         if value is not None:

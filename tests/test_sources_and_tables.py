@@ -105,3 +105,18 @@ def test_audit_stamps_cap_and_cursor(spark):
     kept = newer_than(df, "loaded", F.lit("2025-05-25 02:00:00").cast("timestamp_ntz")).collect()
     assert sorted(r.k for r in kept) == [1, 3, 5]
     assert newer_than(df, "loaded", None).count() == 6 and mark.microsecond == 0
+
+
+def test_open_data_pushes_comparisons_into_where():
+    from pyspark.sql.datasource import GreaterThan, IsNotNull
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from kindling.sources.open_data import PushdownOpenDataReader
+
+    schema = StructType([StructField("id", StringType()), StructField("data_loaded_at", StringType())])
+    reader = PushdownOpenDataReader({"domain": "d", "dataset": "x", "where": "id IS NOT NULL"}, schema)
+    cursor = GreaterThan(("data_loaded_at",), "2026-01-30T02:33:17")
+    other = IsNotNull(("id",))
+    kept = list(reader.pushFilters([cursor, other]))
+    assert kept == [cursor, other]
+    assert reader.options["where"] == "(id IS NOT NULL) AND (data_loaded_at > '2026-01-30T02:33:17')"
