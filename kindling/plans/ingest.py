@@ -8,7 +8,6 @@ keyed table; everything else stays distributed.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from kindling.functions.expressions import null_safe_differs, period_start
 from kindling.operators import quality
 from kindling.operators.aggregate import compare_aggregates
 from kindling.operators.dedup import deduplicate
-from kindling.operators.merge import change_summary, merge_by_key
+from kindling.operators.merge import change_summary
 from kindling.plans.incidents import (
     CURSOR,
     KEY,
@@ -226,8 +225,3 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [c for c in SOURCE_COLUMNS if c in keyed.columns]
     records = parse_csv_pages(pages, columns)
     return cast_failures(records, keyed.schema, columns)
-
-
-def upsert_batch(keyed: DataFrame, batch: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """The keyed table's next version after upserting a typed batch (one row per id)."""
-    return merge_by_key(keyed, batch.drop("raw_id", "bad_column", *POSITION), KEY, now)

@@ -120,3 +120,49 @@ def test_open_data_pushes_comparisons_into_where():
     kept = list(reader.pushFilters([cursor, other]))
     assert kept == [cursor, other]
     assert reader.options["where"] == "(id IS NOT NULL) AND (data_loaded_at > '2026-01-30T02:33:17')"
+
+
+def test_materialize_layer_rule_and_upsert(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from kindling.sources.tables import materialize_table, qualified, upsert_table
+
+    assert qualified("agg") == "refined.agg"
+    assert qualified("agg", " curated ") == "curated.agg"
+    assert qualified("agg", "  ") == "refined.agg"
+    base = spark.createDataFrame(
+        [("a", Decimal("1.00"), dt.datetime(2025, 1, 1)), ("b", Decimal("2.00"), dt.datetime(2025, 1, 1))],
+        "id string, v decimal(18,2), created_at timestamp",
+    ).selectExpr("id", "v", "created_at", "created_at AS updated_at")
+    materialize_table(base, "upsert_demo", "curated")
+    now = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    batch = spark.createDataFrame([("b", Decimal("5.00")), ("c", Decimal("7.00"))], "id string, v decimal(18,2)")
+    upsert_table(batch, "curated.upsert_demo", "id", now)
+    rows = {r.id: (r.v, r.created_at, r.updated_at) for r in spark.table("curated.upsert_demo").collect()}
+    t0, t1 = dt.datetime(2025, 1, 1), now.replace(tzinfo=None)
+    assert rows == {"a": (Decimal("1.00"), t0, t0), "b": (Decimal("5.00"), t0, t1), "c": (Decimal("7.00"), t1, t1)}
+
+
+def test_period_aggregate_sort_and_inferred_csv(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from kindling.operators.aggregate import period_aggregate
+    from kindling.operators.transforms import sort_rows
+    from kindling.sources.csv_io import read_csv_inferred
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2025, 1, 5), "x", 1), (dt.datetime(2025, 1, 9), "x", None), (None, None, 3), (dt.datetime(2025, 2, 1), "x", None)],
+        "t timestamp_ntz, k string, v int",
+    )
+    out = sort_rows(period_aggregate(df, "t", ["k"], {"total_v": "v"}), [F.col("period").desc_nulls_first()])
+    assert [tuple(r) for r in out.collect()] == [
+        (None, None, 1, 3), (dt.datetime(2025, 2, 1), "x", 1, None), (dt.datetime(2025, 1, 1), "x", 2, 1)
+    ]
+    path = tempfile.mkdtemp(prefix="csv-") + "/typed"
+    spark.createDataFrame([("007", "1.5")], "code string, x string").write.option("header", True).csv(path)
+    inferred = read_csv_inferred(spark, path)
+    # Inference turns the code 007 into the number 7: the reason staged batches are read as text.
+    assert dict(inferred.dtypes) == {"code": "int", "x": "double"} and inferred.first().code == 7
