@@ -8,10 +8,13 @@ cluster points at shared storage.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 UTC = "UTC"
 
 
@@ -41,15 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Spark itself appends a random sub-folder to ``SparkContext.getCheckpointDir()``; we want the configured
-    root so that a restarted application finds its stream checkpoints again.
+    root so that a restarted application finds its stream checkpoints again. A session without the setting
+    keeps its stream state in the warehouse, which is shared storage too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running streaming jobs"
-        )
+        fallback = f"{warehouse_root(spark)}/_stream_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; keeping stream state under %s", fallback)
+        return fallback
     return _strip_trailing_slash(configured)
 
 

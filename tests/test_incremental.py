@@ -74,3 +74,14 @@ def test_bulk_load_refusal_leaves_table_unchanged(spark, sf0001):
     fresh = ingest.bulk_load(empty, ingest.first_fetch_batch(feed, keyed), "raw.bulk_target").first()
     assert fresh.ok is True
     assert spark.table("raw.bulk_target").count() == feed.where("fetch_id = 1").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_aggregate_counts_every_id_once(spark, folder):
+    from kindling.plans.models import monthly_incident_aggregate
+
+    data_dir = str(data_root() / folder)
+    agg = monthly_incident_aggregate(spark, data_dir)
+    ids = read_table(spark, data_dir, "incidents_current").select(KEY).distinct().count()
+    assert agg.agg(F.sum("total_incidents")).first()[0] == ids
+    assert agg.where(F.col("total_incidents") < 1).count() == 0
