@@ -1,0 +1,24 @@
+"""Joins of a large table with a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_checked_small(
+    big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Joins ``small`` into ``big``, broadcasting it when a count shows it within ``max_rows``.
+
+    Broadcasting leaves ``big`` unshuffled, so a hot key on its side stays spread over its own partitions.
+    Beyond the bound the join is a shuffle join, where adaptive execution splits skewed partitions.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

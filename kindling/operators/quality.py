@@ -55,8 +55,13 @@ class Expectation:
 
     @classmethod
     def from_mapping(cls, m: Mapping, suite: str | None = None, position: int | None = None) -> Expectation:
-        kwargs = m.get("kwargs", {}) if isinstance(m, Mapping) else {}
-        get = (lambda k: m.get(k, kwargs.get(k))) if isinstance(m, Mapping) else (lambda k: getattr(m, k, None))
+        """From ``{expectation_type, column, min_value, max_value}`` or the nested
+        ``{expectation_type, kwargs: {column, ...}}`` form of a suite file."""
+        kwargs = m.get("kwargs") or {}
+
+        def get(key: str):
+            return m.get(key, kwargs.get(key))
+
         return cls(get("expectation_type"), get("column"), get("min_value"), get("max_value"), suite, position)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from kindling.functions.casting import MISSING_TOKENS, null_tokens, strict_cast
 from kindling.functions.expressions import ntz_literal
 from kindling.operators import quality
+from kindling.operators.joins import join_checked_small
 from kindling.plans.incidents import CURSOR, KEY, POSITION, cursor_mark, cut_to_seconds, read_table
 from kindling.session import prepare_session
 
@@ -123,11 +124,12 @@ def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir).withColumn("__loaded", _loaded_at())
     per_fetch = feed.groupBy("fetch_id").agg(F.max("__loaded").alias("fetch_max"))
     earlier = Window.orderBy("fetch_id").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per fetch: the running maximum over fetches is small and needs no partitioning.
+    # One row per fetch: the running maximum over fetches is small and needs no partitioning. It is joined
+    # back as a broadcast after a size check, so the feed is not shuffled on fetch_id and a fetch holding a
+    # third of the rows does not land in one task.
     earlier_stamps = per_fetch.select("fetch_id", F.max("fetch_max").over(earlier).alias("earlier_max"))
     return (
-        feed.where(F.col("__loaded").isNotNull())
-        .join(earlier_stamps, "fetch_id")
+        join_checked_small(feed.where(F.col("__loaded").isNotNull()), earlier_stamps, "fetch_id")
         .where(F.col("__loaded") < F.col("earlier_max"))
         .select(
             *POSITION,
