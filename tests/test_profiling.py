@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from kindling.operators import profiling
 
+# Made-up rows with ties, NULLs, a tab, a non-ASCII letter and blanks.
 ROWS = [
     ("b", 2, Decimal("-50.00"), dt.datetime(2026, 1, 1, 0, 0, 0), ""),
     ("a", 10, Decimal("5.00"), dt.datetime(2026, 1, 1, 0, 0, 0, 500000), "NaN"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kindling.operators import quality
 
+# Made-up ids: one repeated three times, one single, two NULLs.
 IDS = ["a", "a", "a", "b", None, None]
 
 
