@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindling.functions.expressions import is_blank
+from kindling.sources.values import values_frame
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
 
@@ -147,7 +148,7 @@ def _column_table(df: DataFrame, names: Sequence[str]) -> DataFrame:
         (i + 1, n, df.schema[n].dataType.simpleString(), isinstance(df.schema[n].dataType, numeric))
         for i, n in enumerate(names)
     ]
-    table = df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string, numeric boolean")
+    table = values_frame(df.sparkSession, rows, "position int, column_name string, data_type string, numeric boolean")
     return F.broadcast(table)
 
 

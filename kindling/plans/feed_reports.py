@@ -17,6 +17,7 @@ from kindling.operators import quality
 from kindling.operators.joins import join_checked_small
 from kindling.plans.incidents import CURSOR, KEY, POSITION, cursor_mark, cut_to_seconds, read_table
 from kindling.session import prepare_session
+from kindling.sources.values import values_frame
 
 FEED = "incident_feed"
 KEYED = "incidents_current"
@@ -225,7 +226,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("in_table", F.lit(True))
     )
     batch_names = [c for c in feed.columns if c not in POSITION]
-    batch = spark.createDataFrame([(c,) for c in batch_names], "column_name string").withColumn("in_batch", F.lit(True))
+    batch = values_frame(spark, [(c,) for c in batch_names], "column_name string").withColumn("in_batch", F.lit(True))
     both = batch.join(declared, "column_name", "full_outer")
     in_batch = F.coalesce("in_batch", F.lit(False))
     in_table = F.coalesce("in_table", F.lit(False))

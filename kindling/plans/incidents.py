@@ -132,17 +132,20 @@ def source_schema(keyed: T.StructType) -> T.StructType:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table stored as ``<data_dir>/<name>.parquet``, spread over the cores when it is a few large splits."""
-    return spread_small_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    """A table stored as ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robins a scan over the session's parallelism when it yields fewer splits than cores.
+    """Round-robins rows over the session's parallelism when they arrive in fewer partitions than cores.
 
-    A Parquet file is split by row groups, so a small table written as one row group is read by one task and
-    every per-row expression after it runs single-threaded. Large tables have many splits and are returned
-    untouched; filters and column pruning still reach the scan below the exchange.
+    Used before heavy per-row work (casting every column, unpivoting every cell). A Parquet file is split by
+    row groups, so a small table written as one row group is read by one task and that work would run
+    single-threaded. Large tables have many splits and are returned untouched, as are streams; filters and
+    column pruning still reach the scan below the exchange.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
@@ -158,7 +161,7 @@ def typed_feed(feed: DataFrame, keyed_schema: T.StructType, bad_column: str | No
     Keeps the feed position, the id as given (``raw_id``) and, with ``bad_column``, the first column whose
     value did not fit.
     """
-    with_raw = feed.withColumn("raw_id", F.col(KEY))
+    with_raw = spread_small_scan(feed).withColumn("raw_id", F.col(KEY))
     return typed_columns(
         with_raw,
         source_schema(keyed_schema),

@@ -30,12 +30,14 @@ from kindling.plans.incidents import (
     monthly_aggregate,
     published_order,
     read_table,
+    spread_small_scan,
     staging,
     typed_feed,
 )
 from kindling.session import prepare_session
 from kindling.sources.csv_io import parse_csv_pages
 from kindling.sources.tables import publish_table
+from kindling.sources.values import values_frame
 
 FEED = "incident_feed"
 KEYED = "incidents_current"
@@ -179,7 +181,7 @@ def bulk_load(current: DataFrame, batch: DataFrame, table: str, key: str = KEY)
     columns = current.columns
     check = quality.primary_key_violations(current.select(key).unionByName(batch.select(key)), key).first()
     spark = current.sparkSession
-    result = spark.createDataFrame([tuple(check)], "ok boolean, null_ids bigint, repeated_ids bigint")
+    result = values_frame(spark, [tuple(check)], "ok boolean, null_ids bigint, repeated_ids bigint")
     if check["ok"]:
         aligned = batch.select(
             *[(F.col(c) if c in batch.columns else F.lit(None)).cast(current.schema[c].dataType).alias(c) for c in columns]
@@ -223,5 +225,6 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, PAGES)
     keyed = read_table(spark, data_dir, KEYED)
     columns = [c for c in SOURCE_COLUMNS if c in keyed.columns]
-    records = parse_csv_pages(pages, columns)
+    # Each page is parsed by Python on an executor; spread the pages so that they are parsed in parallel.
+    records = parse_csv_pages(spread_small_scan(pages), columns)
     return cast_failures(records, keyed.schema, columns)

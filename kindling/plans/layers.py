@@ -34,6 +34,7 @@ from kindling.plans.incidents import (
     typed_feed,
 )
 from kindling.session import prepare_session
+from kindling.sources.values import values_frame
 from kindling.sources.tables import (
     LAYERS,
     attach_table,
@@ -244,7 +245,7 @@ def daily_run(
         refreshed = bool(report["built"])
     fresh = quality.freshness(cycle["current"], UPDATED, now).first()["status"]
     row = (cycle["mark"], cycle["first_load"], cycle["offered_rows"], cycle["loaded_ids"], cycle["status"], refreshed, fresh)
-    return spark.createDataFrame([row], RUN_SCHEMA)
+    return values_frame(spark, [row], RUN_SCHEMA)
 
 
 def daily_incident_run(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:

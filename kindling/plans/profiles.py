@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kindling.functions.expressions import period_start
 from kindling.operators import profiling
-from kindling.plans.incidents import POSITION, read_table
+from kindling.plans.incidents import POSITION, read_table, spread_small_scan
 from kindling.session import prepare_session
 
 FEED = "incident_feed"
@@ -15,8 +15,9 @@ KEYED = "incidents_current"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for profiling: every cell is visited, so a table of few splits is spread over the cores."""
     prepare_session(spark)
-    return read_table(spark, data_dir, name)
+    return spread_small_scan(read_table(spark, data_dir, name))
 
 
 def explore_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
