@@ -259,6 +259,7 @@ def run_checks(checks: Sequence[tuple[str, str, str | None, DataFrame | Callable
 
 # ------------------------------------------------------------------------------------------ freshness
 
+# Source freshness limits: warn when the newest update is older than 30 days, error beyond 90 days.
 WARN_AFTER = dt.timedelta(days=30)
 ERROR_AFTER = dt.timedelta(days=90)
 
