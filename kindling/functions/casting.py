@@ -25,7 +25,6 @@ MISSING_TOKENS = ("", "NaN")
 
 # Accepted text forms, written without backslashes so that they read the same in SQL string literals.
 INTEGER_TEXT = "^[+-]?[0-9]+([.]0+)?$"
-INTEGER_PART = "^([+-]?[0-9]+)"
 DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
 
@@ -43,7 +42,8 @@ def strict_cast(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        whole = F.regexp_extract(text, INTEGER_PART, 1)
+        # Once the form is checked, the whole part is everything before the (all-zero) fraction.
+        whole = F.substring_index(text, ".", 1)
         return F.when(text.rlike(INTEGER_TEXT), whole.try_cast(data_type))
     if isinstance(data_type, T.DecimalType):
         return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(data_type))
@@ -84,7 +84,7 @@ def strict_cast_sql(expr: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
         return expr
     if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        whole = f"regexp_extract({expr}, {sql_literal(INTEGER_PART)}, 1)"
+        whole = f"substring_index({expr}, '.', 1)"
         return f"CASE WHEN {expr} RLIKE {sql_literal(INTEGER_TEXT)} THEN try_cast({whole} AS {type_name}) END"
     if isinstance(data_type, T.DecimalType):
         return f"CASE WHEN {expr} RLIKE {sql_literal(DECIMAL_TEXT)} THEN try_cast({expr} AS {type_name}) END"

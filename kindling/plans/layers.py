@@ -207,7 +207,6 @@ def ingest_cycle(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(KEY).isNull()).alias("null_ids"),
         F.count_if(F.col("bad_column").isNotNull()).alias("bad_rows"),
-        F.count_distinct(KEY).alias("ids"),
     ).first()
     cycle = {"mark": mark, "first_load": mark is None, "offered_rows": stats["rows"], "loaded_ids": 0,
              "status": "no_new_rows", "current": keyed}
@@ -221,7 +220,8 @@ def ingest_cycle(
         return cycle
     batch = latest_offer_per_id(offered).drop("raw_id", "bad_column", *POSITION)
     cycle["current"] = publish_table(merge_by_key(keyed, batch, KEY, now), raw_table)
-    cycle["loaded_ids"] = stats["ids"]
+    # One batch row per id; counting the batch costs the batch, not the keyed table.
+    cycle["loaded_ids"] = batch.count()
     cycle["status"] = "loaded"
     return cycle
 
