@@ -42,8 +42,16 @@ def test_latest_aggregate_stream(spark, sf001, split_feed, monkeypatch, compact_
     assert sortable(rows_of(again.collect())) == expected
 
 
-def test_key_checks_stream(spark, split_feed):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_key_checks_stream(spark, split_feed, monkeypatch, compact_every):
+    monkeypatch.setattr(feed_stream, "COMPACT_EVERY", compact_every)
     feed, source = split_feed
+    if compact_every != 16:
+        # A separate copy of the source keeps this run's state apart from the other parametrization.
+        copy = tempfile.mkdtemp(prefix="feed-copy-")
+        for i, part in enumerate(sorted(spark.read.parquet(source).inputFiles())):
+            spark.read.parquet(part).write.parquet(f"{copy}/part{i}")
+        source = f"{copy}/*"
     row = feed_stream.key_checks_stream(spark, source, max_files_per_trigger=1).first()
     per_id = feed.groupBy(KEY).count()
     repeated = per_id.where(F.col(KEY).isNotNull() & (F.col("count") > 1))
