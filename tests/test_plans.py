@@ -80,3 +80,16 @@ def test_checked_join_falls_back_to_a_shuffle_join(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_typed_feed_reads_only_the_columns_a_job_uses(spark, sf001):
+    import re
+
+    from kindling.plans.ingest import incidents_changing_month
+
+    plan = _plan(incidents_changing_month(spark, sf001))
+    feed_scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*incident_feed\.parquet", plan)
+    assert feed_scans
+    for columns in feed_scans:
+        names = {c.split("#")[0] for c in columns.split(",")}
+        assert names == {"fetch_id", "page_no", "row_in_page", "id", "incident_date", "data_loaded_at"}
