@@ -166,3 +166,14 @@ def test_period_aggregate_sort_and_inferred_csv(spark):
     inferred = read_csv_inferred(spark, path)
     # Inference turns the code 007 into the number 7: the reason staged batches are read as text.
     assert dict(inferred.dtypes) == {"code": "int", "x": "double"} and inferred.first().code == 7
+
+
+def test_command_line(spark, sf0001, capsys):
+    from kindling.__main__ import main
+    from kindling.jobs import JOBS
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split("\n")
+    assert "daily_incident_run (takes --now)" in listed and len(JOBS) == 46
+    assert main(["run", "source_freshness", sf0001, "--now", "2026-03-15T00:00:00"]) == 0
+    assert "status" in capsys.readouterr().out
