@@ -105,9 +105,11 @@ def find_candidates(texts: DataFrame) -> DataFrame:
     spans = spans.select("row", "kind", "strict", "place", "match.*")
     spans = spans.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far)).withColumn("start", F.col("end") - F.length("value"))
     spans = spans.withColumn("valid", F.col("strict") & F.expr(_by_kind(VALID)))
-    by_start = Window.partitionBy("row").orderBy("start", "end")
-    before = F.max(F.when(F.col("valid"), F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.min(F.when(F.col("valid"), F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
+    earlier = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    # Backwards, since a frame that reaches to the last row is computed anew for each row.
+    later = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.max(F.when(F.col("valid"), F.col("end"))).over(earlier)
+    after = F.min(F.when(F.col("valid"), F.col("start"))).over(later)
     free = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
     spans = spans.withColumn("free", free).where("strict or free")
     letters, digits = F.length(F.regexp_replace("value", "[^A-Za-z]", "")), F.length(F.regexp_replace("value", "[^0-9]", ""))
