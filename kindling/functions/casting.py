@@ -23,10 +23,12 @@ from pyspark.sql import types as T
 # Tokens the source uses for a missing value; matched on the whole value, no trimming.
 MISSING_TOKENS = ("", "NaN")
 
+# The true end of a text; ``$`` would also match before a final newline.
+TEXT_END = "(?!(?s:.))"
 # Accepted text forms, written without backslashes so that they read the same in SQL string literals.
-INTEGER_TEXT = "^[+-]?[0-9]+([.]0+)?$"
-DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+INTEGER_TEXT = "^[+-]?[0-9]+([.]0+)?" + TEXT_END
+DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)" + TEXT_END
+TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?" + TEXT_END
 
 
 def null_tokens(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindling.plans import feed_reports, ingest, layers, models, operations, profiles
+from kindling.plans import feed_reports, history, ingest, layers, models, operations, profiles
 from kindling.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
@@ -63,6 +63,15 @@ JOBS: dict[str, Job] = {
     "neighborhood_variants": operations.neighborhood_variants,
     "arrival_before_alarm": operations.arrival_before_alarm,
     "response_minutes_by_battalion": operations.response_minutes_by_battalion,
+    "district_incident_trend": history.district_incident_trend,
+    "incident_revision_history": history.incident_revision_history,
+    "paged_fetch_plan": history.paged_fetch_plan,
+    "replay_daily_loads": history.replay_daily_loads,
+    "upsert_replay_changes": history.upsert_replay_changes,
+    "json_round_trip": history.json_round_trip,
+    "curated_view_after_refresh": history.curated_view_after_refresh,
+    "aggregate_check_blocking": history.aggregate_check_blocking,
+    "ingest_landed_feed": streams.ingest_landed_feed,
 }
 
 # Jobs whose result depends on the run instant.

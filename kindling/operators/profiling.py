@@ -87,7 +87,7 @@ def numeric_summary(df: DataFrame) -> DataFrame:
         c = F.col(f"`{n}`")
         aggs += [
             F.count(c).alias(_slot("n", i)),
-            F.avg(c).cast("double").alias(_slot("mean", i)),
+            F.avg(c.cast("double")).alias(_slot("mean", i)),
             F.stddev_samp(c).cast("double").alias(_slot("sd", i)),
             F.min(c).cast("double").alias(_slot("min", i)),
             F.max(c).cast("double").alias(_slot("max", i)),
@@ -229,9 +229,9 @@ def value_profile(df: DataFrame, typed_order: bool = True) -> DataFrame:
 
 # ------------------------------------------------------------------------------------- type inference
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 INFERRED_ORDER = ("int", "bigint", "double", "timestamp")
 
 

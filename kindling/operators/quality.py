@@ -31,6 +31,8 @@ COLUMN_EXISTS = "expect_column_to_exist"
 NOT_NULL = "expect_column_values_to_not_be_null"
 UNIQUE = "expect_column_values_to_be_unique"
 BETWEEN = "expect_column_values_to_be_between"
+# A decimal number with an optional exponent; nothing before or after it.
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 SUPPORTED = (COLUMN_EXISTS, NOT_NULL, UNIQUE, BETWEEN)
 
 RESULT_SCHEMA = T.StructType(
@@ -73,7 +75,8 @@ def _unexpected_expr(df_columns: set[str], e: Expectation) -> Column | None:
     if e.expectation_type == NOT_NULL:
         return F.count_if(c.isNull())
     if e.expectation_type == BETWEEN:
-        number = c.cast("string").try_cast("double")
+        text = c.cast("string")
+        number = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
         outside = number.isNull()
         if e.min_value is not None:
             outside = outside | (number < F.lit(float(e.min_value)))
@@ -160,28 +163,27 @@ def validate(
     expectations: Iterable[Mapping | Expectation],
     on_failure: str = "warn",
     group_by: Sequence[str] = (),
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Evaluates a suite and logs each failed outcome; ``on_failure='raise'`` stops on a failure.
+    """Evaluates a suite and logs each outcome; ``on_failure='raise'`` stops on a failure.
 
-    By default a failing batch only logs and goes on to the load.
+    By default a failing batch only logs and goes on to the load. ``store`` writes the outcomes and returns a reader
+    for them, so that they are computed once; there is one outcome for each group and expectation.
     """
     exps = [e if isinstance(e, Expectation) else Expectation.from_mapping(e) for e in expectations]
     result = evaluate(df, exps, group_by)
-    outcome = result.groupBy("suite_name", "position", "check_name", "column_name").agg(
-        F.count_if(~F.col("success")).alias("failed"),
-        F.count_if(F.col("success").isNull()).alias("unsupported"),
-        F.count(F.lit(1)).alias("evaluated"),
-    )
+    if store is not None:
+        result = store(result)
     failures = 0
-    for row in outcome.collect():
-        if row["failed"] or row["unsupported"]:
-            failures += row["failed"]
-            log.warning(
-                "check %s on %s: %d of %d failed, %d not supported",
-                row["check_name"], row["column_name"], row["failed"], row["evaluated"], row["unsupported"],
-            )
+    for row in result.toLocalIterator():
+        where = "".join(f" in {g} {row[g]}" for g in group_by)
+        if row["success"]:
+            log.info("check %s on %s%s passed", row["check_name"], row["column_name"], where)
+        elif row["success"] is None:
+            log.warning("check %s on %s%s is not supported", row["check_name"], row["column_name"], where)
         else:
-            log.info("check %s on %s passed", row["check_name"], row["column_name"])
+            failures += 1
+            log.warning("check %s on %s%s failed: %s unexpected", row["check_name"], row["column_name"], where, row["unexpected_count"])
     if failures and on_failure == "raise":
         raise ValueError(f"{failures} expectation outcome(s) failed")
     return result

@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 from kindling.functions.casting import MISSING_TOKENS, null_tokens, strict_cast
 from kindling.functions.expressions import ntz_literal
 from kindling.operators import quality
-from kindling.operators.joins import join_checked_small
 from kindling.plans.incidents import CURSOR, KEY, POSITION, cursor_mark, cut_to_seconds, read_table
 from kindling.session import prepare_session
+from kindling.sources.tables import publish_table
 from kindling.sources.values import values_frame
 
 FEED = "incident_feed"
@@ -24,6 +24,7 @@ KEYED = "incidents_current"
 SUITES = "check_suites"
 TARGET_COLUMNS = "target_columns"
 KEYED_TABLE_NAME = "raw.fire_incidents"
+OUTCOMES_TABLE = "raw.feed_check_outcomes"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +83,14 @@ def suite_expectations(suites: DataFrame, target_table: str) -> list[quality.Exp
 
 
 def validate_fetches(feed: DataFrame, expectations: list[quality.Expectation]) -> DataFrame:
-    """Runs the expectations on each daily fetch as its own batch (missing-value tokens count as NULL)."""
+    """Runs the expectations on each daily fetch as its own batch (missing-value tokens count as NULL), writes the
+    outcomes to a table and logs each of them."""
     cleaned = feed.select(
         *[null_tokens(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
           for f in feed.schema.fields]
     )
-    result = quality.validate(cleaned, expectations, on_failure="warn", group_by=["fetch_id"])
+    store = lambda outcomes: publish_table(outcomes, OUTCOMES_TABLE)
+    result = quality.validate(cleaned, expectations, on_failure="warn", group_by=["fetch_id"], store=store)
     return result.select(
         "fetch_id", "suite_name", "position", "check_name", "column_name", "success", "element_count",
         "unexpected_count",
@@ -125,12 +128,12 @@ def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir).withColumn("__loaded", _loaded_at())
     per_fetch = feed.groupBy("fetch_id").agg(F.max("__loaded").alias("fetch_max"))
     earlier = Window.orderBy("fetch_id").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per fetch: the running maximum over fetches is small and needs no partitioning. It is joined
-    # back as a broadcast after a size check, so the feed is not shuffled on fetch_id and a fetch holding a
-    # third of the rows does not land in one task.
+    # One row per fetch: the running maximum over fetches is small and needs no partitioning. Adaptive
+    # execution broadcasts it by its measured size.
     earlier_stamps = per_fetch.select("fetch_id", F.max("fetch_max").over(earlier).alias("earlier_max"))
     return (
-        join_checked_small(feed.where(F.col("__loaded").isNotNull()), earlier_stamps, "fetch_id")
+        feed.where(F.col("__loaded").isNotNull())
+        .join(earlier_stamps, "fetch_id")
         .where(F.col("__loaded") < F.col("earlier_max"))
         .select(
             *POSITION,

@@ -21,6 +21,7 @@ from kindling.functions.expressions import ntz_literal
 from kindling.operators.aggregate import PeriodAggregate
 from kindling.operators.dedup import last_in_order, latest_by_stamp
 from kindling.operators.transforms import exclude_values, typed_columns
+from kindling.sources.staging import staged
 
 KEY = "id"
 CURSOR = "data_loaded_at"
@@ -136,22 +137,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robins rows over the session's parallelism when they arrive in fewer partitions than cores.
-
-    Used before heavy per-row work (casting every column, unpivoting every cell). A Parquet file is split by
-    row groups, so a small table written as one row group is read by one task and that work would run
-    single-threaded. Large tables have many splits and are returned untouched, as are streams; filters and
-    column pruning still reach the scan below the exchange.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 # ------------------------------------------------------------------------------------- feed preparation
 
 
@@ -161,7 +146,7 @@ def typed_feed(feed: DataFrame, keyed_schema: T.StructType, bad_column: str | No
     Keeps the feed position, the id as given (``raw_id``) and, with ``bad_column``, the first column whose
     value did not fit.
     """
-    with_raw = spread_small_scan(feed).withColumn("raw_id", F.col(KEY))
+    with_raw = feed.withColumn("raw_id", F.col(KEY))
     return typed_columns(
         with_raw,
         source_schema(keyed_schema),
@@ -211,7 +196,8 @@ def incremental_batch(
         mark = cursor_mark(keyed)
     typed = typed_feed(feed_after_mark(feed, mark), keyed.schema)
     if set_aside_bad:
-        typed = typed.where(F.col("bad_column").isNull())
+        # Written first: a filter on a column made from all others would be planned for a very long time.
+        typed = staged(typed, "typed-batch").where(F.col("bad_column").isNull())
     return latest_offer_per_id(typed)
 
 

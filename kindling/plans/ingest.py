@@ -8,34 +8,37 @@ keyed table; everything else stays distributed.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindling.functions.casting import MISSING_TOKENS, cast_failed, null_tokens, strict_cast
-from kindling.functions.expressions import null_safe_differs, period_start
+from kindling.functions.expressions import null_safe_differs, period_start, utc_now
 from kindling.operators import quality
 from kindling.operators.aggregate import compare_aggregates
 from kindling.operators.dedup import deduplicate
 from kindling.operators.merge import change_summary
 from kindling.plans.incidents import (
+    AUDIT_COLUMNS,
     CURSOR,
     KEY,
     MONTHLY,
     POSITION,
     SOURCE_COLUMNS,
     curated,
+    cursor_mark,
     incremental_batch,
     monthly_aggregate,
     published_order,
     read_table,
-    spread_small_scan,
     staging,
     typed_feed,
 )
 from kindling.session import prepare_session
 from kindling.sources.csv_io import parse_csv_pages
+from kindling.sources.staging import staged
 from kindling.sources.tables import publish_table
 from kindling.sources.values import values_frame
 
@@ -100,7 +103,7 @@ def merge_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next incremental batch would do to the keyed table: new ids, changed ids and replays that
     change nothing (all 66 source columns equal, NULL equal to NULL)."""
     feed, keyed = _tables(spark, data_dir)
-    batch = incremental_batch(feed, keyed)
+    batch = staged(incremental_batch(feed, keyed), "incident-batch")
     compare = [c for c in SOURCE_COLUMNS if c in keyed.columns and c != KEY]
     return change_summary(keyed, batch, KEY, compare)
 
@@ -130,7 +133,7 @@ def aggregate_delta_after_ingest(spark: SparkSession, data_dir: str) -> DataFram
     scanned once for its current aggregate.
     """
     feed, keyed = _tables(spark, data_dir)
-    batch = incremental_batch(feed, keyed)
+    batch = staged(incremental_batch(feed, keyed), "incident-batch")
     before = monthly_aggregate(keyed, with_value_counts=True)
     delta = MONTHLY.delta(_rows_replaced(keyed, batch), batch)
     changed = compare_aggregates(MONTHLY, before, delta, "total_property_loss")
@@ -151,18 +154,41 @@ def update_stored_aggregate(
     table's next version. Rows with a NULL id or a value that does not fit are set aside first.
 
     The stored table must carry the helper non-NULL counts that ``monthly_aggregate(with_value_counts=True)``
-    writes. Returns the published aggregate (without helpers).
+    writes. Applying the same batch again changes nothing. Once the keyed table has taken the batch, rebuild or mark
+    the aggregate with ``set_applied_batch(spark, table, "")``. Returns the published aggregate (without helpers).
     """
-    stored = spark.table(table)
-    batch = incremental_batch(feed, keyed, set_aside_bad=True)
+    batch = staged(incremental_batch(feed, keyed, set_aside_bad=True), "incident-batch")
+    newest = batch.agg(F.count(F.lit(1)), F.max(CURSOR), F.max(F.struct(*POSITION))).first()
+    applied = f"{cursor_mark(keyed)} {newest[0]} {newest[1]} {tuple(newest[2] or ())}"
+    before = applied_batch(spark, table)
+    if before == applied:
+        return MONTHLY.published(spark.table(table))
+    # Another batch was applied, but the keyed table has not taken it: start again from the keyed table.
+    stored = store_aggregate(keyed, table) if before else spark.table(table)
     delta = MONTHLY.delta(_rows_replaced(staging(keyed), batch), batch)
-    updated = MONTHLY.apply_delta(stored, delta)
-    return MONTHLY.published(publish_table(updated, table))
+    updated = publish_table(MONTHLY.apply_delta(stored, delta), table)
+    set_applied_batch(spark, table, applied)
+    return MONTHLY.published(updated)
+
+
+# The batch that a stored aggregate has taken in addition to the keyed table; empty after a full rebuild.
+APPLIED = "kindling.applied_batch"
+
+
+def applied_batch(spark: SparkSession, table: str) -> str:
+    found = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == APPLIED).first()
+    return found["value"] if found else ""
+
+
+def set_applied_batch(spark: SparkSession, table: str, batch: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{APPLIED}' = '{batch}')")
 
 
 def store_aggregate(keyed: DataFrame, table: str = AGGREGATE_TABLE) -> DataFrame:
     """Rebuilds the stored monthly aggregate (with helper counts) from the keyed table in full."""
-    return publish_table(monthly_aggregate(staging(keyed), with_value_counts=True), table)
+    stored = publish_table(monthly_aggregate(staging(keyed), with_value_counts=True), table)
+    set_applied_batch(keyed.sparkSession, table, "")
+    return stored
 
 
 # ------------------------------------------------------------------------------------------ key checks
@@ -173,20 +199,25 @@ def first_fetch_batch(feed: DataFrame, keyed: DataFrame, fetch_id: int = 1) -> D
     return typed_feed(feed.where(F.col("fetch_id") == fetch_id), keyed.schema, bad_column=None)
 
 
-def bulk_load(current: DataFrame, batch: DataFrame, table: str, key: str = KEY) -> DataFrame:
+def bulk_load(
+    current: DataFrame, batch: DataFrame, table: str, key: str = KEY, now: dt.datetime | None = None
+) -> DataFrame:
     """Appends ``batch`` to the keyed table only if the keys of both together stay non-NULL and unique.
 
-    Returns the one-row check (``ok, null_ids, repeated_ids``). On refusal nothing is written.
+    ``current`` holds the rows of ``table``, which is created from them if it is absent. Both audit stamps of the new rows
+    are the run instant. Returns the one-row check (``ok, null_ids, repeated_ids``). On refusal nothing is written.
     """
     columns = current.columns
     check = quality.primary_key_violations(current.select(key).unionByName(batch.select(key)), key).first()
     spark = current.sparkSession
     result = values_frame(spark, [tuple(check)], "ok boolean, null_ids bigint, repeated_ids bigint")
     if check["ok"]:
-        aligned = batch.select(
-            *[(F.col(c) if c in batch.columns else F.lit(None)).cast(current.schema[c].dataType).alias(c) for c in columns]
-        )
-        publish_table(current.unionByName(aligned), table)
+        given = {c: F.col(c) for c in batch.columns} | dict.fromkeys(AUDIT_COLUMNS, utc_now(now))
+        aligned = batch.select(*[given.get(c, F.lit(None)).cast(current.schema[c].dataType).alias(c) for c in columns])
+        if spark.catalog.tableExists(table):
+            aligned.write.insertInto(table)
+        else:
+            publish_table(current.unionByName(aligned), table)
     return result
 
 
@@ -225,6 +256,5 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, PAGES)
     keyed = read_table(spark, data_dir, KEYED)
     columns = [c for c in SOURCE_COLUMNS if c in keyed.columns]
-    # Each page is parsed by Python on an executor; spread the pages so that they are parsed in parallel.
-    records = parse_csv_pages(spread_small_scan(pages), columns)
+    records = parse_csv_pages(pages, columns)
     return cast_failures(records, keyed.schema, columns)

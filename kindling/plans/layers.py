@@ -19,12 +19,13 @@ from kindling.operators import quality
 from kindling.operators.merge import merge_by_key
 from kindling.plans.feed_reports import suite_expectations
 from kindling.plans.incidents import (
-    CURATED_EXCLUDED,
     KEY,
     MONTHLY,
     POSITION,
     UPDATED,
+    curated,
     cursor_mark,
+    cut_to_seconds,
     empty_aggregate,
     feed_after_mark,
     latest_offer_per_id,
@@ -33,7 +34,9 @@ from kindling.plans.incidents import (
     read_table,
     typed_feed,
 )
+from kindling.plans.ingest import set_applied_batch
 from kindling.session import prepare_session
+from kindling.sources.staging import staged
 from kindling.sources.values import values_frame
 from kindling.sources.tables import (
     LAYERS,
@@ -42,6 +45,7 @@ from kindling.sources.tables import (
     create_table,
     materialize_view,
     publish_table,
+    required_columns,
 )
 
 log = logging.getLogger(__name__)
@@ -50,6 +54,9 @@ RAW_TABLE = "raw.fire_incidents"
 STAGING_VIEW = "refined.fire_incidents_stg"
 AGGREGATE_TABLE = "refined.aggregated_fire_incidents"
 CURATED_VIEW = "curated.customer_aggregated_fire_incidents"
+CURATED_TABLE = "curated.published_fire_incidents"
+# Where a refresh of given files finds them; the live keyed table stays as it is.
+GIVEN_TABLE = "raw.given_fire_incidents"
 CHECK_FAILURES_TABLE = "refined.aggregated_fire_incidents_check_failures"
 
 # Declared type names of the keyed table and the Spark types they load as.
@@ -85,7 +92,7 @@ def declared_columns(target_columns: DataFrame, table: str = RAW_TABLE) -> DataF
 
 def create_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creates the raw, refined and curated layers and the empty keyed incident table from its declared
-    schema, if absent (a rerun changes nothing and keeps existing rows). Returns the declared columns."""
+    schema, if absent (a rerun changes nothing and keeps existing rows). Returns the columns of the table."""
     prepare_session(spark)
     declared = declared_columns(read_table(spark, data_dir, "target_columns"))
     # The declared schema is a few dozen rows of configuration.
@@ -95,7 +102,10 @@ def create_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     create_layers(spark, LAYERS)
     create_table(spark, RAW_TABLE, schema, {r["column_name"]: CURRENT_INSTANT for r in rows if r["has_default"]})
-    return declared
+    required = required_columns(spark, RAW_TABLE)
+    fields = spark.table(RAW_TABLE).schema.fields
+    found = [(i, f.name, f.dataType.simpleString(), f.name not in required, "CURRENT_DEFAULT" in f.metadata) for i, f in enumerate(fields, 1)]
+    return values_frame(spark, found, "position int, column_name string, column_type string, nullable boolean, has_default boolean")
 
 
 # ------------------------------------------------------------------------------------------- refresh
@@ -117,7 +127,9 @@ def refresh_layers(
     3. The monthly aggregate, written in full to ``refined`` (with helper counts for incremental updates).
     4. Model checks on the aggregate: neighbourhood not blank, incident count not negative; failing rows
        are written to a check-failures table in ``refined``.
-    5. The curated view in ``curated``, published only if the checks pass.
+    5. The curated view in ``curated``, published only if the checks pass; else it keeps its last rows.
+
+    The keyed table's ids are checked first: a NULL or repeated one stops the refresh before the aggregate.
 
     Returns the aggregate in published order and a report of what happened.
     """
@@ -131,8 +143,15 @@ def refresh_layers(
     if fresh["status"] == "warn":
         log.warning("source %s is getting stale (newest update %s)", raw_table, fresh["max_updated_at"])
 
+    ids = quality.primary_key_violations(spark.table(raw_table).select(KEY), KEY).first()
+    report["null_ids"], report["repeated_ids"] = ids["null_ids"], ids["repeated_ids"]
+    if not ids["ok"]:
+        log.error("%s has %d NULL and %d repeated ids; nothing built", raw_table, ids["null_ids"], ids["repeated_ids"])
+        return empty_aggregate(spark), report
+
     materialize_view(spark, STAGING_SQL.format(key=KEY, stamp=UPDATED, raw=raw_table), STAGING_VIEW)
     stored = publish_table(monthly_aggregate(spark.table(STAGING_VIEW), with_value_counts=True), AGGREGATE_TABLE)
+    set_applied_batch(spark, AGGREGATE_TABLE, "")
     report["built"] = True
 
     failing = stored.agg(
@@ -143,13 +162,9 @@ def refresh_layers(
     report["negative_incident_rows"] = failing["negative"]
     report["checks_passed"] = failing["blank"] == 0 and failing["negative"] == 0
     if report["checks_passed"]:
-        excluded = ", ".join("'" + v.replace("'", "''") + "'" for v in CURATED_EXCLUDED)
-        columns = ", ".join(MONTHLY.keys + MONTHLY.value_columns)
-        materialize_view(
-            spark,
-            f"SELECT {columns} FROM {AGGREGATE_TABLE} WHERE neighborhood_district NOT IN ({excluded})",
-            CURATED_VIEW,
-        )
+        # A table of its own: the aggregate is replaced by every refresh, also by one whose checks fail.
+        publish_table(curated(MONTHLY.published(stored)), CURATED_TABLE)
+        materialize_view(spark, f"SELECT * FROM {CURATED_TABLE}", CURATED_VIEW)
         report["curated_published"] = True
     else:
         failures = MONTHLY.published(stored).where(is_blank("neighborhood_district")).withColumn(
@@ -168,11 +183,11 @@ def refresh_layers(
 
 
 def refresh_incident_layers(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Refreshes the derived layers from the keyed table stored in ``data_dir`` (attached read-only as the
-    raw table) and returns the aggregate table in published order."""
+    """Refreshes the derived layers from the keyed table stored in ``data_dir`` (attached read-only under
+    a name of its own) and returns the aggregate table in published order."""
     prepare_session(spark)
-    attach_table(spark, RAW_TABLE, f"{data_dir.rstrip('/')}/incidents_current.parquet")
-    aggregate, _ = refresh_layers(spark, RAW_TABLE, now)
+    attach_table(spark, GIVEN_TABLE, f"{data_dir.rstrip('/')}/incidents_current.parquet")
+    aggregate, _ = refresh_layers(spark, GIVEN_TABLE, now)
     return aggregate
 
 
@@ -202,7 +217,9 @@ def ingest_cycle(
     if now is None:
         now = dt.datetime.now(dt.timezone.utc)
     mark = cursor_mark(keyed)
-    offered = typed_feed(feed_after_mark(feed, mark), keyed.schema)
+    # Landed once: the checks, the counts and the load all see the same rows.
+    fetched = staged(feed_after_mark(feed, mark), "fetched-batch")
+    offered = staged(typed_feed(fetched, keyed.schema), "typed-batch")
     stats = offered.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(KEY).isNull()).alias("null_ids"),
@@ -213,12 +230,12 @@ def ingest_cycle(
     if stats["rows"] == 0:
         return cycle
     if suites is not None:
-        quality.validate(feed_after_mark(feed, mark), suite_expectations(suites, "incident_feed"), on_failure="warn")
+        quality.validate(fetched, suite_expectations(suites, "incident_feed"), on_failure="warn")
     if stats["null_ids"] or stats["bad_rows"]:
         log.error("batch rejected: %d NULL id row(s), %d row(s) with misfit values", stats["null_ids"], stats["bad_rows"])
         cycle["status"] = "rejected"
         return cycle
-    batch = latest_offer_per_id(offered).drop("raw_id", "bad_column", *POSITION)
+    batch = staged(latest_offer_per_id(offered).drop("raw_id", "bad_column", *POSITION), "loaded-batch")
     cycle["current"] = publish_table(merge_by_key(keyed, batch, KEY, now), raw_table)
     # One batch row per id; counting the batch costs the batch, not the keyed table.
     cycle["loaded_ids"] = batch.count()
@@ -244,7 +261,7 @@ def daily_run(
         _, report = refresh_layers(spark, raw_table, now)
         refreshed = bool(report["built"])
     fresh = quality.freshness(cycle["current"], UPDATED, now).first()["status"]
-    row = (cycle["mark"], cycle["first_load"], cycle["offered_rows"], cycle["loaded_ids"], cycle["status"], refreshed, fresh)
+    row = (cut_to_seconds(cycle["mark"]), cycle["first_load"], cycle["offered_rows"], cycle["loaded_ids"], cycle["status"], refreshed, fresh)
     return values_frame(spark, [row], RUN_SCHEMA)
 
 

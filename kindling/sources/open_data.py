@@ -98,20 +98,32 @@ class OpenDataReader(DataSourceReader):
         if self.options.get("limit"):
             total = min(total, int(self.options["limit"]))
         pages = math.ceil(total / self.page_size) if total else 0
-        return [
-            PagePartition(p + 1, p * self.page_size, min(self.page_size, total - p * self.page_size))
-            for p in range(pages)
-        ]
+        sizes = [min(self.page_size, total - p * self.page_size) for p in range(pages)]
+        if not self.options.get("limit"):
+            # The count may be out of date: the last part reads on until the service has no more rows.
+            sizes = [*sizes[:-1], 0] if sizes else [0]
+        return [PagePartition(p + 1, p * self.page_size, size) for p, size in enumerate(sizes)]
 
     def read(self, partition: PagePartition) -> Iterator[tuple]:
-        params = {**self._base_params(), "$limit": str(partition.limit), "$offset": str(partition.offset)}
-        text = _fetcher(self.options.get("fetcher"))(self.url, params, self.options.get("token"))
-        reader = csv.reader(io.StringIO(text, newline=""))
-        header = next(reader, None) or []
-        where = [header.index(c) if c in header else -1 for c in self.columns]
-        for row_no, record in enumerate((r for r in reader if r), start=1):
-            values = [record[i] if 0 <= i < len(record) and record[i] != "" else None for i in where]
-            yield (partition.page_no, row_no, *values)
+        """The rows of one part: ``partition.limit`` of them, or all that are left where it is 0.
+
+        A service may return fewer rows than it was asked for, so requests go on from the last row received until
+        the part is complete or a response is empty.
+        """
+        done = 0
+        while not partition.limit or done < partition.limit:
+            wanted = partition.limit - done if partition.limit else self.page_size
+            params = {**self._base_params(), "$limit": str(wanted), "$offset": str(partition.offset + done)}
+            text = _fetcher(self.options.get("fetcher"))(self.url, params, self.options.get("token"))
+            reader = csv.reader(io.StringIO(text, newline=""))
+            header = next(reader, None) or []
+            where = [header.index(c) if c in header else -1 for c in self.columns]
+            records = [r for r in reader if r]
+            if not records:
+                return
+            for record in records:
+                done += 1
+                yield (partition.page_no, done, *(record[i] if 0 <= i < len(record) and record[i] != "" else None for i in where))
 
 
 class PushdownOpenDataReader(OpenDataReader):

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kindling.session import checkpoint_root, run_tag
 
 
-def staging_path(df_or_session, name: str) -> str:
+def staging_path(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run, below the folder that the cluster names in ``spark.checkpoint.dir``."""
-    spark = getattr(df_or_session, "sparkSession", df_or_session)
     return f"{checkpoint_root(spark)}/{name}-{run_tag()}"
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so that later steps neither repeat its work nor depend on the
     executors that did it."""
-    path = staging_path(df, name)
+    path = staging_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

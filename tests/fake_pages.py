@@ -16,6 +16,8 @@ def fetch(url: str, params: dict[str, str], token: str | None) -> str:
         writer.writerows([["n"], [len(RECORDS)]])
         return out.getvalue()
     offset, limit = int(params["$offset"]), int(params["$limit"])
+    # The service caps its pages below what a client may ask for.
+    limit = min(limit, 4)
     writer.writerow(HEADER)
     writer.writerows(RECORDS[offset: offset + limit])
     return out.getvalue()

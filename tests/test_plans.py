@@ -65,23 +65,6 @@ def test_late_rows_broadcast_the_per_fetch_side(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_checked_join_falls_back_to_a_shuffle_join(spark):
-    from kindling.operators.joins import join_checked_small
-
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    assert join_checked_small(big, small, "k").count() == 10
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = _plan(join_checked_small(big, small, "k", max_rows=5))
-        assert "BroadcastHashJoin" not in plan
-        assert "BroadcastHashJoin" in _plan(join_checked_small(big, small, "k", max_rows=50))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.enabled")
-
-
 def test_typed_feed_reads_only_the_columns_a_job_uses(spark, sf001):
     import re
 

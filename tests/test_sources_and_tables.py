@@ -78,7 +78,7 @@ def test_refresh_publishes_curated_view_when_checks_pass(spark, sf0001):
     now = keyed.agg(F.max("updated_at")).first()[0] + dt.timedelta(days=1)
     aggregate, report = refresh_layers(spark, "raw.clean_incidents", now=now)
     assert report == {"freshness": "pass", "built": True, "checks_passed": True, "curated_published": True,
-                      "blank_neighborhood_rows": 0, "negative_incident_rows": 0}
+                      "blank_neighborhood_rows": 0, "negative_incident_rows": 0, "null_ids": 0, "repeated_ids": 0}
     assert spark.table(STAGING_VIEW).count() == clean.count()
     assert spark.table(AGGREGATE_TABLE).count() == aggregate.count()
     curated = spark.table(CURATED_VIEW)
@@ -86,6 +86,12 @@ def test_refresh_publishes_curated_view_when_checks_pass(spark, sf0001):
     assert curated.where(F.col("neighborhood_district").isNull()).count() == 0
     stale, stale_report = refresh_layers(spark, "raw.clean_incidents", now=now + dt.timedelta(days=120))
     assert stale.count() == 0 and stale_report["built"] is False
+    # A failing refresh replaces the aggregate, but customers go on seeing what last passed.
+    before = sorted(map(str, curated.collect()))
+    publish_table(clean.limit(50).withColumn("neighborhood_district", F.lit(" ")), "raw.clean_incidents")
+    _, failed = refresh_layers(spark, "raw.clean_incidents", now=now)
+    assert failed["checks_passed"] is False and spark.table(AGGREGATE_TABLE).count() <= 50
+    assert sorted(map(str, spark.table(CURATED_VIEW).collect())) == before
 
 
 def test_audit_stamps_cap_and_cursor(spark):
@@ -174,6 +180,6 @@ def test_command_line(spark, sf0001, capsys):
 
     assert main(["list"]) == 0
     listed = capsys.readouterr().out.split("\n")
-    assert "daily_incident_run (takes --now)" in listed and len(JOBS) == 46
+    assert "daily_incident_run (takes --now)" in listed and len(JOBS) == 55
     assert main(["run", "source_freshness", sf0001, "--now", "2026-03-15T00:00:00"]) == 0
     assert "status" in capsys.readouterr().out

@@ -82,8 +82,8 @@ def test_landing_ingest_stream(spark, sf001):
     landing = tempfile.mkdtemp(prefix="landing-")
     clean.where("fetch_id <= 60").coalesce(1).write.parquet(f"{landing}/day1")
     clean.where("fetch_id > 60").coalesce(1).write.parquet(f"{landing}/day2")
-    # A landed file with a NULL id is rejected whole.
-    feed.where(F.col(KEY).isNull()).coalesce(1).write.parquet(f"{landing}/day3")
+    # Good rows load although a row without an id landed with them.
+    feed.where(F.col(KEY).isNull()).unionByName(clean.where("fetch_id = 181")).coalesce(1).write.parquet(f"{landing}/day3")
     now = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
     loaded = feed_stream.ingest_stream(spark, f"{landing}/*", "raw.streamed_incidents", KEYED_SCHEMA, now, 1)
     assert loaded.count() == clean.select(KEY).distinct().count()
@@ -93,6 +93,12 @@ def test_landing_ingest_stream(spark, sf001):
     assert sortable(rows_of(got.collect())) == sortable(rows_of(expected.collect()))
     again = feed_stream.ingest_stream(spark, f"{landing}/*", "raw.streamed_incidents", KEYED_SCHEMA, now, 1)
     assert again.count() == loaded.count()
+    missing = feed.where(F.col(KEY).isNull()).count()
+    assert feed_stream.set_aside_rows(spark, f"{landing}/*", "raw.streamed_incidents").where("reason = 'null_id'").count() == missing
+    newest = clean.where("fetch_id = 61").limit(1).withColumn(KEY, F.lit("landed later"))
+    newest.coalesce(1).write.parquet(f"{landing}/day4")
+    after = feed_stream.ingest_stream(spark, f"{landing}/*", "raw.streamed_incidents", KEYED_SCHEMA, now, 1)
+    assert after.where(F.col(KEY) == "landed later").count() == 1
 
 
 def test_json_round_trip(spark):
