@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindling.llm.encoding import encoder, read_vocabulary
-from kindling.llm.staging import staging_path
+from kindling.sources.staging import staging_path
 
 SEGMENT_TOKENS = 1 << 18
 #: Every so many documents, the place of a document's bit is stored.
