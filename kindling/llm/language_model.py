@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindling.llm.staging import staged
+from kindling.sources.staging import staged
 from kindling.llm.words import Words, chunks, mixed
 
 FREQUENT_WORDS, ENDINGS = 71, 24
@@ -33,6 +33,8 @@ BATCH, RATE, ROUNDS = 8192, 0.5, 2
 DISCOUNT = 0.75
 BLOCK_CHARS = 3_000_000
 SLICES = 16
+#: Tasks whose weights are averaged at a time.
+AVERAGED = 64
 END_WORD = np.int64(-1)
 
 BLOCK = (
@@ -63,7 +65,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kinds[tokens] = endings
             learned = np.repeat([not x for x in held_out[part]], lengths)
             row = {
-                "block": number, "doc_ids": ids[part], "held_out": held_out[part], "ends": ends, "tokens": tokens.astype("<i4").tobytes(),
+                "block": number, "doc_ids": ids[part], "held_out": held_out[part], "ends": ends, "tokens": pa.compress(tokens.astype("<i4").tobytes(), "zstd", asbytes=True),
                 "words": distinct, "endings": kinds, "trained": np.bincount(tokens[learned], minlength=len(distinct)),
             }
             kinds_of = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()))
@@ -71,6 +73,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
+def _tokens(block: dict) -> np.ndarray:
+    """The places of a block's tokens in its list of words."""
+    return np.frombuffer(pa.decompress(block["tokens"], 4 * block["ends"][-1], "zstd", asbytes=True), "<i4")
+
+
 def _word_classes(words: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """``frequent`` is sorted; its words have the first classes."""
     places = np.searchsorted(frequent, words)
@@ -122,7 +129,7 @@ def train_classes(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
             own, steps, seen = shared.value.copy(), np.zeros((ROWS, CLASSES), dtype=np.float32), 0
             for batch in batches:
                 for block in batch.to_pylist():
-                    tokens, ends = np.frombuffer(block["tokens"], "<i4"), np.array(block["ends"])
+                    tokens, ends = _tokens(block), np.array(block["ends"])
                     classes = _word_classes(np.array(block["words"]), np.array(block["endings"]), frequent)[tokens]
                     used = np.flatnonzero(np.repeat(~np.array(block["held_out"]), np.diff(ends, prepend=0)))
                     rows = _features(classes, ends)
@@ -131,17 +138,21 @@ def train_classes(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
                     seen += len(used)
             if seen:
                 parts = [part.tobytes() for part in np.split(own, SLICES)]
-                yield pa.RecordBatch.from_pydict({"slice": list(range(SLICES)), "seen": [seen] * SLICES, "part": parts})
+                task = [TaskContext.get().partitionId() // AVERAGED] * SLICES
+                yield pa.RecordBatch.from_pydict({"slice": list(range(SLICES)), "tasks": task, "seen": [seen] * SLICES, "part": parts})
 
         def average(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
             share, total = found["seen"] / found["seen"].sum(), 0.0
             for part, weight in zip(found["part"], share):
                 total = total + np.frombuffer(part, np.float32) * np.float32(weight)
-            return pd.DataFrame({"slice": [key[0]], "part": [total.tobytes()]})
+            return pd.DataFrame({"slice": [key[0]], "seen": [found["seen"].sum()], "part": [total.tobytes()]})
 
         own_turn = blocks.where(F.pmod(F.xxhash64("block"), F.lit(ROUNDS)) == turn).select("tokens", "ends", "words", "endings", "held_out")
-        results = own_turn.mapInArrow(learn, "slice long, seen long, part binary")
-        for row in results.groupBy("slice").applyInPandas(average, "slice long, part binary").collect():
+        results = own_turn.mapInArrow(learn, "slice long, tasks long, seen long, part binary")
+        # First over some tasks, then over these averages, so that no group grows with the number of tasks.
+        for keys in (["slice", "tasks"], ["slice"]):
+            results = results.groupBy(*keys).applyInPandas(average, "slice long, seen long, part binary")
+        for row in results.collect():
             part = np.frombuffer(row["part"], np.float32).reshape(-1, CLASSES)
             weights[row["slice"] * len(part) : (row["slice"] + 1) * len(part)] = part
     return weights
@@ -169,18 +180,24 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", id_column: str = "d
     class_sizes = np.zeros((CLASSES, 2))
     for row in by_ending.groupBy("ending").agg(F.sum("total").alias("total"), F.count("*").alias("words")).collect():
         class_sizes[FREQUENT_WORDS + row["ending"]] = row["total"], row["words"]
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, class_sizes, train_classes(blocks, frequent)))
+    shared = docs.sparkSession.sparkContext.broadcast((class_sizes, train_classes(blocks, frequent)))
     known = listed.select("block", "place", "word").join(counts.select("word", "total"), "word")
-    known = known.groupBy("block").agg(F.collect_list("place").alias("places"), F.collect_list("total").alias("totals"))
+    # 1 and up for frequent words, in the order of their classes, else 0.
+    rank = F.array_position(F.lit(frequent.tolist()).cast("array<long>"), F.col("word")).cast("int")
+    known = known.groupBy("block").agg(
+        F.collect_list("place").alias("places"), F.collect_list("total").alias("totals"), F.collect_list(rank).alias("ranks")
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, class_sizes, weights = shared.value
+        class_sizes, weights = shared.value
         for batch in batches:
             for block in batch.to_pylist():
-                tokens, ends = np.frombuffer(block["tokens"], "<i4"), np.array(block["ends"])
-                totals = np.zeros(len(block["words"]))
-                totals[np.array(block["places"] or [], dtype=np.int64)] = block["totals"] or []
-                kinds = _word_classes(np.array(block["words"]), np.array(block["endings"]), frequent)
+                tokens, ends = _tokens(block), np.array(block["ends"])
+                kinds = FREQUENT_WORDS + np.array(block["endings"])
+                totals, places = np.zeros(len(kinds)), np.array(block["places"] or [], dtype=np.int64)
+                totals[places] = block["totals"] or []
+                ranks = np.array(block["ranks"] or [], dtype=np.int64)
+                kinds[places[ranks > 0]] = ranks[ranks > 0] - 1
                 size, words = class_sizes[kinds].T
                 in_class = np.where(totals > 0, totals - DISCOUNT, DISCOUNT * words) / np.maximum(size, 1)
                 in_class[(kinds < FREQUENT_WORDS) | (size == 0)] = 1.0
@@ -197,7 +214,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", id_column: str = "d
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds_of)], RESULT.replace(",", "").split()[::2])
 
     RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.join(known, "block", "left").mapInArrow(score, RESULT)
+    texts = blocks.select("block", "doc_ids", "held_out", "ends", "tokens", "endings")
+    return texts.join(known, "block", "left").mapInArrow(score, RESULT)
 
 
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
