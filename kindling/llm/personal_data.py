@@ -18,7 +18,7 @@ from math import exp, log
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kindling.llm.staging import staged
+from kindling.sources.staging import staged
 
 #: In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -43,7 +43,7 @@ CONTEXT_CHARS = 32
 DIGITS = "regexp_replace(value, '[^0-9]', '')"
 VALID = {
     "email": "true",
-    "ip": r"value rlike '^0*+(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(\\.0*+(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])){3}$'",
+    "ip": r"value rlike '^0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(\\.0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])){3}$'",
     "card": f"length({DIGITS}) between 14 and 19 and luhn_check({DIGITS})",
     "phone": f"length({DIGITS}) between 10 and 15",
 }
