@@ -14,8 +14,10 @@ import pandas as pd
 from kindling.llm.words import Words, chunks
 
 WORDS_A_CALL = 200
-REMEMBERED_WORDS = 3_000_000
-CHUNK_CHARS = 8_000_000
+REMEMBERED_WORDS = 2_000_000
+CHUNK_CHARS = 1_500_000
+#: Groups of words that are encoded in one call; the library keeps much more than the ids of each.
+GROUPS_A_CALL = 25
 
 
 def read_vocabulary(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -83,7 +85,9 @@ class TextEncoder:
         """Encode words in groups, and tell by its offset which word a token comes from."""
         groups = [words[i : i + WORDS_A_CALL] for i in range(0, len(words), WORDS_A_CALL)]
         lengths, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
-        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+        calls = (groups[i : i + GROUPS_A_CALL] for i in range(0, len(groups), GROUPS_A_CALL))
+        encoded = (self.tokenizer.encode_batch([" ".join(g) for g in call], add_special_tokens=False) for call in calls)
+        for group, found in zip(groups, chain.from_iterable(encoded)):
             begins = np.concatenate([[0], np.cumsum([len(word) + 1 for word in group])])
             offsets = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
             lengths.append(np.diff(np.searchsorted(offsets, begins)))

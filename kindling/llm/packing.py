@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindling.llm.encoding import encoder, read_vocabulary
+from kindling.llm.words import chunks
 
 CAPACITY = 2048
 #: Pieces that one task packs together. Each such group leaves a few sequences with larger gaps.
@@ -69,13 +70,14 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (doc_id, at // capacity, at, min(capacity, len(ids) // 4 - at), ids[4 * at : 4 * (at + capacity)])
-                for doc_id, encoded in zip(batch.column(0).to_pylist(), encoder(vocabulary).encode(batch.column(1).to_pylist()))
-                for ids in [encoded + end]
-                for at in range(0, len(ids) // 4, capacity)
-            ]
-            if rows:
+            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for part in chunks(texts):
+                rows = [
+                    (doc_id, at // capacity, at, min(capacity, len(ids) // 4 - at), ids[4 * at : 4 * (at + capacity)])
+                    for doc_id, encoded in zip(doc_ids[part], encoder(vocabulary).encode(texts[part]))
+                    for ids in [encoded + end]
+                    for at in range(0, len(ids) // 4, capacity)
+                ]
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])

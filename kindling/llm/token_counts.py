@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindling.llm.encoding import TextEncoder, encoder
+from kindling.llm.words import chunks
 
 LEAF_CHARS = 1000
 _RUN_STARTS = re.compile(r"(?<!\s)\s")
@@ -104,12 +105,14 @@ def build_token_trees(docs: DataFrame, vocabulary: str, id_column: str = "doc_id
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
-            bounds = [leaf_bounds(text) for text in texts]
-            tokens = _token_count(encoder(vocabulary), [text[a:b] for text, x in zip(texts, bounds) for a, b in zip(x, x[1:])])
-            own = np.split(tokens, np.cumsum([len(x) - 1 for x in bounds])[:-1])
-            columns = [pa.array(ids, pa.int64()), pa.array([np.diff(x) for x in bounds], pa.list_(pa.int32())), pa.array(map(build_tree, own), pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "leaf_chars", "tree"])
+            ids, all_texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
+            for part in chunks(all_texts):
+                texts = all_texts[part]
+                bounds = [leaf_bounds(text) for text in texts]
+                tokens = _token_count(encoder(vocabulary), [text[a:b] for text, x in zip(texts, bounds) for a, b in zip(x, x[1:])])
+                own = np.split(tokens, np.cumsum([len(x) - 1 for x in bounds])[:-1])
+                columns = [pa.array(ids[part], pa.int64()), pa.array([np.diff(x) for x in bounds], pa.list_(pa.int32())), pa.array(map(build_tree, own), pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "leaf_chars", "tree"])
 
     return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(build, TREE)
 
@@ -125,7 +128,7 @@ def update_token_trees(docs: DataFrame, trees: DataFrame, edits: DataFrame, voca
 
     def update(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tool = encoder(vocabulary)
-        for rows in batches:
+        for rows in (rows.iloc[part] for rows in batches for part in chunks(rows["text"].tolist())):
             texts, found, pieces = [], [], []
             for text, chars, edits in zip(rows["text"], rows["leaf_chars"], rows["edits"]):
                 own = [(x["start"], x["end"], x["new"] or "") for x in edits] if edits is not None else []
