@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindling.llm.staging import staged
-from kindling.llm.words import mixed, shingle_sets
+from kindling.sources.staging import staged
+from kindling.llm.words import chunks, mixed, shingle_sets
 
 PERCENT = 80
 WIDTH = 5
@@ -39,17 +39,20 @@ BROADCAST_IDS = 2_000_000
 FIRST_PIVOTS, MORE_PIVOTS = 2, 16
 
 
-def _window_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    sets = shingle_sets(batch.column(1).to_pylist(), width)
-    return batch.column(0).to_numpy(zero_copy_only=False), [np.unique(x >> np.uint64(64 - HASH_BITS)).astype(np.int64) for x in sets]
+def _window_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The ids of some neighbouring documents and their sets of windows, for a bounded amount of text at a time."""
+    for batch in batches:
+        ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
+        for part in chunks(texts):
+            sets = shingle_sets(texts[part], width)
+            yield ids[part], [np.unique(x >> np.uint64(64 - HASH_BITS)).astype(np.int64) for x in sets]
 
 
 def _sizes(docs: DataFrame, width: int) -> DataFrame:
     """Each document's number of windows, and two sums over them that only equal sets share."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, sets = _window_sets(batch, width)
+        for ids, sets in _window_sets(batches, width):
             sums = [[int(mixed(x.astype(np.uint64) + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for x in sets] for salt in (1, 2)]
             columns = [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), *(pa.array(x, pa.int64()) for x in sums)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "sum1", "sum2"])
@@ -62,15 +65,14 @@ def _lone_windows(docs: DataFrame, width: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limit = int(COUNTED_SHARE * (1 << HASH_BITS))
-        for batch in batches:
-            ids, sets = _window_sets(batch, width)
+        for ids, sets in _window_sets(batches, width):
             counted = [x[: np.searchsorted(x, limit)] for x in sets]
             windows, first, times = np.unique(np.concatenate([np.empty(0, np.int64), *counted]), return_index=True, return_counts=True)
             owner = np.repeat(ids, [len(x) for x in counted])[first]
             columns = [pa.array(windows), pa.array(owner, pa.int64(), mask=times > 1)]
             yield pa.RecordBatch.from_arrays(columns, ["window", "owner"])
 
-    # An owner is missing where several documents of one batch have the window.
+    # An owner is missing where several neighbouring documents have the window.
     found = docs.mapInArrow(count, "window long, owner long").groupBy("window").agg(F.count("*").alias("n"), F.max("owner").alias("doc_id"))
     return found.where("n = 1 and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("lone"))
 
@@ -79,8 +81,7 @@ def _ordered_windows(docs: DataFrame, classes: DataFrame, width: int, percent: i
     """``id``, ``n``, ``shared`` (windows that others have too, rare ones first) and ``prefix`` of possible partners."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, sets = _window_sets(batch, width)
+        for ids, sets in _window_sets(batches, width):
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "windows"])
 
     chosen = F.broadcast(classes) if classes.count() <= BROADCAST_IDS else classes
@@ -129,10 +130,11 @@ def _round_pairs(members: DataFrame, postings: DataFrame, labels: DataFrame, piv
     )
     windows = staged(windows.where("least < most"), "open-windows")
     listed = listed.join(windows, "window")
-    apart = listed.where("low <> main or high <> main").select("window", F.col("group").alias("group_a"), F.col("n").alias("n_a"))
+    apart = listed.where("low <> main or high <> main").select("window", F.col("group").alias("group_a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"))
     pivot = listed.where(_unit("group") * F.col("groups") < pivots)
-    pivot = pivot.select("window", F.col("group").alias("group_b"), F.col("n").alias("n_b"), "members")
-    similar = F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    pivot = pivot.select("window", F.col("group").alias("group_b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"), "members")
+    # At their first common window, two documents can have no more in common than what is left of either list.
+    similar = F.expr(f"{100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b)")
     pairs = apart.join(pivot, "window").where(similar).select("group_a", "group_b", "members").distinct()
     side = lambda s: placed.select(F.col("group").alias(f"group_{s}"), F.col("id").alias(s), F.col("component").alias(f"component_{s}"))
     chosen = pairs.join(side("b"), "group_b").where(_unit("b") * F.col("members") < pivots)
@@ -162,15 +164,19 @@ def near_duplicate_components(
     possible = staged(possible.where(f"coalesce(lone, 0) <= n * {100 - percent} div 100 and n > 1").select("doc_id"), "possible-partners")
     ordered = _ordered_windows(docs, possible, width, percent)
     members = staged(ordered.withColumn("group", F.xxhash64("n", "prefix")), "prefix-members")
-    postings = members.groupBy("group").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    postings = staged(postings.select("group", "n", F.explode("prefix").alias("window")), "prefix-groups")
-    labels, pivots = members.select("id", F.col("id").alias("component")), FIRST_PIVOTS
+    # The members of a group have equally many shared windows, since that decides how long a prefix is.
+    postings = members.groupBy("group").agg(F.first("n").alias("n"), F.first(F.size("shared")).alias("shared"), F.first("prefix").alias("prefix"))
+    postings = postings.select("group", "n", "shared", F.posexplode("prefix").alias("place", "window"))
+    postings = staged(postings.select("group", "n", (F.col("shared") - F.col("place")).alias("left"), "window"), "prefix-groups")
+    labels, pivots, compared = members.select("id", F.col("id").alias("component")), FIRST_PIVOTS, None
     while True:
         pairs, windows = _round_pairs(members, postings, labels, pivots, percent)
         most = windows.agg(F.max(F.greatest("groups", "largest"))).first()[0]
         if most is None:
             break
-        pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = staged(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = pairs if compared is None else compared.unionByName(pairs)
         labels = merge_components(labels, _linked(pairs, members, percent))
         if most <= pivots:
             break
