@@ -19,9 +19,11 @@ from kindling.operators import quality
 from kindling.operators.merge import merge_by_key
 from kindling.plans.feed_reports import suite_expectations
 from kindling.plans.incidents import (
+    CURSOR,
     KEY,
     MONTHLY,
     POSITION,
+    SOURCE_COLUMNS,
     UPDATED,
     curated,
     cursor_mark,
@@ -36,6 +38,7 @@ from kindling.plans.incidents import (
 )
 from kindling.plans.ingest import set_applied_batch
 from kindling.session import prepare_session
+from kindling.sources.open_data import read_open_data
 from kindling.sources.staging import staged
 from kindling.sources.values import values_frame
 from kindling.sources.tables import (
@@ -243,6 +246,28 @@ def ingest_cycle(
     return cycle
 
 
+def fetch_and_load(
+    spark: SparkSession,
+    domain: str,
+    dataset: str,
+    fetch_id: int,
+    raw_table: str = RAW_TABLE,
+    suites: DataFrame | None = None,
+    now: dt.datetime | None = None,
+    **options: str,
+) -> dict:
+    """Fetches what a remote dataset has past the keyed table's mark, and runs one ingestion cycle on it.
+
+    ``fetch_id`` numbers the fetch and must be larger than earlier ones. ``options`` go to the connector. Returns the
+    cycle's facts.
+    """
+    keyed = spark.table(raw_table)
+    mark = cut_to_seconds(cursor_mark(keyed))
+    where = None if mark is None else f"{CURSOR} > '{mark.isoformat()}'"
+    fetched = read_open_data(spark, domain, dataset, SOURCE_COLUMNS, where=where, **options)
+    return ingest_cycle(spark, keyed, fetched.withColumn("fetch_id", F.lit(fetch_id).cast("bigint")), suites, now, raw_table)
+
+
 def daily_run(
     spark: SparkSession,
     keyed: DataFrame,

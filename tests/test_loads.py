@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from kindling.plans import ingest, layers
-from kindling.plans.incidents import read_table
+from kindling.plans.incidents import KEYED_SCHEMA, read_table
+from kindling.sources.tables import publish_table
+from tests.fake_pages import RECORDS
 
 NOW = dt.datetime(2026, 7, 1, 6, tzinfo=dt.timezone.utc)
 
@@ -36,3 +38,11 @@ def test_repeated_aggregate_update_changes_nothing(spark, sf0001):
     once = sorted(map(str, ingest.update_stored_aggregate(spark, keyed, feed, "refined.repeated_aggregate").collect()))
     twice = sorted(map(str, ingest.update_stored_aggregate(spark, keyed, feed, "refined.repeated_aggregate").collect()))
     assert once == twice
+
+
+def test_remote_dataset_fills_the_keyed_table(spark):
+    publish_table(spark.createDataFrame([], KEYED_SCHEMA), "raw.fetched_incidents")
+    cycle = layers.fetch_and_load(spark, "data.example.org", "abcd-1234", 1, "raw.fetched_incidents", now=NOW, fetcher="tests.fake_pages:fetch", page_size="10")
+    assert cycle["status"] == "loaded"
+    spark.catalog.refreshTable("raw.fetched_incidents")
+    assert spark.table("raw.fetched_incidents").select("id").distinct().count() == len(RECORDS)
