@@ -6,7 +6,7 @@ escape probability on to the next shorter one. With the counts frozen, every seq
 length in each language. A text's code length is the sum over all of its bytes, and the language that needs the
 fewest bits wins.
 
-Bytes are reduced to an alphabet first: A-Z are folded, and bytes that are rare in the labelled texts share a symbol.
+All byte values count, so that languages of any script can be told apart; only A-Z are folded to a-z.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from kindling.llm.words import chunks
 
 ORDER = 3
-SYMBOLS = 44
 #: Labelled documents to learn from, for each language at most.
 LEARNED_DOCUMENTS = 3_000
 UNKNOWN = "und"
@@ -37,36 +36,52 @@ def _folded_bytes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return _FOLDED[np.frombuffer(b"".join(raw), dtype=np.uint8)], np.cumsum([len(x) for x in raw], dtype=np.int64)
 
 
-def _codes(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol with the ORDER ones before it as one number; before the first one lies symbol 0."""
-    codes = np.zeros(len(symbols), dtype=np.int32)
-    for back in range(ORDER, -1, -1):
-        codes *= SYMBOLS
-        codes[back:] += symbols[: len(symbols) - back]
+def _codes(data: np.ndarray) -> np.ndarray:
+    """Each byte with the ORDER ones before it as one number; before the first one lies byte 0."""
+    codes = np.zeros(len(data), dtype=np.uint32)
+    for back in range(ORDER + 1):
+        codes[back:] |= data[: len(data) - back].astype(np.uint32) << np.uint32(8 * back)
     return codes
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Natural-log code length of every (context, symbol), from ``counts`` with one axis for each position.
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 for those not in the sorted ``keys``."""
+    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[places] == wanted, values[places], 0)
 
-    A context with n observations of d different symbols gives a seen symbol c / (n + d) and passes d / (n + d) on to
-    the context without its first position (escape method C, blended over all orders); an unseen context passes
-    everything on. Below the empty context all symbols are equally likely.
-    """
-    chances = np.full((SYMBOLS,), 1.0 / SYMBOLS)
-    for order in range(ORDER + 1):
-        seen = counts.sum(axis=tuple(range(ORDER - order)), dtype=np.float64)
-        kinds = (seen > 0).sum(axis=-1, keepdims=True)
-        total = seen.sum(axis=-1, keepdims=True) + kinds
-        chances = np.where(total > 0, (seen + kinds * chances) / np.maximum(total, 1), chances)
-    return -np.log(chances)
+
+class ContextCounts:
+    """How often each byte followed each context in one language; only what occurred takes up memory."""
+
+    def __init__(self, codes: np.ndarray, times: np.ndarray) -> None:
+        self.orders = []
+        for order in range(ORDER + 1):
+            seen, place = np.unique(codes & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+            counts = np.bincount(place, weights=times)
+            contexts, place, kinds = np.unique(seen >> np.uint32(8), return_inverse=True, return_counts=True)
+            self.orders.append((seen, counts, contexts, np.bincount(place, weights=counts), kinds))
+
+    def code_lengths(self, codes: np.ndarray) -> np.ndarray:
+        """Natural-log code length of the last byte of each code after the ones before it.
+
+        A context with n observations of d different bytes gives a seen byte c / (n + d) and passes d / (n + d) on to
+        the context without its first position (escape method C, blended over all orders); an unseen context passes
+        everything on. Below the empty context all bytes are equally likely.
+        """
+        chances = np.full(len(codes), 1 / 256)
+        for order, (seen, counts, contexts, totals, kinds) in enumerate(self.orders):
+            own = codes & np.uint32(256 ** (order + 1) - 1)
+            d = _looked_up(contexts, kinds, own >> np.uint32(8))
+            total = _looked_up(contexts, totals, own >> np.uint32(8)) + d
+            chances = np.where(total > 0, (_looked_up(seen, counts, own) + d * chances) / np.maximum(total, 1), chances)
+        return -np.log(chances)
 
 
 class LanguageModel:
-    """Frozen code lengths: ``lengths[code]`` has one number for each of ``languages``."""
+    """Frozen counts of each of ``languages``."""
 
-    def __init__(self, languages: list[str], alphabet: np.ndarray, lengths: np.ndarray) -> None:
-        self.languages, self.alphabet, self.lengths = languages, alphabet, lengths
+    def __init__(self, languages: list[str], counts: list[ContextCounts]) -> None:
+        self.languages, self.counts = languages, counts
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and its posterior probability, all languages being equally likely before.
@@ -77,8 +92,8 @@ class LanguageModel:
         for part in chunks(texts):
             data, ends = _folded_bytes(texts[part])
             begins = np.concatenate([[0], ends[:-1]])
-            found = self.lengths[_codes(self.alphabet[data])]
-            bits = np.add.reduceat(found, begins, axis=0, dtype=np.float64)
+            places, codes = pd.factorize(_codes(data))
+            bits = np.stack([np.add.reduceat(own.code_lengths(codes)[places], begins) for own in self.counts], axis=1)
             best = bits.argmin(axis=1)
             odds = np.exp(np.minimum(bits.min(axis=1, keepdims=True) - bits, 0)).sum(axis=1)
             known = np.array([any(map(str.isalpha, text or "")) for text in texts[part]])
@@ -102,35 +117,19 @@ def learn_languages(docs: DataFrame, learned: int = LEARNED_DOCUMENTS, text_colu
     unit = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
     chosen = labelled.where(unit < shares[F.col("lang")])
 
-    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, dtype=np.int64)
-        for batch in batches:
-            for part in chunks(texts := batch.column(0).to_pylist()):
-                total += np.bincount(_folded_bytes(texts[part])[0], minlength=256)
-        yield pa.RecordBatch.from_pydict({"byte": np.arange(256), "n": total})
-
-    frequent = chosen.mapInArrow(count_bytes, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0")
-    frequent = [row["byte"] for row in frequent.orderBy(F.desc("n"), "byte").limit(SYMBOLS - 1).collect()]
-    alphabet = np.zeros(256, dtype=np.int32)
-    alphabet[frequent] = np.arange(1, len(frequent) + 1)
-
     def count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, names = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist())
             for name in set(names.tolist()):
                 own = [texts[i] for i in np.flatnonzero(names == name)]
-                codes, times = np.unique(_codes(alphabet[_folded_bytes(own)[0]]), return_counts=True)
-                columns = [pa.array([languages.index(name)] * len(codes), pa.int32()), pa.array(codes, pa.int32()), pa.array(times, pa.int64())]
+                codes, times = np.unique(_codes(_folded_bytes(own)[0]), return_counts=True)
+                columns = [pa.array([languages.index(name)] * len(codes), pa.int32()), pa.array(codes, pa.int64()), pa.array(times, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["language", "code", "n"])
 
-    counted = chosen.mapInArrow(count_codes, "language int, code int, n long").groupBy("language", "code").agg(F.sum("n").alias("n")).toPandas()
-    lengths = np.empty((SYMBOLS ** (ORDER + 1), len(languages)), dtype=np.float32)
-    for i in range(len(languages)):
-        own = counted[counted["language"] == i]
-        counts = np.zeros(len(lengths), dtype=np.int32)
-        counts[own["code"]] = own["n"]
-        lengths[:, i] = code_lengths(counts.reshape((SYMBOLS,) * (ORDER + 1))).ravel()
-    return LanguageModel(languages, alphabet, lengths)
+    counted = chosen.mapInArrow(count_codes, "language int, code long, n long").groupBy("language", "code").agg(F.sum("n").alias("n")).toPandas()
+    # A language of which no document was chosen has no counts, and so no say.
+    found = [(languages[i], ContextCounts(own["code"].to_numpy().astype(np.uint32), own["n"].to_numpy())) for i, own in counted.groupby("language")]
+    return LanguageModel([name for name, _ in found], [counts for _, counts in found]) if found else None
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None, text_column: str = "text", column: str = "language") -> DataFrame:

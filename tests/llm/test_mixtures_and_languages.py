@@ -43,6 +43,15 @@ def test_texts_without_letters_have_no_language(spark):
     assert language_id.with_language(docs, None).where("language.lang_pred <> 'und'").count() == 0
 
 
+def test_small_languages_of_one_script_are_told_apart(spark):
+    # Made-up words: two small languages differ only in letters that are rare among all texts.
+    common = [("".join(map(chr, range(33, 127))) * 20, "common")] * 20
+    docs = spark.createDataFrame([*common, ("აბგ ბაგ გაბ", "first"), ("დევ ვედ ედვ", "second")], "text string, lang string")
+    asked = spark.createDataFrame([("ბაგა გაბა",), ("ვედე დევე",)], "text string")
+    found = language_id.with_language(asked, language_id.learn_languages(docs)).collect()
+    assert [r.language.lang_pred for r in found] == ["first", "second"]
+
+
 def test_pipeline_keeps_columns_and_good_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns, left = docs.columns, docs.count()
