@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document and their places in sequences of 2048 tokens."""
-    return pack_sequences(token_pieces(docs, read_vocabulary(), END_ID), group_count(docs))
+    return pack_sequences(staged(token_pieces(docs, read_vocabulary(), END_ID), "token-pieces"), group_count(docs))
 
 
 STAGES = [

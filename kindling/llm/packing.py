@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kindling.llm.encoding import encoder, read_vocabulary
 from kindling.llm.words import chunks
+from kindling.sources.staging import staged
 
 CAPACITY = 2048
 #: Pieces that one task packs together. Each such group leaves a few sequences with larger gaps.
@@ -90,24 +91,26 @@ def pack_sequences(pieces: DataFrame, groups: int, capacity: int = CAPACITY) ->
     """``pieces`` with the ``sequence_id`` that each is in and its ``offset`` there.
 
     ``pieces`` has a column ``length`` from 1 to ``capacity``; its other columns are carried along, so leave out those
-    that are not needed. Rows are dealt to ``groups`` groups by a hash of ``doc_id`` and ``piece``, and each group is
-    packed by itself. Sequence ids are unique but have gaps.
+    that are not needed. A full piece is a sequence of its own. The others are dealt to ``groups`` groups by a hash of
+    all their columns, and each group is packed by itself. Sequence ids are unique but have gaps; those of full pieces
+    begin at ``groups << 32``.
     """
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        lengths = rows["length"].to_numpy()
-        rest = np.flatnonzero(lengths < capacity)
-        sequence, offset = np.arange(len(rows)) + len(rest), np.zeros(len(rows), np.int64)
-        sequence[rest], offset[rest] = place_by_squares(lengths[rest], capacity)
+        sequence, offset = place_by_squares(rows["length"].to_numpy(), capacity)
         return rows.drop(columns="group").assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("group").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
+    rest = pieces.where(F.col("length") < capacity).withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    placed = rest.groupBy("group").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
+    own_sequence = F.monotonically_increasing_id() + F.lit(groups << 32)
+    full = pieces.where(F.col("length") == capacity).withColumns({"sequence_id": own_sequence, "offset": F.lit(0).cast("long")})
+    return placed.unionByName(full)
 
 
 def group_count(docs: DataFrame) -> int:
-    """How many groups to pack ``docs`` in: one for about GROUP_PIECES documents."""
+    """How many groups to pack ``docs`` in: one for about GROUP_PIECES documents, each of which has at most one piece
+    that is not full."""
     return docs.count() // GROUP_PIECES + 1
 
 
@@ -115,5 +118,6 @@ def packed_documents(spark: SparkSession, data_dir: str, vocabulary_path: str |
     """Where each piece of every document lies in sequences of 2048 tokens, with a checksum of its ids."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     pieces = token_pieces(docs, read_vocabulary(vocabulary_path), end_id=0)
-    placed = pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), group_count(docs))
+    pieces = staged(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
+    placed = pack_sequences(pieces, group_count(docs))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -118,6 +118,14 @@ def test_packing_keeps_every_token(docs, rows, empty, encode):
     assert packing.pack_sequences(packing.token_pieces(empty, read_vocabulary(), 0), 1).count() == 0
 
 
+def test_full_pieces_are_not_grouped(spark):
+    pieces = spark.range(500).selectExpr("cast(null as long) as doc_id", "cast(id as int) as piece", "if(id < 490, 64L, id - 480) as length")
+    found = packing.pack_sequences(pieces, groups=1, capacity=64).toPandas()
+    full = found["length"] == 64
+    assert len(found) == 500 and full.sum() == 490 and found[full]["sequence_id"].is_unique
+    assert (found[full]["sequence_id"] >= 1 << 32).all() and (found[~full]["sequence_id"] < 1 << 32).all()
+
+
 def test_text_facts(rows):
     found = quality.text_facts([text for _, text, _ in rows] + ["a b c a b c\nx | y\n\n \nx | y\n#é"])
     for i, text in enumerate([text for _, text, _ in rows] + ["a b c a b c\nx | y\n\n \nx | y\n#é"]):
