@@ -32,10 +32,10 @@ STRICT = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 }
 LOOSE = {
-    "email": (r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+ ?[(\[]at[)\] ]++[a-z0-9-]{1,63}+(?: ?[(\[]dot[)\] ]++[a-z0-9-]{1,63}+)++", "at"),
+    "email": (r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+ ?[(\[]at[)\] ]++[a-z0-9-]{1,63}+(?: ?[(\[]dot[)\] ]++[a-z0-9-]{1,63}+)++", ""),
     "phone": (r"(?<![0-9A-Za-z+.-])(?:\([0-9]{3}\)|[0-9]{3})[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])", ""),
     "secret": (
-        r"\bAKIA[0-9A-Z]{16}\b|(?i)\b(?:password|passwd|token|secret|api[_-]?key)[\x20\t]{0,8}+[=:][\x20\t]{0,8}+\"?[^\s\"]{8,256}+\"?", "",
+        r"\bAKIA[0-9A-Z]{16}\b|(?i)\b(?:password|passwd|token|secret|api[_-]?key)[\x20\t]{0,8}+[=:][\x20\t]{0,8}+\"?[^\s\"]{8,}+\"?", "",
     ),
 }
 CONTEXT_CHARS = 32

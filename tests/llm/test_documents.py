@@ -165,6 +165,14 @@ def test_personal_data(spark):
     assert sorted(found) == [(1, expected), (2, []), (2, []), (3, [("email", 10, 16)])]
 
 
+def test_long_secrets_and_capitals_are_candidates_as_a_whole(spark):
+    # Made-up credential and address.
+    secret, address = "token=" + "a1B2" * 150, "JO (AT) MAIL (DOT) ORG"
+    texts = spark.createDataFrame([(f"SEE {secret} END",), (address,)], "text string")
+    found = lambda kind: [x.value for r in texts.select(personal_data._matches(kind, *personal_data.LOOSE[kind]).alias("m")).collect() for x in r.m or []]
+    assert found("secret") == [secret] and found("email") == [address]
+
+
 def test_agreement_alone_ranks_votes():
     likely = personal_data.labeler_posteriors({(1, 1, 1): 50, (1, 1, 0): 40, (-1, -1, 0): 60, (-1, 1, -1): 10})
     assert likely[1, 1, 1] > 0.9 and likely[-1, -1, 0] < 0.1
