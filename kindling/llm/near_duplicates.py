@@ -37,6 +37,8 @@ HASH_BITS = 52
 #: Up to so many document ids (eight bytes each) are broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 FIRST_PIVOTS, MORE_PIVOTS = 2, 16
+#: Rows without an id get numbers from here on, so that components are named by an id where they have one.
+FIRST_MADE_ID = 1 << 62
 
 
 def _window_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -60,6 +62,12 @@ def _sizes(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, n long, sum1 long, sum2 long")
 
 
+def _with_made_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number made from the text where ``doc_id`` is missing; equal texts without an id share it."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(FIRST_MADE_ID)
+    return docs.select(F.coalesce("doc_id", made).alias("doc_id"), "text")
+
+
 def _lone_windows(docs: DataFrame, width: int) -> DataFrame:
     """For each document, how many of its counted windows are in no other document."""
 
@@ -85,7 +93,9 @@ def _ordered_windows(docs: DataFrame, classes: DataFrame, width: int, percent: i
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "windows"])
 
     chosen = F.broadcast(classes) if classes.count() <= BROADCAST_IDS else classes
-    sets = staged(docs.join(chosen, "doc_id", "left_semi").mapInArrow(expand, "id long, windows array<long>"), "window-sets")
+    # Equal texts without an id share a made one, and one of them stands for all.
+    texts = docs.where("doc_id is not null").unionByName(_with_made_ids(docs.where("doc_id is null")).dropDuplicates(["doc_id"]))
+    sets = staged(texts.join(chosen, "doc_id", "left_semi").mapInArrow(expand, "id long, windows array<long>"), "window-sets")
     windows = sets.select("id", F.size("windows").alias("n"), F.explode("windows").alias("window"))
     frequency = windows.groupBy("window").agg(F.count("*").alias("documents")).where("documents > 1")
     shared = windows.join(frequency, "window").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "window"))).alias("w"))
@@ -153,14 +163,17 @@ def near_duplicate_components(
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for every row.
 
     Words are folded from A-Z to a-z. A text with fewer than ``width`` words has all of them as one window; a missing
-    text, or one without words, has none and links with nothing. Ids are whole numbers that are not missing; rows
-    that repeat an id count as copies where their texts are equal. Other columns are not read.
+    text, or one without words, has none and links with nothing. Ids are whole numbers; rows that repeat an id count as
+    copies where their texts are equal. A row without an id takes part under a number from FIRST_MADE_ID on that is made
+    from its text, and keeps its missing ``doc_id``. Other columns are not read.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    sizes = staged(_sizes(docs, width), "window-counts")
+    given, made = docs.where("doc_id is not null"), _with_made_ids(docs.where("doc_id is null"))
+    sizes = _sizes(given, width).withColumn("made", F.lit(False)).unionByName(_sizes(made, width).withColumn("made", F.lit(True)))
+    sizes = staged(sizes, "window-counts")
     key = ["n", "sum1", "sum2"]
     classes = staged(sizes.where("n > 0").groupBy(key).agg(F.min("doc_id").alias("doc_id")), "window-classes")
-    possible = classes.join(_lone_windows(docs, width), "doc_id", "left")
+    possible = classes.join(_lone_windows(_with_made_ids(docs), width), "doc_id", "left")
     possible = staged(possible.where(f"coalesce(lone, 0) <= n * {100 - percent} div 100 and n > 1").select("doc_id"), "possible-partners")
     ordered = _ordered_windows(docs, possible, width, percent)
     members = staged(ordered.withColumn("group", F.xxhash64("n", "prefix")), "prefix-members")
@@ -183,7 +196,8 @@ def near_duplicate_components(
         pivots *= MORE_PIVOTS
     named = classes.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     named = named.select(*key, F.coalesce("component", "doc_id").alias("component_id"))
-    return sizes.join(named, key, "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    given_id = F.when(~F.col("made"), F.col("doc_id")).alias("doc_id")
+    return sizes.join(named, key, "left").select(given_id, F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

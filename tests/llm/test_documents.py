@@ -87,6 +87,15 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates.near_duplicate_components(empty).count() == 0
 
 
+def test_near_duplicates_without_an_id(spark):
+    text = lambda salt: " ".join(f"{salt}{i}" for i in range(60))
+    rows = [(7, text("a")), (None, text("a") + " more"), (None, text("b")), (None, text("b")), (None, text("b") + " more"), (None, None), (9, text("c"))]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = Counter((r.component_id, r.n_shingles > 0) for r in found)
+    assert sorted(groups.values()) == [1, 1, 2, 3] and groups[7, True] == 2 and None not in {r.component_id for r in found}
+    assert sorted(r.doc_id or 0 for r in found) == [0, 0, 0, 0, 0, 7, 9]
+
+
 def test_token_files_round_trip(spark, docs, rows, empty, encode, tmp_path):
     expected, start = [], 0
     for doc_id, text, _ in rows:
