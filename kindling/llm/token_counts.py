@@ -22,7 +22,7 @@ from kindling.llm.words import chunks
 LEAF_CHARS = 1000
 _RUN_STARTS = re.compile(r"(?<!\s)\s")
 
-TREE = "doc_id long, leaf_chars array<int>, tree array<long>"
+TREE = "doc_id long, text_hash long, leaf_chars array<int>, tree array<long>"
 
 
 def leaf_bounds(text: str, leaf_chars: int = LEAF_CHARS) -> list[int]:
@@ -100,21 +100,31 @@ def edit_text(text: str, leaf_chars: np.ndarray, edits: list[tuple[int, int, str
     return "".join([*parts, text[done:]]), found
 
 
+def _text_hash(column: str) -> F.Column:
+    """Tells the texts of rows apart that repeat an id or have none."""
+    return F.xxhash64(F.coalesce(F.col(column), F.lit(""))).alias("text_hash")
+
+
 def build_token_trees(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``leaf_chars`` and ``tree`` of every text; a missing text is an empty one. Other columns are not read."""
+    """``doc_id``, ``text_hash``, ``leaf_chars`` and ``tree`` of every text; a missing text is an empty one. Other columns
+    are not read."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, all_texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
+            hashes = batch.column(2).to_pylist()
             for part in chunks(all_texts):
                 texts = all_texts[part]
                 bounds = [leaf_bounds(text) for text in texts]
                 tokens = _token_count(encoder(vocabulary), [text[a:b] for text, x in zip(texts, bounds) for a, b in zip(x, x[1:])])
                 own = np.split(tokens, np.cumsum([len(x) - 1 for x in bounds])[:-1])
-                columns = [pa.array(ids[part], pa.int64()), pa.array([np.diff(x) for x in bounds], pa.list_(pa.int32())), pa.array(map(build_tree, own), pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "leaf_chars", "tree"])
+                columns = [
+                    pa.array(ids[part], pa.int64()), pa.array(hashes[part], pa.int64()),
+                    pa.array([np.diff(x) for x in bounds], pa.list_(pa.int32())), pa.array(map(build_tree, own), pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "leaf_chars", "tree"])
 
-    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(build, TREE)
+    return docs.select(F.col(id_column).cast("long"), text_column, _text_hash(text_column)).mapInArrow(build, TREE)
 
 
 def update_token_trees(docs: DataFrame, trees: DataFrame, edits: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -122,8 +132,9 @@ def update_token_trees(docs: DataFrame, trees: DataFrame, edits: DataFrame, voca
 
     ``trees`` come from ``build_token_trees`` or from an earlier update, and belong to the texts in ``docs``. ``edits``
     has ``doc_id``, ``start``, ``end`` and ``new`` (missing: nothing); see ``edit_text`` for how they apply. Columns:
-    ``doc_id``, ``text``, ``leaf_chars``, ``tree``, ``tokens_before``, ``n_tokens`` and ``encoded_chars``, the characters
-    that were encoded for this. Ids are unique in ``docs``; edits of other documents are ignored.
+    ``doc_id``, ``text``, ``text_hash``, ``leaf_chars``, ``tree``, ``tokens_before``, ``n_tokens`` and ``encoded_chars``,
+    the characters that were encoded for this. Edits apply to every row with their id, so rows without an id stay as they
+    are; edits of other documents are ignored.
     """
 
     def update(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,7 +164,15 @@ def update_token_trees(docs: DataFrame, trees: DataFrame, edits: DataFrame, voca
             )
 
     by_doc = edits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "new")).alias("edits"))
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    joined = texts.join(trees.join(by_doc, "doc_id", "left"), "doc_id")
-    schema = "doc_id long, text string, leaf_chars array<int>, tree array<long>, tokens_before long, n_tokens long, encoded_chars long"
-    return joined.mapInPandas(update, schema)
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), _text_hash(text_column))
+    # Rows with the same id and text have the same tree.
+    trees = trees.select("doc_id", "text_hash", "leaf_chars", "tree").dropDuplicates(["doc_id", "text_hash"]).join(by_doc, "doc_id", "left")
+    trees = trees.withColumnsRenamed({"doc_id": "tree_id", "text_hash": "tree_hash"})
+    joined = texts.join(trees, F.col("doc_id").eqNullSafe(F.col("tree_id")) & (F.col("text_hash") == F.col("tree_hash")))
+    # As text, since pandas turns whole numbers into floats where one is missing.
+    joined = joined.select(F.col("doc_id").cast("string"), "text", "leaf_chars", "tree", "edits")
+    schema = "doc_id string, text string, leaf_chars array<int>, tree array<long>, tokens_before long, n_tokens long, encoded_chars long"
+    updated = joined.mapInPandas(update, schema)
+    return updated.select(
+        F.col("doc_id").cast("long"), "text", _text_hash("text"), "leaf_chars", "tree", "tokens_before", "n_tokens", "encoded_chars"
+    )

@@ -164,6 +164,17 @@ def test_counts_follow_edits(spark, docs, rows, encode):
     assert all(row.n_tokens == len(encode(row.text)) and sum(row.leaf_chars) == len(row.text) for row in found)
 
 
+def test_counts_keep_rows_that_repeat_an_id_or_have_none(spark, encode):
+    rows = [(None, "one two"), (None, "three"), (None, None), (2**60 + 1, "a b c"), (2**60 + 1, "other words here"), (5, "same"), (5, "same")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    edits = spark.createDataFrame([(2**60 + 1, 0, 1, "new")], "doc_id long, start long, end long, new string")
+    trees = token_counts.build_token_trees(docs, read_vocabulary())
+    found = token_counts.update_token_trees(docs, trees, edits, read_vocabulary()).collect()
+    edited = [(i, "new" + text[1:] if i == 2**60 + 1 else text or "") for i, text in rows]
+    expected = [(i or 0, text, len(encode(text))) for i, text in edited]
+    assert sorted((r.doc_id or 0, r.text, r.n_tokens) for r in found) == sorted(expected)
+
+
 def test_personal_data(spark):
     # Made-up contact and account data.
     text = "Mail jo.doe@mail.example.org, a@b; call +1 (555) 010-4477 from 10.0.0.255 or 10.0.0.256; 4111 1111 1111 1111 not 4111 1111 1111 1112"
