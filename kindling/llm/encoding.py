@@ -15,7 +15,7 @@ from kindling.llm.words import Words, chunks
 
 WORDS_A_CALL = 200
 REMEMBERED_WORDS = 1_000_000
-CHUNK_CHARS = 1_500_000
+CHUNK_CHARS = 500_000
 #: Groups of words that are encoded in one call; the library keeps much more than the ids of each.
 GROUPS_A_CALL = 25
 

@@ -11,10 +11,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 WHITE_SPACE = b" \t\n\v\f\r"
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 
-_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 _BASE = 0x9E3779B97F4A7C15 | 1
+#: Bytes that are hashed in one go, which bounds the working arrays also for a very long text.
+HASHED_BYTES = 1 << 18
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -27,17 +28,6 @@ def mixed(values: np.ndarray) -> np.ndarray:
 _CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 _FOLDED = _CODES.copy()
 _FOLDED[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power_table(base: int, size: int) -> np.ndarray:
-    """base**0, base**1, ... modulo 2**64; kept, and grown when a longer one is asked for."""
-    table = _powers.get(base)
-    if table is None or len(table) < size:
-        table = np.full(max(size, 1 << 20), base, dtype=np.uint64)
-        table[0] = 1
-        _powers[base] = np.cumprod(table, dtype=np.uint64)
-    return _powers[base][:size]
 
 
 def chunks(texts: Sequence[str | None], chars: int = CHUNK_CHARS) -> Iterator[slice]:
@@ -54,12 +44,12 @@ def chunks(texts: Sequence[str | None], chars: int = CHUNK_CHARS) -> Iterator[sl
 
 class Words:
     """The words of many texts: ``data[starts[k]:ends[k]]`` is word k, and those of text i are numbered from
-    ``bounds[i]`` to ``bounds[i + 1]``. A missing text has no words."""
+    ``bounds[i]`` to ``bounds[i + 1]``. A missing text has no words. Words end at any of the ASCII ``separators``."""
 
-    def __init__(self, texts: Sequence[str | None]) -> None:
+    def __init__(self, texts: Sequence[str | None], separators: bytes = WHITE_SPACE) -> None:
         raw = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
         self.data = np.frombuffer(b" ".join([*raw, b" "]), dtype=np.uint8)
-        space = _IS_SPACE[self.data]
+        space = np.isin(np.arange(256), list(separators))[self.data]
         edges = np.flatnonzero(space[1:] != space[:-1]) + 1
         if not space[0]:
             edges = np.concatenate([[0], edges])
@@ -69,11 +59,20 @@ class Words:
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
         """One hash for each word; ``fold_case`` reads A-Z as a-z."""
-        size = len(self.data)
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum((_FOLDED if fold_case else _CODES)[self.data] * _power_table(_BASE, size), out=sums[1:])
-        inverse = _power_table(pow(_BASE, -1, 1 << 64), size)
-        return mixed((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        codes, sums = _FOLDED if fold_case else _CODES, np.empty(len(self.starts), dtype=np.uint64)
+        first = 0
+        while first < len(sums):
+            last = max(first + 1, int(np.searchsorted(self.ends, self.starts[first] + HASHED_BYTES)))
+            starts, lengths = self.starts[first:last], self.ends[first:last] - self.starts[first:last]
+            begins = np.cumsum(lengths) - lengths
+            # Each byte counts by its place in its word, so the powers are as many as the longest word has bytes.
+            places = np.arange(begins[-1] + lengths[-1]) - np.repeat(begins, lengths)
+            powers = np.full(lengths.max(), _BASE, dtype=np.uint64)
+            powers[0] = 1
+            values = codes[self.data[places + np.repeat(starts, lengths)]] * np.cumprod(powers, dtype=np.uint64)[places]
+            sums[first:last] = np.add.reduceat(values, begins)
+            first = last
+        return mixed(sums)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
