@@ -102,20 +102,24 @@ class LanguageModel:
         return names, np.concatenate(scores)
 
 
-def learn_languages(docs: DataFrame, learned: int = LEARNED_DOCUMENTS, text_column: str = "text", lang_column: str = "lang") -> LanguageModel | None:
+def learn_languages(
+    docs: DataFrame, learned: int = LEARNED_DOCUMENTS, text_column: str = "text", lang_column: str = "lang", id_column: str | None = None
+) -> LanguageModel | None:
     """Count contexts over labelled documents; None if there are none.
 
     Rows without a label or a text are left out. Of a language with more than ``learned`` documents, about that many
-    are chosen by a hash of the text.
+    are chosen by a hash of the text and, where ``id_column`` names one, of the id; one at least.
     """
-    labelled = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("text is not null and lang is not null")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    unit = F.shiftrightunsigned(F.xxhash64(*([id_column] if id_column else []), text_column), 11) / F.lit(float(1 << 53))
+    labelled = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), unit.alias("unit"))
+    labelled = labelled.where("text is not null and lang is not null")
+    found = labelled.groupBy("lang").agg(F.count("*").alias("documents"), F.min("unit").alias("least")).collect()
+    sizes = {row["lang"]: (row["documents"], row["least"]) for row in found}
     if not sizes:
         return None
     languages = sorted(sizes)
-    shares = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, learned / sizes[name]))))
-    unit = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-    chosen = labelled.where(unit < shares[F.col("lang")])
+    shares = F.create_map(*(F.lit(x) for name, (size, least) in sizes.items() for x in (name, max(least, min(1.0, learned / size)))))
+    chosen = labelled.where(F.col("unit") <= shares[F.col("lang")]).select("text", "lang")
 
     def count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,6 +155,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A quarter of the ids, chosen by checksum, is held out of learning."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = learn_languages(docs.where(~held_out))
+    model = learn_languages(docs.where(~held_out), id_column="doc_id")
     found = with_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", "language.lang_pred", "language.score")

@@ -34,8 +34,6 @@ WIDTH = 5
 COUNTED_SHARE = 0.3
 #: Window hashes are cut to so many bits, which keeps shuffled rows small.
 HASH_BITS = 52
-#: Up to so many document ids (eight bytes each) are broadcast to pick texts; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 FIRST_PIVOTS, MORE_PIVOTS = 2, 16
 #: Rows without an id get numbers from here on, so that components are named by an id where they have one.
 FIRST_MADE_ID = 1 << 62
@@ -92,10 +90,9 @@ def _ordered_windows(docs: DataFrame, classes: DataFrame, width: int, percent: i
         for ids, sets in _window_sets(batches, width):
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "windows"])
 
-    chosen = F.broadcast(classes) if classes.count() <= BROADCAST_IDS else classes
     # Equal texts without an id share a made one, and one of them stands for all.
     texts = docs.where("doc_id is not null").unionByName(_with_made_ids(docs.where("doc_id is null")).dropDuplicates(["doc_id"]))
-    sets = staged(texts.join(chosen, "doc_id", "left_semi").mapInArrow(expand, "id long, windows array<long>"), "window-sets")
+    sets = staged(texts.join(classes, "doc_id", "left_semi").mapInArrow(expand, "id long, windows array<long>"), "window-sets")
     windows = sets.select("id", F.size("windows").alias("n"), F.explode("windows").alias("window"))
     frequency = windows.groupBy("window").agg(F.count("*").alias("documents")).where("documents > 1")
     shared = windows.join(frequency, "window").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "window"))).alias("w"))
@@ -140,15 +137,17 @@ def _round_pairs(members: DataFrame, postings: DataFrame, labels: DataFrame, piv
     )
     windows = staged(windows.where("least < most"), "open-windows")
     listed = listed.join(windows, "window")
-    apart = listed.where("low <> main or high <> main").select("window", F.col("group").alias("group_a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"))
-    pivot = listed.where(_unit("group") * F.col("groups") < pivots)
-    pivot = pivot.select("window", F.col("group").alias("group_b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"), "members")
+    listed = listed.withColumns({"apart": F.expr("low <> main or high <> main"), "pivot": _unit("group") * F.col("groups") < pivots})
+    side = lambda s, role: listed.where(role).select("window", *[F.col(c).alias(f"{c}_{s}") for c in ("group", "n", "left", "members", "apart", "pivot")])
+    # Where both groups play both parts with all their members, one direction compares everything.
+    twice = F.col("apart_b") & F.col("pivot_a") & (F.greatest("members_a", "members_b") <= pivots) & (F.col("group_a") > F.col("group_b"))
     # At their first common window, two documents can have no more in common than what is left of either list.
     similar = F.expr(f"{100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b)")
-    pairs = apart.join(pivot, "window").where(similar).select("group_a", "group_b", "members").distinct()
-    side = lambda s: placed.select(F.col("group").alias(f"group_{s}"), F.col("id").alias(s), F.col("component").alias(f"component_{s}"))
-    chosen = pairs.join(side("b"), "group_b").where(_unit("b") * F.col("members") < pivots)
-    return chosen.join(side("a"), "group_a").where("component_a <> component_b").select("a", "b"), windows
+    pairs = side("a", "apart").join(side("b", "pivot"), "window").where(similar & ~twice)
+    pairs = pairs.select("group_a", "group_b", F.col("members_b").alias("members")).distinct()
+    member = lambda s: placed.select(F.col("group").alias(f"group_{s}"), F.col("id").alias(s), F.col("component").alias(f"component_{s}"))
+    chosen = pairs.join(member("b"), "group_b").where(_unit("b") * F.col("members") < pivots)
+    return chosen.join(member("a"), "group_a").where("component_a <> component_b").select("a", "b"), windows
 
 
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,18 +90,20 @@ def pack_sequences(pieces: DataFrame, groups: int, capacity: int = CAPACITY) ->
     """``pieces`` with the ``sequence_id`` that each is in and its ``offset`` there.
 
     ``pieces`` has a column ``length`` from 1 to ``capacity``; its other columns are carried along, so leave out those
-    that are not needed. A full piece is a sequence of its own. The others are dealt to ``groups`` groups by a hash of
-    all their columns, and each group is packed by itself. Sequence ids are unique but have gaps; those of full pieces
+    that are not needed. A full piece is a sequence of its own. The others are dealt to ``groups`` groups in turn, and each
+    group is packed by itself, so ``pieces`` should be read from a table. Sequence ids are unique but have gaps; those of full pieces
     begin at ``groups << 32``.
     """
 
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
         sequence, offset = place_by_squares(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="group").assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
+        rows = rows.append_column("sequence_id", pa.array((key[0].as_py() << 32) + sequence))
+        return rows.append_column("offset", pa.array(offset)).select([*pieces_columns, "sequence_id", "offset"])
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    rest = pieces.where(F.col("length") < capacity).withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
-    placed = rest.groupBy("group").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
+    pieces_columns, group = pieces.columns, F.monotonically_increasing_id() % groups
+    rest = pieces.where(F.col("length") < capacity).withColumn("packing group", group)
+    placed = rest.groupBy("packing group").applyInArrow(pack, f"{schema}, sequence_id long, offset long")
     own_sequence = F.monotonically_increasing_id() + F.lit(groups << 32)
     full = pieces.where(F.col("length") == capacity).withColumns({"sequence_id": own_sequence, "offset": F.lit(0).cast("long")})
     return placed.unionByName(full)

@@ -125,9 +125,13 @@ def _cosine(a: str, b: str) -> Column:
 
 def _usable(vector: Column) -> Column:
     """The vector scaled by its largest component, which keeps squares finite; missing where it has no direction."""
-    largest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
-    finite = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x.cast("double"))) & (largest > 0) & (largest < float("inf"))
-    return F.when(finite, F.transform(vector, lambda x: x.cast("double") / largest))
+    values = F.transform(vector, lambda x: x.cast("double"))
+    largest = F.array_max(F.transform(values, F.abs))
+    # Bound as fields, or the largest component would be looked for again at every step.
+    scaled = F.transform(F.array(F.struct(values.alias("v"), largest.alias("m"))), lambda x: F.when(
+        ~F.exists(x["v"], lambda y: y.isNull() | F.isnan(y)) & (x["m"] > 0) & (x["m"] < float("inf")), F.transform(x["v"], lambda y: y / x["m"])
+    ))
+    return scaled[0]
 
 
 def _fold(classes: DataFrame, dims: int, trees: ProjectionTrees, limit: float) -> DataFrame:

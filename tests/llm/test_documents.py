@@ -127,6 +127,12 @@ def test_packing_keeps_every_token(docs, rows, empty, encode):
     assert packing.pack_sequences(packing.token_pieces(empty, read_vocabulary(), 0), 1).count() == 0
 
 
+def test_packing_keeps_large_and_missing_ids(spark):
+    ids = [None, 1152921504606846977, 9007199254740993, None, 5]
+    pieces = spark.createDataFrame([(i, 10) for i in ids], "doc_id long, length long")
+    assert sorted(r.doc_id or 0 for r in packing.pack_sequences(pieces, 1).collect()) == sorted(i or 0 for i in ids)
+
+
 def test_full_pieces_are_not_grouped(spark):
     pieces = spark.range(500).selectExpr("cast(null as long) as doc_id", "cast(id as int) as piece", "if(id < 490, 64L, id - 480) as length")
     found = packing.pack_sequences(pieces, groups=1, capacity=64).toPandas()

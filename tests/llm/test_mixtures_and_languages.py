@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kindling.llm import language_id, mixing
@@ -61,3 +62,41 @@ def test_pipeline_keeps_columns_and_good_documents(spark, odd):
         left = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
     assert packed.select("doc_id").distinct().count() == left
+
+
+def test_a_language_of_copies_is_learned(spark):
+    for text in ("eins zwei drei", "vier acht neun", "sechs sieben elf"):
+        docs = spark.createDataFrame([(i, text, "de") for i in range(40)] + [(100, "one two three", "en")], "doc_id long, text string, lang string")
+        assert set(language_id.learn_languages(docs, learned=20, id_column="doc_id").languages) == {"de", "en"}
+        assert set(language_id.learn_languages(docs, learned=20).languages) == {"de", "en"}
+
+
+def _documents(spark, rows):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, row string, verdict string, probability string, sampled string, `mixing topic` string"
+    return spark.createDataFrame([(i, text, "en", "web", 1, "r", "v", "p", "s", "t") for i, text in rows], schema)
+
+
+def test_duplicate_steps_decide_by_row(spark, odd):
+    long = " ".join(f"word{i}" for i in range(60))
+    other = " ".join(f"term{i}" for i in range(60))
+    rows = [(1, long), (2, long), (2, other), (None, long), (None, "alone here with five words"), (3, other + " end"), (3, other + " end"), (4, None)]
+    docs = _documents(spark, rows)
+    exact = corpus_pipeline.drop_exact_duplicates(spark, docs, odd)
+    assert exact.columns == docs.columns and exact.select("row", "verdict").distinct().collect() == [("r", "v")]
+    left = [(r.doc_id, r.text) for r in exact.collect()]
+    assert sorted(left, key=str) == sorted([(1, long), (2, other), (None, rows[4][1]), (3, other + " end"), (4, None)], key=str)
+    near = corpus_pipeline.drop_near_duplicates(spark, docs, odd)
+    left = [(r.doc_id, r.text) for r in near.collect()]
+    assert sorted(left, key=str) == sorted([(1, long), (2, other), (None, rows[4][1]), (4, None)], key=str)
+    for step in (corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates):
+        assert step(spark, docs.limit(0), odd).count() == 0
+
+
+def test_steps_keep_columns_with_names_of_their_own(spark, odd):
+    names = {"verdict": "v", "probability": "p", "sampled": "s", "mixing topic": "t"}
+    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumns({name: F.lit(value) for name, value in names.items()})
+    for step in (corpus_pipeline.keep_good_text, corpus_pipeline.mix_sources):
+        kept = step(spark, docs, odd)
+        assert kept.columns == docs.columns
+        assert kept.select(*names).distinct().collect() == [("v", "p", "s", "t")]
+        assert step(spark, docs.limit(0), odd).count() == 0
