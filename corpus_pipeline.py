@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindling.llm.encoding import read_vocabulary
-from kindling.llm.exact_duplicates import group_exact_duplicates, text_digest
+from kindling.llm.exact_duplicates import group_exact_duplicates
 from kindling.llm.mixing import content_topic, sample_to_targets, word_count
 from kindling.llm.near_duplicates import near_duplicate_components
 from kindling.llm.packing import group_count, pack_sequences, token_pieces
@@ -22,35 +22,51 @@ POWERS = {"source": 0.9, "lang": 0.9, "mixing topic": 1.0}
 SHARE = 0.8
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(staged(dropped.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, in a column whose name none of them has, written so that it stays."""
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return staged(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents"), name
+
+
+def _one_of_each(docs: DataFrame, row: str, groups: DataFrame) -> DataFrame:
+    """Keep one row of each group, the one with the smallest id; ``groups`` has ``row`` and ``group`` for every row."""
+    ids = docs.select(F.col(row).alias("row"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("order"))
+    groups = staged(groups.join(ids, "row"), "duplicate-groups")
+    kept = groups.groupBy("group").agg(F.min("order").alias("first"))
+    dropped = groups.join(kept.select(F.col("first.row").alias("row")), "row", "left_anti").select(F.col("row").alias(row))
+    return docs.join(dropped, row, "left_anti").drop(row)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; a missing text is empty and fails."""
     weights = trusted_ratio_weights(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return with_verdict(docs, weights, column="quality verdict").where("`quality verdict`.kept").select(docs.columns)
+    # Carried as one column, a document's own columns cannot clash with those of a step.
+    judged = with_verdict(docs.select(F.struct("*").alias("document"), "text"), weights)
+    return judged.where("verdict.kept").select("document.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text, the one with the smallest id. Of rows that repeat an id and a text, one stays."""
-    groups = staged(group_exact_duplicates(docs), "exact-groups")
-    kept = _without(docs, groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept"))
-    repeated = F.broadcast(staged(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids"))
-    once = kept.join(repeated, "doc_id", "left_semi").withColumn("text digest", text_digest("text"))
-    once = once.dropDuplicates(["doc_id", "text digest"]).select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    """Keep one row of each text, the one with the smallest id. Missing texts count as empty, missing ids as the largest."""
+    docs, row = _numbered(docs)
+    found = group_exact_duplicates(docs, id_column=row)
+    return _one_of_each(docs, row, found.select(F.col(row).alias("row"), F.col("keep_id").alias("group")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicate_components(docs).where("component_id <> doc_id"))
+    """Keep one row of each group of near duplicates, the one with the smallest id. Rows without words stay."""
+    docs, row = _numbered(docs)
+    found = near_duplicate_components(docs, id_column=row)
+    return _one_of_each(docs, row, found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics get their target shares of all words."""
-    facts = docs.withColumns({"mixing topic": content_topic("text"), "mixing tokens": word_count("text")})
-    return sample_to_targets(facts, POWERS, SHARE, tokens="mixing tokens").where("sampled").select(docs.columns)
+    facts = docs.select(
+        F.struct("*").alias("document"), "doc_id", "source", "lang", content_topic("text").alias("mixing topic"), word_count("text").alias("n_tokens")
+    )
+    return sample_to_targets(facts, POWERS, SHARE).where("sampled").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
