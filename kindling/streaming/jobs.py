@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindling.plans.incidents import read_table
+from kindling.plans.incidents import KEY, read_table
 from kindling.session import prepare_session, stable_tag, warehouse_root
-from kindling.sources.tables import publish_table
+from kindling.sources.keyed_table import KeyedTable
 from kindling.streaming import feed_stream
 
 
@@ -39,8 +39,8 @@ def ingest_landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = f"{data_dir.rstrip('/')}/landed_feed.parquet"
     table = f"raw.landed_incidents_{stable_tag(data_dir, warehouse_root(spark))}"
     keyed = read_table(spark, data_dir, "incidents_current")
-    if not spark.catalog.tableExists(table):
-        publish_table(keyed, table)
+    if not KeyedTable(spark, table, KEY).exists():
+        KeyedTable(spark, table, KEY).replace(keyed)
     feed_stream.ingest_stream(spark, landing, table, keyed.schema)
     bad = feed_stream.set_aside_rows(spark, landing, table).groupBy("fetch_id").agg(F.count("*").alias("set_aside_rows"))
     offered = spark.read.parquet(landing).groupBy("fetch_id").agg(F.count("*").alias("offered_rows"))

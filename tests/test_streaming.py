@@ -101,6 +101,22 @@ def test_landing_ingest_stream(spark, sf001):
     assert after.where(F.col(KEY) == "landed later").count() == 1
 
 
+    spark.sql("DROP TABLE raw.streamed_incidents")  # as in an application with a new catalog
+    again = feed_stream.ingest_stream(spark, f"{landing}/*", "raw.streamed_incidents", KEYED_SCHEMA, now, 1)
+    assert again.count() == after.count()
+
+
+def test_an_ingest_stream_whose_table_is_gone_says_so(spark, sf0001, monkeypatch):
+    from kindling.plans.incidents import KEYED_SCHEMA
+    from kindling.sources.keyed_table import KeyedTable
+
+    landing = f"{sf0001}/landed_feed.parquet"
+    feed_stream.ingest_stream(spark, landing, "raw.lost_incidents", KEYED_SCHEMA)
+    monkeypatch.setattr(KeyedTable, "exists", lambda table: False)
+    with pytest.raises(RuntimeError, match="raw.lost_incidents is gone"):
+        feed_stream.ingest_stream(spark, landing, "raw.lost_incidents", KEYED_SCHEMA)
+
+
 def test_json_round_trip(spark):
     import datetime as dt
 
