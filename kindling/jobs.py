@@ -1,8 +1,7 @@
 """The jobs a scheduler or a person can run by name, each taking ``(spark, data_dir)``.
 
 Jobs that depend on the run instant also accept ``now``. The incremental update of the stored aggregate is
-not a stand-alone job: it must run once per load, together with the upsert of the same batch
-(``kindling.plans.ingest.update_stored_aggregate``), or a rerun would apply the batch twice.
+not a stand-alone job: it belongs to the upsert of the same batch (``kindling.plans.ingest.update_stored_aggregate``).
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindling.plans import feed_reports, history, ingest, layers, models, operations, profiles
+from kindling.plans import feed_reports, history, ingest, layers, models, operations, profiles, repairs, timelines
 from kindling.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
@@ -72,6 +71,13 @@ JOBS: dict[str, Job] = {
     "curated_view_after_refresh": history.curated_view_after_refresh,
     "aggregate_check_blocking": history.aggregate_check_blocking,
     "ingest_landed_feed": streams.ingest_landed_feed,
+    "freshness_timeline": timelines.freshness_timeline,
+    "month_end_figures": timelines.month_end_figures,
+    "peak_open_incidents": timelines.peak_open_incidents,
+    "rolling_column_profile": timelines.rolling_column_profile,
+    "backfill_missed_rows": repairs.backfill_missed_rows,
+    "load_keeping_misfits": repairs.load_keeping_misfits,
+    "staged_csv_changes": repairs.staged_csv_changes,
 }
 
 # Jobs whose result depends on the run instant.

@@ -28,12 +28,15 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=True)
 
 
-def stage_csv(df: DataFrame, path: str) -> bool:
-    """Writes a non-empty batch as CSV with a header; whitespace is kept exactly. Returns False when empty."""
+def stage_csv(df: DataFrame, path: str, batches: Sequence[str] = ()) -> bool:
+    """Writes a non-empty batch as CSV with a header; whitespace is kept exactly. Returns False when empty.
+
+    With ``batches``, each combination of these columns is a batch with a folder of its own.
+    """
     if df.isEmpty():
         return False
     (
-        df.write.mode("errorifexists")
+        (df.repartition(*batches) if batches else df).write.partitionBy(*batches).mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
