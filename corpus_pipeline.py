@@ -36,8 +36,8 @@ def _one_of_each(docs: DataFrame, row: str, groups: DataFrame) -> DataFrame:
     groups = staged(groups.join(ids, "row"), "duplicate-groups")
     kept = groups.groupBy("group").agg(F.min("order").alias("first"))
     dropped = groups.join(kept.select(F.col("first.row").alias("row")), "row", "left_anti").select(F.col("row").alias(row))
-    # The list of dropped rows grows with the corpus, so it is never broadcast.
-    return docs.join(dropped.hint("merge"), row, "left_anti").drop(row)
+    # Written, so that Spark knows its size: a short list is broadcast, and with a long one both sides are shuffled.
+    return docs.join(staged(dropped, "dropped-rows"), row, "left_anti").drop(row)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
