@@ -151,6 +151,9 @@ def _round_pairs(members: DataFrame, postings: DataFrame, labels: DataFrame, piv
 
 
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    # Late rounds name few members, and only these need to be shuffled with their windows.
+    named = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-members")
+    members = members.join(named, "id", "left_semi")
     side = lambda s: members.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("shared").alias(f"shared_{s}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", F.size(F.array_intersect("shared_a", "shared_b")))
     return both.where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
