@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindling.llm.encoding import read_vocabulary
-from kindling.llm.exact_duplicates import group_exact_duplicates
+from kindling.llm.exact_duplicates import group_exact_duplicates, text_digest
 from kindling.llm.mixing import content_topic, sample_to_targets, word_count
 from kindling.llm.near_duplicates import near_duplicate_components
 from kindling.llm.packing import group_count, pack_sequences, token_pieces
@@ -22,24 +22,6 @@ POWERS = {"source": 0.9, "lang": 0.9, "mixing topic": 1.0}
 SHARE = 0.8
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a number for each row, in a column whose name none of them has, written so that it stays."""
-    name = "row"
-    while name in docs.columns:
-        name += "_"
-    return staged(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents"), name
-
-
-def _one_of_each(docs: DataFrame, row: str, groups: DataFrame) -> DataFrame:
-    """Keep one row of each group, the one with the smallest id; ``groups`` has ``row`` and ``group`` for every row."""
-    ids = docs.select(F.col(row).alias("row"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("order"))
-    groups = staged(groups.join(ids, "row"), "duplicate-groups")
-    kept = groups.groupBy("group").agg(F.min("order").alias("first"))
-    dropped = groups.join(kept.select(F.col("first.row").alias("row")), "row", "left_anti").select(F.col("row").alias(row))
-    # Written, so that Spark knows its size: a short list is broadcast, and with a long one both sides are shuffled.
-    return docs.join(staged(dropped, "dropped-rows"), row, "left_anti").drop(row)
-
-
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; a missing text is empty and fails."""
     weights = trusted_ratio_weights(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -50,16 +32,26 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each text, the one with the smallest id. Missing texts count as empty, missing ids as the largest."""
-    docs, row = _numbered(docs)
-    found = group_exact_duplicates(docs, id_column=row)
-    return _one_of_each(docs, row, found.select(F.col(row).alias("row"), F.col("keep_id").alias("group")))
+    groups = group_exact_duplicates(docs).groupBy(F.struct("doc_id", F.col("text_sha256").alias("digest")).alias("key"))
+    found = groups.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    # Written, so that Spark knows its size: a short list is broadcast, and with a long one both sides are shuffled.
+    found = staged(found.where("not kept or rows > 1").select("key", "kept"), "repeated-texts")
+    marked = docs.select(F.struct("*").alias("document"), F.struct("doc_id", text_digest("text").alias("digest")).alias("key")).join(found, "key", "left")
+    # Rows that share both their id and their text are the only ones that this leaves more than once.
+    left = marked.where("kept is null").unionByName(marked.where("kept").dropDuplicates(["key"]))
+    return left.select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, the one with the smallest id. Rows without words stay."""
-    docs, row = _numbered(docs)
-    found = near_duplicate_components(docs, id_column=row)
-    return _one_of_each(docs, row, found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
+    """Keep the document with the smallest id of each group of near duplicates. Rows without words stay, and rows that share
+    both their id and their text stay or go together."""
+    key = F.xxhash64("doc_id", "text").alias("key")
+    found = near_duplicate_components(docs.select(key, "text"), id_column="key").select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    groups = staged(found.distinct().join(docs.select("doc_id", key).distinct(), "key").select("key", "component_id", order.alias("order")), "near-groups")
+    first = groups.groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first.key").alias("key"))
+    dropped = staged(groups.join(first, "key", "left_anti").select("key"), "near-copies")
+    return docs.select(F.struct("*").alias("document"), key).join(dropped, "key", "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
