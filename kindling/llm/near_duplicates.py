@@ -152,7 +152,7 @@ def _round_pairs(members: DataFrame, postings: DataFrame, labels: DataFrame, piv
 
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     # Late rounds name few members, and only these need to be shuffled with their windows.
-    named = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-members")
+    named = staged(pairs.select(F.col("a").alias("id")).distinct().unionByName(pairs.select(F.col("b").alias("id")).distinct()), "compared-members")
     members = members.join(named, "id", "left_semi")
     side = lambda s: members.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("shared").alias(f"shared_{s}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", F.size(F.array_intersect("shared_a", "shared_b")))
@@ -196,6 +196,8 @@ def near_duplicate_components(
         if most <= pivots:
             break
         pivots *= MORE_PIVOTS
+        # Components only grow, so a window whose groups are all in one needs no further look.
+        postings = staged(postings.join(windows.select("window"), "window", "left_semi"), "open-groups")
     named = classes.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     named = named.select(*key, F.coalesce("component", "doc_id").alias("component_id"))
     given_id = F.when(~F.col("made"), F.col("doc_id")).alias("doc_id")
