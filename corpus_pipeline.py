@@ -32,11 +32,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each text, the one with the smallest id. Missing texts count as empty, missing ids as the largest."""
-    groups = group_exact_duplicates(docs).groupBy(F.struct("doc_id", F.col("text_sha256").alias("digest")).alias("key"))
+    key = lambda digest: F.xxhash64("doc_id", digest).alias("key")
+    groups = group_exact_duplicates(docs).groupBy(key("text_sha256"))
     found = groups.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     # Written, so that Spark knows its size: a short list is broadcast, and with a long one both sides are shuffled.
     found = staged(found.where("not kept or rows > 1").select("key", "kept"), "repeated-texts")
-    marked = docs.select(F.struct("*").alias("document"), F.struct("doc_id", text_digest("text").alias("digest")).alias("key")).join(found, "key", "left")
+    marked = docs.select(F.struct("*").alias("document"), key(text_digest("text"))).join(found, "key", "left")
     # Rows that share both their id and their text are the only ones that this leaves more than once.
     left = marked.where("kept is null").unionByName(marked.where("kept").dropDuplicates(["key"]))
     return left.select("document.*")
