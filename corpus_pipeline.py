@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindling.llm.batches import bound_text_batches
 from kindling.llm.encoding import read_vocabulary
 from kindling.llm.exact_duplicates import group_exact_duplicates, text_digest
 from kindling.llm.mixing import content_topic, sample_to_targets, word_count
@@ -24,6 +25,7 @@ SHARE = 0.8
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; a missing text is empty and fails."""
+    bound_text_batches(spark)
     weights = trusted_ratio_weights(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     # Carried as one column, a document's own columns cannot clash with those of a step.
     judged = with_verdict(docs.select(F.struct("*").alias("document"), "text"), weights)
@@ -46,6 +48,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates. Rows without words stay, and rows that share
     both their id and their text stay or go together."""
+    bound_text_batches(spark)
     key = F.xxhash64("doc_id", "text").alias("key")
     found = near_duplicate_components(docs.select(key, "text"), id_column="key").select(F.col("doc_id").alias("key"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
@@ -65,6 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document and their places in sequences of 2048 tokens."""
+    bound_text_batches(spark)
     return pack_sequences(staged(token_pieces(docs, read_vocabulary(), END_ID), "token-pieces"), group_count(docs))
 
 
