@@ -272,17 +272,25 @@ def freshness(
     now: dt.datetime | None = None,
     warn_after: dt.timedelta = WARN_AFTER,
     error_after: dt.timedelta = ERROR_AFTER,
+    whole_seconds: bool = True,
 ) -> DataFrame:
     """One row grading the age of ``MAX(col)``: pass, warn above ``warn_after``, error above ``error_after``.
 
-    Age is whole seconds, truncated. An empty table or an all-NULL column is an error.
+    Age is whole seconds, truncated; without ``whole_seconds`` the limits are compared with exact instants instead, so
+    that half a second too much counts. An empty table or an all-NULL column is an error.
     """
+    def within(limit: dt.timedelta) -> Column:
+        seconds = int(limit.total_seconds())
+        if whole_seconds:
+            return F.col("age_seconds") <= seconds
+        return F.col("max_updated_at") + F.expr(f"INTERVAL {seconds} SECONDS") >= utc_now(now)
+
     age = seconds_between(F.col("max_updated_at"), utc_now(now))
     graded = df.agg(F.max(col).alias("max_updated_at")).withColumn("age_seconds", age.cast("bigint"))
     status = (
         F.when(F.col("age_seconds").isNull(), "error")
-        .when(F.col("age_seconds") <= int(warn_after.total_seconds()), "pass")
-        .when(F.col("age_seconds") <= int(error_after.total_seconds()), "warn")
+        .when(within(warn_after), "pass")
+        .when(within(error_after), "warn")
         .otherwise("error")
     )
     return graded.withColumn("status", status)

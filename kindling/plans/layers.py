@@ -138,7 +138,7 @@ def refresh_layers(
     """
     prepare_session(spark)
     report: dict = {"freshness": None, "built": False, "checks_passed": None, "curated_published": False}
-    fresh = quality.freshness(spark.table(raw_table), UPDATED, now).first()
+    fresh = quality.freshness(spark.table(raw_table), UPDATED, now, whole_seconds=False).first()
     report["freshness"] = fresh["status"]
     if fresh["status"] == "error":
         log.error("source %s is stale (newest update %s); nothing built", raw_table, fresh["max_updated_at"])

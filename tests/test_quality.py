@@ -107,3 +107,16 @@ def test_validate_raises_on_request(spark, ids):
 def test_custom_check_summary(spark, ids):
     summary = quality.run_checks([("has_a", "m", "id", ids.where(F.col("id") == "a")), ("none", "m", None, ids.where("false"))])
     assert [tuple(r) for r in summary.collect()] == [("has_a", "m", "id", 3, False), ("none", "m", None, 0, True)]
+
+
+def test_exact_freshness_counts_a_fraction_of_a_second(spark):
+    import datetime as dt
+
+    from kindling.operators.quality import freshness
+
+    now = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    for late, rounded, exact in ((0, "pass", "pass"), (500_000, "pass", "warn"), (1_000_000, "warn", "warn")):
+        stamp = now - dt.timedelta(days=30, microseconds=late)
+        df = spark.createDataFrame([(stamp,)], "updated_at timestamp")
+        assert freshness(df, "updated_at", now).first().status == rounded
+        assert freshness(df, "updated_at", now, whole_seconds=False).first().status == exact
