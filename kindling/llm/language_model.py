@@ -1,13 +1,16 @@
 """How probable a text is under a language model that is trained on the corpus.
 
 The model is a maximum-entropy model with a class-factored softmax: the chance of a word is the chance of its class,
-given the words before it, times the share of the word in its class. The most frequent words have a class each; the
-others share classes by how they end. What is known of the words before (each of the last few, which are skip
-features, and the last two together) is hashed into a table of weights with a column for each class.
-
-Training is distributed: in each round, every task follows the gradient over its own part of the texts, starting
-from the same weights, and the results are averaged. Word counts are exact and cover all training texts; they stay
-in a distributed table and are joined to blocks of documents, never collected.
+given the words before it, times the chance of the word in its class, given the same. The most frequent words are
+classes of their own, the others share classes by their hash. Both parts are softmaxes over two halves, again and again,
+until one class or one word is left, so a token needs a few weights for each halving instead of one for each word.
+What speaks for a half is its share of the training words and a weight for each feature of the history: the word before
+(n-gram), the one before that (skip) and the two together. Histories are words by their hash, not classes.
+
+Training is distributed in two ways. For the class part, every task sums gradients over its texts, and the summed
+update goes to all tasks. For the part inside classes, tokens are shuffled by class, and each class has its own weights,
+as many as its tokens need. These weights and the word counts thus grow with the corpus and never meet in one place.
+A word that is no class of its own makes up less than one in K of all tokens, with K growing with the corpus.
 """
 
 from __future__ import annotations
@@ -21,31 +24,40 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindling.sources.staging import staged
+from kindling.llm.batches import bound_text_batches
 from kindling.llm.words import Words, chunks, mixed
+from kindling.sources.staging import staged
 
-FREQUENT_WORDS, ENDINGS = 71, 24
-CLASSES = FREQUENT_WORDS + ENDINGS + 1
-HISTORY = 6
-ROWS = 1 << 13
-BATCH, RATE, ROUNDS = 8192, 0.5, 2
+END_WORD = np.int64(-1)
+BLOCK_CHARS = 3_000_000
+#: Rounds of updates, the part of a full Newton step that each takes, and the pull of rare features towards zero.
+ROUNDS, STEP, PULL = 2, 0.5, 1.0
+#: Weights of the class part, as a power of two; they are sent in slices.
+CLASS_BITS, SLICES = 18, 16
+#: Tasks whose gradients are summed at a time.
+SUMMED = 64
 #: What every word that occurred gives up for words that did not, as a part of one occurrence.
 DISCOUNT = 0.75
-BLOCK_CHARS = 3_000_000
-SLICES = 16
-#: Tasks whose weights are averaged at a time.
-AVERAGED = 64
-END_WORD = np.int64(-1)
 
-BLOCK = (
-    "block long, doc_ids array<long>, held_out array<boolean>, ends array<int>, tokens binary, "
-    "words array<long>, endings array<int>, trained array<long>"
-)
+BLOCK = "block long, doc_ids array<long>, held_out array<boolean>, ends array<int>, tokens binary, words binary, trained binary, learned long"
+MEMBERS = "class long, block long, docs binary, words binary, last binary, skipped binary, learned binary"
+PARTS = "block long, docs binary, scores binary, counts binary, distinct long"
+TOTALS = "place int, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, distinct long"
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return len(values).to_bytes(4, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    size = int.from_bytes(data[:4], "little") * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(data[4:], size, "zstd", asbytes=True), kind)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Neighbouring documents as one row: their distinct words, and the tokens as places in that list."""
     number = TaskContext.get().partitionId() << 32
+    kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), *[pa.binary()] * 3, pa.int64())
     for batch in batches:
         ids, texts, held_out = (column.to_pylist() for column in batch.columns)
         for part in chunks(texts, BLOCK_CHARS):
@@ -56,108 +68,180 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             inside = np.ones(len(hashes), dtype=bool)
             inside[ends - 1] = False
             hashes[inside] = words.hashes(fold_case=True).astype(np.int64)
-            last = words.data[words.ends - 1].astype(np.uint64) | np.uint64(32)
-            before = np.where(words.ends - words.starts > 1, words.data[words.ends - 2], 0).astype(np.uint64) | np.uint64(32)
-            endings = np.full(len(hashes), ENDINGS)
-            endings[inside] = (mixed(last * np.uint64(256) + before) % np.uint64(ENDINGS)).astype(np.int64)
             tokens, distinct = pd.factorize(hashes)
-            kinds = np.zeros(len(distinct), dtype=np.int64)
-            kinds[tokens] = endings
             learned = np.repeat([not x for x in held_out[part]], lengths)
-            row = {
-                "block": number, "doc_ids": ids[part], "held_out": held_out[part], "ends": ends, "tokens": pa.compress(tokens.astype("<i4").tobytes(), "zstd", asbytes=True),
-                "words": distinct, "endings": kinds, "trained": np.bincount(tokens[learned], minlength=len(distinct)),
-            }
-            kinds_of = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row.values(), kinds_of)], list(row))
+            trained = np.bincount(tokens[learned], minlength=len(distinct)).astype("<i4")
+            row = (number, ids[part], held_out[part], ends, _packed(tokens.astype("<i4")), _packed(distinct), _packed(trained), learned.sum())
+            yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], BLOCK.replace(",", "").split()[::2])
             number += 1
 
 
-def _tokens(block: dict) -> np.ndarray:
-    """The places of a block's tokens in its list of words."""
-    return np.frombuffer(pa.decompress(block["tokens"], 4 * block["ends"][-1], "zstd", asbytes=True), "<i4")
-
-
-def _word_classes(words: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """``frequent`` is sorted; its words have the first classes."""
-    places = np.searchsorted(frequent, words)
-    found = np.append(frequent, 0)[places] == words
-    return np.where(found & (places < len(frequent)), places, FREQUENT_WORDS + endings)
-
-
-def _features(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The table rows that speak for each token's class: one for each of the last HISTORY words, and one for the last
-    two together. Before a document's first word stands a mark."""
-    begins = np.repeat(np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0))
-    place = np.arange(len(classes)) - begins
-    past = [np.where(place >= back, np.roll(classes, back), CLASSES) for back in range(1, HISTORY + 1)]
-    keys = [np.uint64(back << 32) + x.astype(np.uint64) for back, x in enumerate(past)]
-    keys.append(np.uint64(HISTORY << 32) + (past[0] * (CLASSES + 1) + past[1]).astype(np.uint64))
-    return np.stack([(mixed(key) % np.uint64(ROWS)).astype(np.int32) for key in keys])
-
-
-def _chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The softmax over classes for each token."""
-    scores = weights[rows[0]]
-    for more in rows[1:]:
-        scores += weights[more]
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    return scores / scores.sum(axis=1, keepdims=True)
-
-
-def _follow_gradient(weights: np.ndarray, steps: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
-    """One update of ``weights`` in place; ``steps`` has the sum of squared gradients, which damps later ones."""
-    error = -_chances(weights, rows)
-    error[np.arange(len(classes)), classes] += 1
-    for own in rows:
-        order = np.argsort(own, kind="stable")
-        firsts = np.flatnonzero(np.diff(own[order], prepend=-1))
-        slope = np.add.reduceat(error[order], firsts, axis=0) / len(classes)
-        touched = own[order[firsts]]
-        steps[touched] += slope**2
-        weights[touched] += RATE * slope / np.sqrt(steps[touched] + 1e-8)
-
-
-def train_classes(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """Weights after ROUNDS rounds. Each block is used in one of them, without its held-out documents."""
-    weights = np.zeros((ROWS, CLASSES), dtype=np.float32)
-    for turn in range(ROUNDS):
+class _Block:
+    """The tokens of one block: their class, their document, whether they are trained on, and their history."""
+
+    def __init__(self, row: dict, own_class: np.ndarray) -> None:
+        words, tokens = _unpacked(row["words"], "<i8"), _unpacked(row["tokens"], "<i4")
+        lengths = np.diff(row["ends"], prepend=0)
+        self.classes = word_classes(words, own_class)[tokens]
+        self.words = words[tokens]
+        self.docs = np.repeat(np.arange(len(lengths), dtype="<i4"), lengths)
+        self.learned = np.repeat(~np.array(row["held_out"], dtype=bool), lengths)
+        place = np.arange(len(tokens)) - np.repeat(row["ends"] - lengths, lengths)
+        short = (mixed(words.view(np.uint64)) >> np.uint64(32)).astype("<u4")[tokens]
+        # Before a document's first word stands a mark.
+        self.last, self.skipped = (np.where(place >= back, np.roll(short, back), 0).astype("<u4") for back in (1, 2))
+
+
+def word_classes(words: np.ndarray, own_class: np.ndarray) -> np.ndarray:
+    """``own_class`` is sorted, and its length K is a power of two. Its words have the classes up to K, others K to 2 K."""
+    places = np.searchsorted(own_class, words) % len(own_class)
+    return np.where(own_class[places] == words, places, len(own_class) + (words & (len(own_class) - 1)))
+
+
+def features(last: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+    return np.stack([last, skipped * np.uint32(0x9E3779B1) + np.uint32(1), (last ^ (skipped >> np.uint32(7))) * np.uint32(0xC2B2AE35) + skipped])
+
+
+def halvings(leaves: np.ndarray, masses: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each halving on the way to ``leaves``: its number, the half that was taken, and the log odds of the second half
+    by ``masses``, which has one number above zero for each of 2**n leaves."""
+    depth = len(masses).bit_length() - 1
+    for level in range(depth):
+        halves = masses.reshape(2 << level, -1).sum(axis=1)
+        node = leaves >> (depth - level)
+        yield (node + (1 << level)).astype(np.uint32), (leaves >> (depth - level - 1)) & 1, np.log(halves[1::2] / halves[::2])[node]
+
+
+def weight_places(history: np.ndarray, nodes: np.ndarray, bits: int) -> np.ndarray:
+    """Where the weights of each feature for a halving are in a table of 2**bits."""
+    return ((history ^ (nodes * np.uint32(0x27D4EB2F))) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - bits)
+
+
+def gradient(places: np.ndarray, took: np.ndarray, odds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slope of the log likelihood for each weight, and how fast it changes."""
+    chance = 1 / (1 + np.exp(-odds))
+    slope, curve = took - chance, chance * (1 - chance)
+    return sum(np.bincount(x, slope, size) for x in places), sum(np.bincount(x, curve, size) for x in places)
+
+
+def log_chance(took: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    return -np.logaddexp(0, np.where(took == 1, -odds, odds))
+
+
+def train_classes(blocks: DataFrame, own_class: np.ndarray, masses: np.ndarray) -> np.ndarray:
+    """The weights of the class part. Every round goes over all texts that are not held out."""
+    weights, size = np.zeros(1 << CLASS_BITS, dtype=np.float32), 1 << CLASS_BITS
+    for _ in range(ROUNDS):
         shared = blocks.sparkSession.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own, steps, seen = shared.value.copy(), np.zeros((ROWS, CLASSES), dtype=np.float32), 0
+            sums = np.zeros((2, size))
             for batch in batches:
-                for block in batch.to_pylist():
-                    tokens, ends = _tokens(block), np.array(block["ends"])
-                    classes = _word_classes(np.array(block["words"]), np.array(block["endings"]), frequent)[tokens]
-                    used = np.flatnonzero(np.repeat(~np.array(block["held_out"]), np.diff(ends, prepend=0)))
-                    rows = _features(classes, ends)
-                    for i in range(0, len(used), BATCH):
-                        _follow_gradient(own, steps, rows[:, used[i : i + BATCH]], classes[used[i : i + BATCH]])
-                    seen += len(used)
-            if seen:
-                parts = [part.tobytes() for part in np.split(own, SLICES)]
-                task = [TaskContext.get().partitionId() // AVERAGED] * SLICES
-                yield pa.RecordBatch.from_pydict({"slice": list(range(SLICES)), "tasks": task, "seen": [seen] * SLICES, "part": parts})
-
-        def average(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
-            share, total = found["seen"] / found["seen"].sum(), 0.0
-            for part, weight in zip(found["part"], share):
-                total = total + np.frombuffer(part, np.float32) * np.float32(weight)
-            return pd.DataFrame({"slice": [key[0]], "seen": [found["seen"].sum()], "part": [total.tobytes()]})
-
-        own_turn = blocks.where(F.pmod(F.xxhash64("block"), F.lit(ROUNDS)) == turn).select("tokens", "ends", "words", "endings", "held_out")
-        results = own_turn.mapInArrow(learn, "slice long, tasks long, seen long, part binary")
-        # First over some tasks, then over these averages, so that no group grows with the number of tasks.
+                for row in batch.to_pylist():
+                    block = _Block(row, own_class)
+                    history = features(block.last[block.learned], block.skipped[block.learned])
+                    for nodes, took, odds in halvings(block.classes[block.learned], masses):
+                        places = weight_places(history, nodes, CLASS_BITS)
+                        sums += gradient(places, took, odds + shared.value[places].sum(axis=0), size)
+            parts = [part.astype(np.float32).tobytes() for part in np.split(sums, SLICES, axis=1)]
+            tasks = [TaskContext.get().partitionId() // SUMMED] * SLICES
+            yield pa.RecordBatch.from_pydict({"slice": list(range(SLICES)), "tasks": tasks, "part": parts})
+
+        def add(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
+            total = sum(np.frombuffer(part, np.float32) for part in found["part"])
+            return pd.DataFrame({"slice": [key[0]], "part": [total.tobytes()]}).assign(tasks=0)
+
+        sums = blocks.select("ends", "held_out", "tokens", "words").mapInArrow(learn, "slice long, tasks long, part binary")
+        # First over some tasks, then over these sums, so that no group grows with the number of tasks.
         for keys in (["slice", "tasks"], ["slice"]):
-            results = results.groupBy(*keys).applyInPandas(average, "slice long, seen long, part binary")
-        for row in results.collect():
-            part = np.frombuffer(row["part"], np.float32).reshape(-1, CLASSES)
-            weights[row["slice"] * len(part) : (row["slice"] + 1) * len(part)] = part
+            sums = sums.groupBy(*keys).applyInPandas(add, "slice long, part binary, tasks long")
+        weights = weights.copy()
+        for row in sums.collect():
+            slope, curve = np.frombuffer(row["part"], np.float32).reshape(2, -1)
+            weights[row["slice"] * len(slope) : (row["slice"] + 1) * len(slope)] += STEP * slope / (curve + PULL)
     return weights
 
 
+def score_class(words: np.ndarray, last: np.ndarray, skipped: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Train the softmax inside one class on its ``learned`` tokens. Gives the log chance of every token in its class, how
+    often its word was learned, and the number of learned words. Words that were not are one outcome together."""
+    number, distinct = pd.factorize(words, sort=True)
+    counts = np.bincount(number[learned], minlength=len(distinct))
+    known = counts > 0
+    leaves = np.where(known, np.cumsum(known), 0)[number]
+    masses = np.full(1 << int(known.sum()).bit_length(), 1e-9)
+    masses[0], masses[1 : known.sum() + 1] = max(DISCOUNT * known.sum(), 1e-9), counts[known] - DISCOUNT
+    history, bits = features(last, skipped), max(8, len(words).bit_length() + 1)
+    total = np.zeros(len(words))
+    for nodes, took, prior in halvings(leaves, masses):
+        places, weights = weight_places(history, nodes, bits), np.zeros(1 << bits)
+        for _ in range(ROUNDS):
+            slope, curve = gradient(places[:, learned], took[learned], (prior + weights[places].sum(axis=0))[learned], len(weights))
+            weights += STEP * slope / (curve + PULL)
+        total += log_chance(took, prior + weights[places].sum(axis=0))
+    return total, counts[number], int(known.sum())
+
+
+def _score_members(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
+    """The tokens of one class, as they came from each block, with their log chance and count."""
+    columns = {"words": "<i8", "last": "<u4", "skipped": "<u4", "learned": "?"}
+    parts = {name: [_unpacked(x, kind) for x in found[name]] for name, kind in columns.items()}
+    cuts = np.cumsum([len(x) for x in parts["words"]])[:-1]
+    scores, counts, distinct = score_class(*(np.concatenate(x) for x in parts.values()))
+    result = pd.DataFrame({"block": found["block"], "docs": found["docs"], "distinct": 0})
+    result["scores"] = [_packed(x) for x in np.split(scores.astype("<f4"), cuts)]
+    result["counts"] = [_packed(x) for x in np.split(counts.astype("<i8"), cuts)]
+    # The number of words is a row of its own, below all blocks.
+    return pd.concat([result, pd.DataFrame({"block": [-1], "distinct": [distinct]})])[PARTS.replace(",", "").split()[::2]]
+
+
+def _add_members(heads: pa.Table, parts: pa.Table) -> pa.Table:
+    """Add what the classes found about a block's tokens to its documents."""
+    heads = heads.drop_columns("block").sort_by("place")
+    if not len(heads):
+        distinct = [sum(parts["distinct"].to_pylist())]
+        return pa.table({name: distinct if name == "distinct" else pa.nulls(1, heads.schema.field(name).type) for name in heads.column_names}, heads.schema)
+    sums = [heads[name].to_numpy().copy() for name in ("n_known", "log_counts", "score")]
+    for docs, scores, counts in zip(*(parts[name].to_pylist() for name in ("docs", "scores", "counts"))):
+        docs, counts = _unpacked(docs, "<i4"), _unpacked(counts, "<i8")
+        for total, more in zip(sums, (counts > 0, np.log10(counts + 1), _unpacked(scores, "<f4"))):
+            total += np.bincount(docs, more, len(total)).astype(total.dtype)
+    for name, total in zip(("n_known", "log_counts", "score"), sums):
+        heads = heads.set_column(heads.column_names.index(name), name, pa.array(total))
+    return heads
+
+
+def _most_frequent(blocks: DataFrame, count: int) -> np.ndarray:
+    """About the most frequent words of the training texts, the end token among them, sorted and filled up to ``count``."""
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, trained = _unpacked(row["words"], "<i8"), _unpacked(row["trained"], "<i4")
+                top = np.argsort(-trained, kind="stable")[: 2 * count]
+                yield pa.RecordBatch.from_pydict({"word": words[top], "n": trained[top].astype(np.int64)})
+
+    found = blocks.select("words", "trained").mapInArrow(candidates, "word long, n long").where(F.col("word") != int(END_WORD))
+    top = found.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").orderBy(F.desc("n"), "word").limit(count - 1).collect()
+    return np.sort(np.array([row["word"] for row in top] + [END_WORD] * (count - len(top)), dtype=np.int64))
+
+
+def _class_totals(blocks: DataFrame, own_class: np.ndarray) -> np.ndarray:
+    """Training tokens of each class."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 * len(own_class))
+        for batch in batches:
+            for row in batch.to_pylist():
+                total += np.bincount(word_classes(_unpacked(row["words"], "<i8"), own_class), _unpacked(row["trained"], "<i4"), len(total))
+        yield pa.RecordBatch.from_pydict({"class": np.arange(len(total)), "n": total.astype(np.int64)})
+
+    totals = np.zeros(2 * len(own_class), dtype=np.int64)
+    for row in blocks.select("words", "trained").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
+        totals[row["class"]] = row["n"]
+    return totals
+
+
 def score_texts(docs: DataFrame, held_out: str = "held_out", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with its log10 probability, after learning from those that are not ``held_out``.
 
@@ -165,57 +249,53 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", id_column: str = "d
     ``n_tokens``, ``n_known`` (tokens whose word occurs in training), ``train_tokens``, ``base_score`` (word frequencies
     alone, with one added to each) and ``score``. All words of a class that never occurred in training count as one
     outcome. A missing text is empty and has the end token only; a missing ``held_out`` is false. Rows that repeat an id
-    are scored each for itself. Other columns are not read.
+    or have none are scored each for itself. An empty table gives no rows. Other columns are not read.
     """
+    bound_text_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column), F.coalesce(F.col(held_out), F.lit(False)))
     blocks = staged(texts.mapInArrow(_blocks, BLOCK), "token-blocks")
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "endings", "trained")).alias("place", "w"))
-    listed = listed.select("block", "place", F.col("w.words").alias("word"), F.col("w.endings").alias("ending"), F.col("w.trained").alias("n"))
-    counts = staged(listed.where("n > 0").groupBy("word").agg(F.sum("n").alias("total"), F.first("ending").alias("ending")), "word-counts")
-    frequent = np.sort(np.array([row["word"] for row in counts.orderBy(F.desc("total"), "word").limit(FREQUENT_WORDS).collect()], dtype=np.int64))
-    by_ending = counts.where(~F.col("word").isin(frequent.tolist())) if len(frequent) else counts
-    sums = counts.agg(F.sum("total"), F.count("*")).first()
-    n_train, n_words = sums[0] or 0, sums[1]
-    # Training tokens and distinct words of the classes that several words share.
-    class_sizes = np.zeros((CLASSES, 2))
-    for row in by_ending.groupBy("ending").agg(F.sum("total").alias("total"), F.count("*").alias("words")).collect():
-        class_sizes[FREQUENT_WORDS + row["ending"]] = row["total"], row["words"]
-    shared = docs.sparkSession.sparkContext.broadcast((class_sizes, train_classes(blocks, frequent)))
-    known = listed.select("block", "place", "word").join(counts.select("word", "total"), "word")
-    # 1 and up for frequent words, in the order of their classes, else 0.
-    rank = F.array_position(F.lit(frequent.tolist()).cast("array<long>"), F.col("word")).cast("int")
-    known = known.groupBy("block").agg(
-        F.collect_list("place").alias("places"), F.collect_list("total").alias("totals"), F.collect_list(rank).alias("ranks")
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        class_sizes, weights = shared.value
+    n_train = blocks.agg(F.sum("learned")).first()[0] or 0
+    # As many classes as balance their number with their size.
+    own_class = _most_frequent(blocks, 1 << max(4, round(np.log2(np.sqrt(n_train + 1) / 32))))
+    totals = _class_totals(blocks, own_class)
+    masses = totals + 0.5
+    shared = docs.sparkSession.sparkContext.broadcast(train_classes(blocks, own_class, masses))
+
+    def score_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_pylist():
-                tokens, ends = _tokens(block), np.array(block["ends"])
-                kinds = FREQUENT_WORDS + np.array(block["endings"])
-                totals, places = np.zeros(len(kinds)), np.array(block["places"] or [], dtype=np.int64)
-                totals[places] = block["totals"] or []
-                ranks = np.array(block["ranks"] or [], dtype=np.int64)
-                kinds[places[ranks > 0]] = ranks[ranks > 0] - 1
-                size, words = class_sizes[kinds].T
-                in_class = np.where(totals > 0, totals - DISCOUNT, DISCOUNT * words) / np.maximum(size, 1)
-                in_class[(kinds < FREQUENT_WORDS) | (size == 0)] = 1.0
-                classes, in_class = kinds[tokens], np.log10(in_class)[tokens]
-                rows = _features(classes, ends)
-                for i in range(0, len(tokens), BATCH):
-                    own = classes[i : i + BATCH]
-                    in_class[i : i + BATCH] += np.log10(_chances(weights, rows[:, i : i + BATCH])[np.arange(len(own)), own])
-                base = np.log10((totals + 1) / (n_train + n_words + 1))[tokens]
-                begins = np.concatenate([[0], ends[:-1]])
-                sums = [np.add.reduceat(x, begins) for x in ((totals > 0)[tokens].astype(np.int64), base, in_class)]
-                columns = [block["doc_ids"], block["held_out"], ends - begins, sums[0], np.full(len(ends), n_train), sums[1], sums[2]]
-                kinds_of = (pa.int64(), pa.bool_(), *[pa.int64()] * 3, pa.float64(), pa.float64())
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds_of)], RESULT.replace(",", "").split()[::2])
-
-    RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    texts = blocks.select("block", "doc_ids", "held_out", "ends", "tokens", "endings")
-    return texts.join(known, "block", "left").mapInArrow(score, RESULT)
+            for row in batch.to_pylist():
+                block, size = _Block(row, own_class), len(row["ends"])
+                history, score = features(block.last, block.skipped), np.zeros(len(block.docs))
+                for nodes, took, odds in halvings(block.classes, masses):
+                    score += log_chance(took, odds + shared.value[weight_places(history, nodes, CLASS_BITS)].sum(axis=0))
+                counts = np.where(block.classes < len(own_class), totals[block.classes], 0)
+                sums = [np.bincount(block.docs, x, size) for x in (counts > 0, np.log10(counts + 1), score)]
+                columns = [[row["block"]] * size, range(size), row["doc_ids"], row["held_out"], np.bincount(block.docs), sums[0].astype(np.int64), *sums[1:], [0] * size]
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], ["block", *TOTALS.replace(",", "").split()[::2]])
+
+    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = _Block(row, own_class)
+                order = np.argsort(block.classes, kind="stable")
+                order = order[np.searchsorted(block.classes[order], len(own_class)) :]
+                classes, firsts = np.unique(block.classes[order], return_index=True)
+                columns = {"class": classes, "block": np.full(len(classes), row["block"])}
+                for name in ("docs", "words", "last", "skipped", "learned"):
+                    columns[name] = [_packed(x) for x in np.split(getattr(block, name)[order], firsts[1:])][: len(classes)]
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64() if i < 2 else pa.binary()) for i, x in enumerate(columns.values())], list(columns))
+
+    tokens = blocks.select("block", "doc_ids", "held_out", "ends", "tokens", "words")
+    heads = tokens.mapInArrow(score_classes, f"block long, {TOTALS}")
+    parts = tokens.mapInArrow(by_class, MEMBERS).groupBy("class").applyInPandas(_score_members, PARTS)
+    found = staged(heads.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(_add_members, TOTALS), "text-scores")
+    n_words = int((totals[: len(own_class)] > 0).sum()) + (found.agg(F.sum("distinct")).first()[0] or 0)
+    base = F.col("log_counts") - F.col("n_tokens") * float(np.log10(n_train + n_words + 1))
+    return found.where("place is not null").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (F.col("score") / float(np.log(10))).alias("score"),
+    )
 
 
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
