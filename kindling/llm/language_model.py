@@ -175,8 +175,9 @@ def score_class(words: np.ndarray, last: np.ndarray, skipped: np.ndarray, learne
     total = np.zeros(len(words))
     for nodes, took, prior in halvings(leaves, masses):
         places, weights = weight_places(history, nodes, bits), np.zeros(1 << bits)
+        trained = places[:, learned]
         for _ in range(ROUNDS):
-            slope, curve = gradient(places[:, learned], took[learned], (prior + weights[places].sum(axis=0))[learned], len(weights))
+            slope, curve = gradient(trained, took[learned], prior[learned] + weights[trained].sum(axis=0), len(weights))
             weights += STEP * slope / (curve + PULL)
         total += log_chance(took, prior + weights[places].sum(axis=0))
     return total, counts[number], int(known.sum())
@@ -288,7 +289,9 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", id_column: str = "d
 
     tokens = blocks.select("block", "doc_ids", "held_out", "ends", "tokens", "words")
     heads = tokens.mapInArrow(score_classes, f"block long, {TOTALS}")
-    parts = tokens.mapInArrow(by_class, MEMBERS).groupBy("class").applyInPandas(_score_members, PARTS)
+    # A number of its own: by their packed size, Spark would put most classes into a few tasks.
+    members = tokens.mapInArrow(by_class, MEMBERS).repartition(len(own_class), "class")
+    parts = members.groupBy("class").applyInPandas(_score_members, PARTS)
     found = staged(heads.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(_add_members, TOTALS), "text-scores")
     n_words = int((totals[: len(own_class)] > 0).sum()) + (found.agg(F.sum("distinct")).first()[0] or 0)
     base = F.col("log_counts") - F.col("n_tokens") * float(np.log10(n_train + n_words + 1))
