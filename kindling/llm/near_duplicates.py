@@ -9,7 +9,8 @@ connected components of these links. It is exact, and is found by a grouped pref
    leaves the few documents that do repeat others.
 3. Their windows are put in order from rare to frequent. Two linked documents share one of their first windows
    (the prefix). Documents with the same prefix and the same number of windows form one group, and groups that
-   have a prefix window in common and similar sizes become pairs.
+   have a prefix window in common and similar sizes become pairs. Marks, some bits for the windows of a document, show
+   of most pairs that too many windows differ, and these are dropped before any row is made for them.
 4. Pairs are expanded to members and verified in rounds. A round compares all members with a few pivots for each
    window and group, and joins what links to one component. Pairs inside a component need no further look, so the
    next rounds, with sixteen times as many pivots each, only see what is still apart. The last one has every
@@ -35,6 +36,8 @@ COUNTED_SHARE = 0.3
 #: Window hashes are cut to so many bits, which keeps shuffled rows small.
 HASH_BITS = 52
 FIRST_PIVOTS, MORE_PIVOTS = 2, 16
+#: Numbers of 64 bits that mark a document's windows.
+MARKS = 8
 #: Rows without an id get numbers from here on, so that components are named by an id where they have one.
 FIRST_MADE_ID = 1 << 62
 
@@ -83,8 +86,24 @@ def _lone_windows(docs: DataFrame, width: int) -> DataFrame:
     return found.where("n = 1 and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("lone"))
 
 
+def _names(mark: str) -> list[str]:
+    return [f"{mark}{i}" for i in range(MARKS)]
+
+
+def _may_link(percent: int, known: str = "") -> F.Column:
+    """False where the marks of ``a`` and ``b`` show that they do not link.
+
+    Every bit that differs stands for a window that only one of them has. For groups, ``known`` names the bits that all
+    members agree on, and only these count.
+    """
+    bits = [f"(mark{i}_a ^ mark{i}_b)" + (f" & {known}{i}_a & {known}{i}_b" if known else "") for i in range(MARKS)]
+    differing = " + ".join(["lone_a", "lone_b", *(f"bit_count({x})" for x in bits)])
+    return F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * (n_a + n_b)")
+
+
 def _ordered_windows(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """``id``, ``n``, ``shared`` (windows that others have too, rare ones first) and ``prefix`` of possible partners."""
+    """``id``, ``n``, ``lone`` (windows that no other has), ``shared`` (the others, rare ones first), ``prefix`` and marks of
+    possible partners. A bit of the marks is set where an odd number of shared windows fall on it."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _window_sets(batches, width):
@@ -95,9 +114,13 @@ def _ordered_windows(docs: DataFrame, classes: DataFrame, width: int, percent: i
     sets = staged(texts.join(classes, "doc_id", "left_semi").mapInArrow(expand, "id long, windows array<long>"), "window-sets")
     windows = sets.select("id", F.size("windows").alias("n"), F.explode("windows").alias("window"))
     frequency = windows.groupBy("window").agg(F.count("*").alias("documents")).where("documents > 1")
-    shared = windows.join(frequency, "window").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "window"))).alias("w"))
-    spare = F.expr(f"n * {100 - percent} div 100 - (n - size(w))")
-    return shared.where(spare >= 0).select("id", "n", F.col("w.window").alias("shared"), F.slice("w.window", 1, spare.cast("int") + 1).alias("prefix"))
+    bit = f"shiftleft(1L, cast(window div {MARKS} % 64 as int))"
+    marks = [F.expr(f"bit_xor(if(window % {MARKS} = {i}, {bit}, 0L))").alias(f"mark{i}") for i in range(MARKS)]
+    ordered = F.sort_array(F.collect_list(F.struct("documents", "window"))).alias("w")
+    shared = windows.join(frequency, "window").groupBy("id", "n").agg(ordered, *marks).withColumn("lone", F.expr("n - size(w)"))
+    spare = F.expr(f"n * {100 - percent} div 100 - lone")
+    prefix = F.slice("w.window", 1, spare.cast("int") + 1).alias("prefix")
+    return shared.where(spare >= 0).select("id", "n", "lone", F.col("w.window").alias("shared"), prefix, *_names("mark"))
 
 
 def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -126,7 +149,7 @@ def _unit(column: str) -> F.Column:
 
 def _round_pairs(members: DataFrame, postings: DataFrame, labels: DataFrame, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of members to compare in this round, and the windows that still connect different components."""
-    placed = members.select("id", "group").join(labels, "id")
+    placed = members.select("id", "group", "n", "lone", *_names("mark")).join(labels, "id")
     groups = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
     listed = postings.join(groups, "group")
     # The most frequent component of a window's groups; only what lies outside it is compared.
@@ -138,16 +161,18 @@ def _round_pairs(members: DataFrame, postings: DataFrame, labels: DataFrame, piv
     windows = staged(windows.where("least < most"), "open-windows")
     listed = listed.join(windows, "window")
     listed = listed.withColumns({"apart": F.expr("low <> main or high <> main"), "pivot": _unit("group") * F.col("groups") < pivots})
-    side = lambda s, role: listed.where(role).select("window", *[F.col(c).alias(f"{c}_{s}") for c in ("group", "n", "left", "members", "apart", "pivot")])
+    carried = ("group", "n", "lone", "left", "members", "apart", "pivot", *_names("mark"), *_names("known"))
+    side = lambda s, role: listed.where(role).select("window", *[F.col(c).alias(f"{c}_{s}") for c in carried])
     # Where both groups play both parts with all their members, one direction compares everything.
     twice = F.col("apart_b") & F.col("pivot_a") & (F.greatest("members_a", "members_b") <= pivots) & (F.col("group_a") > F.col("group_b"))
     # At their first common window, two documents can have no more in common than what is left of either list.
     similar = F.expr(f"{100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b)")
-    pairs = side("a", "apart").join(side("b", "pivot"), "window").where(similar & ~twice)
+    pairs = side("a", "apart").join(side("b", "pivot"), "window").where(similar & ~twice & _may_link(percent, "known"))
     pairs = pairs.select("group_a", "group_b", F.col("members_b").alias("members")).distinct()
-    member = lambda s: placed.select(F.col("group").alias(f"group_{s}"), F.col("id").alias(s), F.col("component").alias(f"component_{s}"))
+    facts = ("group", "component", "n", "lone", *_names("mark"))
+    member = lambda s: placed.select(F.col("id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in facts])
     chosen = pairs.join(member("b"), "group_b").where(_unit("b") * F.col("members") < pivots)
-    return chosen.join(member("a"), "group_a").where("component_a <> component_b").select("a", "b"), windows
+    return chosen.join(member("a"), "group_a").where(F.expr("component_a <> component_b") & _may_link(percent)).select("a", "b"), windows
 
 
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -180,9 +205,11 @@ def near_duplicate_components(
     ordered = _ordered_windows(docs, possible, width, percent)
     members = staged(ordered.withColumn("group", F.xxhash64("n", "prefix")), "prefix-members")
     # The members of a group have equally many shared windows, since that decides how long a prefix is.
-    postings = members.groupBy("group").agg(F.first("n").alias("n"), F.first(F.size("shared")).alias("shared"), F.first("prefix").alias("prefix"))
-    postings = postings.select("group", "n", "shared", F.posexplode("prefix").alias("place", "window"))
-    postings = staged(postings.select("group", "n", (F.col("shared") - F.col("place")).alias("left"), "window"), "prefix-groups")
+    marks = [F.bit_and(x).alias(x) for x in _names("mark")]
+    known = [F.bitwise_not(F.bit_or(x).bitwiseXOR(F.bit_and(x))).alias(name) for x, name in zip(_names("mark"), _names("known"))]
+    postings = members.groupBy("group").agg(*[F.first(x).alias(x) for x in ("n", "lone", "prefix")], *marks, *known)
+    postings = postings.select("*", F.posexplode("prefix").alias("place", "window")).withColumn("left", F.expr("n - lone - place"))
+    postings = staged(postings.drop("prefix", "place"), "prefix-groups")
     labels, pivots, compared = members.select("id", F.col("id").alias("component")), FIRST_PIVOTS, None
     while True:
         pairs, windows = _round_pairs(members, postings, labels, pivots, percent)

@@ -87,6 +87,18 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates.near_duplicate_components(empty).count() == 0
 
 
+def test_members_of_a_family_that_differ_are_not_compared(spark, monkeypatch):
+    # Made-up texts: all share a passage, and every two of them at most one of their two other parts.
+    part = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{part('all', 60)} {part(f'p{a}x', 20)} {part(f'p{b}x', 20)}" for a in range(10) for b in range(a)]
+    compared, linked = [], near_duplicates._linked
+    monkeypatch.setattr(near_duplicates, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_components(docs).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id] == [len(texts)]
+    assert 1 <= sum(compared) < 20
+
+
 def test_near_duplicates_without_an_id(spark):
     text = lambda salt: " ".join(f"{salt}{i}" for i in range(60))
     rows = [(7, text("a")), (None, text("a") + " more"), (None, text("b")), (None, text("b")), (None, text("b") + " more"), (None, None), (9, text("c"))]
