@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,6 +110,39 @@ def pack_sequences(pieces: DataFrame, groups: int, capacity: int = CAPACITY) ->
     return placed.unionByName(full)
 
 
+def pack_neighbours(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``, as ``pack_sequences`` gives them, but packed with those next to them.
+
+    Each task packs GROUP_PIECES or more of its pieces at a time, as they come, so their token ids are neither shuffled
+    nor stored before. Tasks should have at least as many pieces, since each leaves a few sequences with larger gaps.
+    """
+
+    def numbered(rows: pa.Table, sequence: np.ndarray, offset: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows = rows.append_column("sequence_id", pa.array(sequence, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
+        yield from rows.combine_chunks().to_batches()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, waiting = TaskContext.get().partitionId() << 32, None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            full = rows["length"].to_numpy() == capacity
+            yield from numbered(rows.filter(full), number + np.arange(full.sum()), np.zeros(full.sum()))
+            number += int(full.sum())
+            rest = rows.filter(~full)
+            waiting = pa.concat_tables([waiting, rest]) if waiting else rest
+            # As many stay behind, so that the last group is no smaller than the others.
+            while len(waiting) >= 2 * GROUP_PIECES:
+                sequence, offset = place_by_squares(waiting["length"][:GROUP_PIECES].to_numpy(), capacity)
+                yield from numbered(waiting[:GROUP_PIECES], number + sequence, offset)
+                number, waiting = number + int(sequence.max()) + 1, waiting[GROUP_PIECES:]
+        if waiting:
+            sequence, offset = place_by_squares(waiting["length"].to_numpy(), capacity)
+            yield from numbered(waiting, number + sequence, offset)
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
+    return pieces.mapInArrow(pack, f"{schema}, sequence_id long, offset long")
+
+
 def group_count(docs: DataFrame) -> int:
     """How many groups to pack ``docs`` in: one for about GROUP_PIECES documents, each of which has at most one piece
     that is not full."""

@@ -139,6 +139,23 @@ def test_packing_keeps_every_token(docs, rows, empty, encode):
     assert packing.pack_sequences(packing.token_pieces(empty, read_vocabulary(), 0), 1).count() == 0
 
 
+def test_neighbours_are_packed_without_a_shuffle(spark, docs, rows, empty, encode, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    pieces = packing.token_pieces(docs.coalesce(1), read_vocabulary(), end_id=0, capacity=512)
+    found = packing.pack_neighbours(pieces, capacity=512)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == docs._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    placed = found.toPandas().sort_values(["sequence_id", "offset"])
+    ends = placed["offset"] + placed["length"]
+    follows = (placed["sequence_id"] == placed["sequence_id"].shift()) & (placed["offset"] == ends.shift())
+    assert ((placed["offset"] == 0) | follows).all() and ends.max() <= 512
+    for doc_id, text, _ in rows:
+        own = placed[placed["doc_id"] == doc_id].sort_values("piece")
+        assert np.frombuffer(b"".join(own["ids"]), "<u4").tolist() == [*encode(text), 0]
+    assert placed["sequence_id"].nunique() <= placed["length"].sum() / 512 * 1.02 + 5
+    assert packing.pack_neighbours(packing.token_pieces(empty, read_vocabulary(), 0)).count() == 0
+
+
 def test_packing_keeps_large_and_missing_ids(spark):
     ids = [None, 1152921504606846977, 9007199254740993, None, 5]
     pieces = spark.createDataFrame([(i, 10) for i in ids], "doc_id long, length long")
