@@ -21,6 +21,8 @@ def write_json(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .option("ignoreNullFields", False)
+        # Every line repeats all field names, of which compression leaves next to nothing.
+        .option("compression", "gzip")
         .option("timestampFormat", MICROS)
         .option("timestampNTZFormat", MICROS)
         .json(path)

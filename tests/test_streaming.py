@@ -129,3 +129,13 @@ def test_json_round_trip(spark):
     back = json_round_trip(df, tempfile.mkdtemp(prefix="json-") + "/out")
     assert dict(back.dtypes) == {"code": "string", "n": "bigint", "f": "double", "t": "timestamp_ntz", "s": "string"}
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_json_lines_are_written_compressed(spark, tmp_path):
+    from kindling.sources.json_io import json_round_trip
+
+    # Made-up rows with long field names and mostly NULLs, as a fetched batch has.
+    df = spark.range(5000).selectExpr("id as a_rather_long_field_name", *[f"cast(null as string) as another_long_field_name_{i}" for i in range(20)])
+    back = json_round_trip(df, str(tmp_path / "lines"))
+    assert back.count() == 5000 and back.agg({"a_rather_long_field_name": "sum"}).first()[0] == 5000 * 4999 // 2
+    assert sum(x.stat().st_size for x in (tmp_path / "lines").glob("part-*")) < 5000 * 50
