@@ -1,9 +1,10 @@
 """Column profiles of a table.
 
-Exact per-column value profiles (distinct count, most frequent value) unpivot the table once into
-``(column, value)`` pairs and count them in a single ``groupBy``: partial aggregation collapses a hot value
-(say a neighbourhood holding a third of all rows) on the map side, and the per-column pick of the top value is
-an aggregate (``min_by`` over ``(-count, order key)``), so no column's values are ever gathered into one task.
+Exact per-column value profiles (distinct count, most frequent value) unpivot the table into ``(column, value)`` pairs
+and count them by ``groupBy``, a few columns at a time, so that no task of the scan holds the values of all columns:
+partial aggregation collapses a hot value (say a neighbourhood holding a third of all rows) on the map side, and the
+per-column pick of the top value is an aggregate (``min_by`` over ``(-count, order key)``), so no column's values are
+ever gathered into one task.
 Everything that is a plain per-column aggregate (non-NULL counts, blanks, statistics, sketches, type tests) is
 fused into one ``agg`` over the table and then unpivoted.
 """
@@ -11,6 +12,7 @@ fused into one ``agg`` over the table and then unpivoted.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,6 +175,9 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ------------------------------------------------------------------------------------- value profiles
 
+#: Columns whose values one task counts together; tasks for other columns read only theirs.
+COUNTED_TOGETHER = 12
+
 
 def render_text(c: Column, dtype: T.DataType) -> Column:
     """A value as text: integers in plain decimal, decimals with their scale, timestamps as
@@ -184,6 +189,15 @@ def render_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _value_counts(df: DataFrame, places: Sequence[int]) -> DataFrame:
+    """How often each value, as text, occurs in the columns at ``places``. Columns are named by their position from 1 on,
+    which takes less memory beside each value than their names."""
+    fields = df.schema.fields
+    text = df.select(*[render_text(F.col(f"`{fields[i].name}`"), fields[i].dataType).alias(str(i + 1)) for i in places])
+    long = text.unpivot([], [str(i + 1) for i in places], "column", "value")
+    return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def value_profile(df: DataFrame, typed_order: bool = True) -> DataFrame:
     """Per column: row count, non-NULL count, distinct non-NULL values, most frequent value (as text) and
     its count.
@@ -195,19 +209,19 @@ def value_profile(df: DataFrame, typed_order: bool = True) -> DataFrame:
     """
     fields = df.schema.fields
     names = [f.name for f in fields]
-    text = df.select(*[render_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in fields])
-    long = text.unpivot([], names, "column_name", "value")
-    counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    columns = _column_table(df, names)
+    parts = -(-len(fields) // COUNTED_TOGETHER)
+    # Neighbouring columns are often alike, such as keys and times with many values, so they are dealt to different parts.
+    counted = reduce(DataFrame.unionAll, [_value_counts(df, range(i, len(fields), parts)) for i in range(parts)])
+    columns = _column_table(df, names).withColumn("column", F.col("position").cast("string"))
     if typed_order:
-        counted = counted.join(columns.select("column_name", "numeric"), "column_name")
+        counted = counted.join(columns.select("column", "numeric"), "column")
     else:
         counted = counted.withColumn("numeric", F.lit(False))
     present = F.col("value").isNotNull()
     as_number = F.when(F.col("numeric"), F.col("value").try_cast("decimal(38,6)"))
     # min_by skips rows whose ordering is NULL, so the NULL value never becomes the top value.
     ranking = F.when(present, F.struct((-F.col("cnt")).alias("neg"), as_number.alias("num"), F.col("value").alias("txt")))
-    per_col = counted.groupBy("column_name").agg(
+    per_col = counted.groupBy("column").agg(
         F.sum("cnt").cast("bigint").alias("row_count"),
         F.sum(F.when(present, F.col("cnt"))).cast("bigint").alias("non_null_count"),
         F.count_if(present).cast("bigint").alias("distinct_count"),
@@ -215,7 +229,7 @@ def value_profile(df: DataFrame, typed_order: bool = True) -> DataFrame:
         F.max(F.when(present, F.col("cnt"))).cast("bigint").alias("top_count"),
     )
     zero = F.lit(0).cast("bigint")
-    return columns.join(per_col, "column_name", "left").select(
+    return columns.join(per_col, "column", "left").select(
         "position",
         "column_name",
         "data_type",

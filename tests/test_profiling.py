@@ -48,6 +48,15 @@ def test_value_profile_brute_force(spark):
         assert (got[name].distinct_count, got[name].top_value, got[name].top_count) == (len(counts), *best)
 
 
+def test_columns_of_a_wide_table_are_counted_in_parts(spark, tmp_path):
+    # Made-up columns, each with other counts.
+    spark.range(40).selectExpr(*[f"id % {i + 1} as c{i}" for i in range(30)]).write.parquet(str(tmp_path / "wide"))
+    profile = profiling.value_profile(spark.read.parquet(str(tmp_path / "wide")), typed_order=False)
+    assert profile._jdf.queryExecution().optimizedPlan().toString().count("] parquet") == 3
+    found = [(r.position, r.column_name, r.distinct_count, r.top_value, r.top_count) for r in profile.collect()]
+    assert found == [(i + 1, f"c{i}", i + 1, "0", -(-40 // (i + 1))) for i in range(30)]
+
+
 def test_all_null_column(spark):
     df = spark.createDataFrame([(None,), (None,)], "x string")
     row = profiling.value_profile(df).first()
