@@ -180,6 +180,6 @@ def test_command_line(spark, sf0001, capsys):
 
     assert main(["list"]) == 0
     listed = capsys.readouterr().out.split("\n")
-    assert "daily_incident_run (takes --now)" in listed and len(JOBS) == 55
+    assert "daily_incident_run (takes --now)" in listed and len(JOBS) == 62
     assert main(["run", "source_freshness", sf0001, "--now", "2026-03-15T00:00:00"]) == 0
     assert "status" in capsys.readouterr().out
