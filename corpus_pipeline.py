@@ -13,7 +13,7 @@ from kindling.llm.encoding import read_vocabulary
 from kindling.llm.exact_duplicates import group_exact_duplicates, text_digest
 from kindling.llm.mixing import content_topic, sample_to_targets, word_count
 from kindling.llm.near_duplicates import near_duplicate_components
-from kindling.llm.packing import group_count, pack_neighbours, token_pieces
+from kindling.llm.packing import group_count, pack_texts
 from kindling.llm.quality import trusted_ratio_weights, with_verdict
 from kindling.sources.staging import staged
 
@@ -70,7 +70,7 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document and their places in sequences of 2048 tokens."""
     bound_text_batches(spark)
     # Small files are read together, so that each task has enough documents to fill its sequences.
-    return pack_neighbours(token_pieces(docs.coalesce(group_count(docs)), read_vocabulary(), END_ID))
+    return pack_texts(docs.coalesce(group_count(docs)), read_vocabulary(), END_ID)
 
 
 STAGES = [

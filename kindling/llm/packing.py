@@ -9,7 +9,7 @@ fits nowhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,11 @@ from kindling.sources.staging import staged
 CAPACITY = 2048
 #: Pieces that one task packs together. Each such group leaves a few sequences with larger gaps.
 GROUP_PIECES = 4000
+#: Rows that a task hands over at a time, since each may hold the ids of a whole sequence.
+ROWS_A_BATCH = 500
+
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PLACES = "sequence_id long, offset long"
 
 
 def place_by_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,19 +59,8 @@ def place_by_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np
     return sequence, offset
 
 
-def token_pieces(
-    docs: DataFrame,
-    vocabulary: str,
-    end_id: int,
-    capacity: int = CAPACITY,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """The token ids of every text with ``end_id`` after them, cut where they exceed ``capacity``.
-
-    One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and
-    ``ids`` (little-endian unsigned 32-bit). A missing text is an empty one. Other columns are not read.
-    """
+def _cutter(vocabulary: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches of ids and texts into batches of PIECES."""
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +77,24 @@ def token_pieces(
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
+    return cut
+
+
+def token_pieces(
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The token ids of every text with ``end_id`` after them, cut where they exceed ``capacity``.
+
+    One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and
+    ``ids`` (little-endian unsigned 32-bit). A missing text is an empty one. Other columns are not read.
+    """
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(_cutter(vocabulary, end_id, capacity), PIECES)
 
 
 def pack_sequences(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
@@ -110,16 +120,13 @@ def pack_sequences(pieces: DataFrame, groups: int, capacity: int = CAPACITY) ->
     return placed.unionByName(full)
 
 
-def pack_neighbours(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, as ``pack_sequences`` gives them, but packed with those next to them.
-
-    Each task packs GROUP_PIECES or more of its pieces at a time, as they come, so their token ids are neither shuffled
-    nor stored before. Tasks should have at least as many pieces, since each leaves a few sequences with larger gaps.
-    """
+def _neighbour_packer(capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Gives the pieces of one task their places, GROUP_PIECES or more at a time."""
 
     def numbered(rows: pa.Table, sequence: np.ndarray, offset: np.ndarray) -> Iterator[pa.RecordBatch]:
         rows = rows.append_column("sequence_id", pa.array(sequence, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
-        yield from rows.combine_chunks().to_batches()
+        for first in range(0, len(rows), ROWS_A_BATCH):
+            yield from rows[first : first + ROWS_A_BATCH].combine_chunks().to_batches()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, waiting = TaskContext.get().partitionId() << 32, None
@@ -139,8 +146,34 @@ def pack_neighbours(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             sequence, offset = place_by_squares(waiting["length"].to_numpy(), capacity)
             yield from numbered(waiting, number + sequence, offset)
 
+    return pack
+
+
+def pack_neighbours(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``, as ``pack_sequences`` gives them, but packed with those next to them.
+
+    Each task packs GROUP_PIECES or more of its pieces at a time, as they come, so their token ids are neither shuffled
+    nor stored before. Tasks should have at least as many pieces, since each leaves a few sequences with larger gaps.
+    """
     schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return pieces.mapInArrow(pack, f"{schema}, sequence_id long, offset long")
+    return pieces.mapInArrow(_neighbour_packer(capacity), f"{schema}, {PLACES}")
+
+
+def pack_texts(
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """``pack_neighbours`` of the ``token_pieces`` of ``docs``, both done by the same Python worker.
+
+    One after the other, each task would need two workers, and all token ids would pass through the executor between them.
+    """
+    cut, pack = _cutter(vocabulary, end_id, capacity), _neighbour_packer(capacity)
+    texts = docs.select(F.col(id_column).cast("long"), F.col(text_column))
+    return texts.mapInArrow(lambda batches: pack(cut(batches)), f"{PIECES}, {PLACES}")
 
 
 def group_count(docs: DataFrame) -> int:

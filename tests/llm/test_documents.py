@@ -156,6 +156,28 @@ def test_neighbours_are_packed_without_a_shuffle(spark, docs, rows, empty, encod
     assert packing.pack_neighbours(packing.token_pieces(empty, read_vocabulary(), 0)).count() == 0
 
 
+def test_texts_are_encoded_and_packed_by_one_worker(spark, docs, empty, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    monkeypatch.setattr(packing, "ROWS_A_BATCH", 7)
+    one = docs.coalesce(1)
+    found = packing.pack_texts(one, read_vocabulary(), end_id=0, capacity=512)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    apart = packing.pack_neighbours(packing.token_pieces(one, read_vocabulary(), end_id=0, capacity=512), capacity=512)
+    assert found.columns == apart.columns
+    texts, places = ["doc_id", "piece", "start", "length", "ids"], ["sequence_id", "offset"]
+    found, apart = found.toPandas(), apart.toPandas()
+    assert sorted(map(str, found[texts].values.tolist())) == sorted(map(str, apart[texts].values.tolist()))
+    assert not found[places].duplicated().any() and found.groupby("sequence_id")["length"].sum().max() <= 512
+    assert packing.pack_texts(empty, read_vocabulary(), 0).count() == 0
+
+
+def test_pipeline_packs_with_one_worker_a_task(spark, docs):
+    import corpus_pipeline
+
+    plan = corpus_pipeline.pack(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_packing_keeps_large_and_missing_ids(spark):
     ids = [None, 1152921504606846977, 9007199254740993, None, 5]
     pieces = spark.createDataFrame([(i, 10) for i in ids], "doc_id long, length long")
