@@ -34,6 +34,8 @@ BLOCK_CHARS = 3_000_000
 ROUNDS, STEP, PULL = 2, 0.5, 1.0
 #: Weights of the class part, as a power of two; they are sent in slices.
 CLASS_BITS, SLICES = 18, 16
+#: Weights inside classes, for each token that a halving is about; features share them by their hash.
+WEIGHTS_A_TOKEN = 4
 #: Tasks whose gradients are summed at a time.
 SUMMED = 64
 #: What every word that occurred gives up for words that did not, as a part of one occurrence.
@@ -41,7 +43,7 @@ DISCOUNT = 0.75
 
 BLOCK = "block long, doc_ids array<long>, held_out array<boolean>, ends array<int>, tokens binary, words binary, trained binary, learned long"
 MEMBERS = "class long, block long, docs binary, words binary, last binary, skipped binary, learned binary"
-PARTS = "block long, docs binary, scores binary, counts binary, distinct long"
+PARTS = "block long, docs binary, known binary, logs binary, scores binary, distinct long"
 TOTALS = "place int, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, distinct long"
 
 
@@ -77,7 +79,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Block:
-    """The tokens of one block: their class, their document, whether they are trained on, and their history."""
+    """The tokens of one block, ordered by class: their document, whether they are trained on, and their history."""
 
     def __init__(self, row: dict, own_class: np.ndarray) -> None:
         words, tokens = _unpacked(row["words"], "<i8"), _unpacked(row["tokens"], "<i4")
@@ -90,6 +92,10 @@ class _Block:
         short = (mixed(words.view(np.uint64)) >> np.uint64(32)).astype("<u4")[tokens]
         # Before a document's first word stands a mark.
         self.last, self.skipped = (np.where(place >= back, np.roll(short, back), 0).astype("<u4") for back in (1, 2))
+        # Small types are sorted much faster.
+        order = np.argsort(self.classes.astype(np.min_scalar_type(2 * len(own_class))), kind="stable")
+        for name, values in vars(self).items():
+            setattr(self, name, values[order])
 
 
 def word_classes(words: np.ndarray, own_class: np.ndarray) -> np.ndarray:
@@ -102,47 +108,64 @@ def features(last: np.ndarray, skipped: np.ndarray) -> np.ndarray:
     return np.stack([last, skipped * np.uint32(0x9E3779B1) + np.uint32(1), (last ^ (skipped >> np.uint32(7))) * np.uint32(0xC2B2AE35) + skipped])
 
 
-def halvings(leaves: np.ndarray, masses: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each halving on the way to ``leaves``: its number, the half that was taken, and the log odds of the second half
-    by ``masses``, which has one number above zero for each of 2**n leaves."""
+def halvings(leaves: np.ndarray, masses: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each halving on the way to ``leaves``: its number, the half that was taken, the log odds of the second half
+    by ``masses``, which has one number above zero for each of 2**n leaves, and the room of each number among ``size`` weights."""
     depth = len(masses).bit_length() - 1
     for level in range(depth):
         halves = masses.reshape(2 << level, -1).sum(axis=1)
-        node = leaves >> (depth - level)
-        yield (node + (1 << level)).astype(np.uint32), (leaves >> (depth - level - 1)) & 1, np.log(halves[1::2] / halves[::2])[node]
+        node, both = leaves >> (depth - level), halves[::2] + halves[1::2]
+        room = np.concatenate([np.zeros(1 << level), 1 + (size - len(both)) * (both / both.sum())]).astype(np.int64)
+        yield node + (1 << level), (leaves >> (depth - level - 1)) & 1, np.log(halves[1::2] / halves[::2])[node], room
 
 
-def weight_places(history: np.ndarray, nodes: np.ndarray, bits: int) -> np.ndarray:
-    """Where the weights of each feature for a halving are in a table of 2**bits."""
-    return ((history ^ (nodes * np.uint32(0x27D4EB2F))) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - bits)
+def weight_places(history: np.ndarray, nodes: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Where the weights of each feature for a halving are. Those of one node are neighbours, as many as its ``room``, so with
+    tokens in the order of their nodes they stay in the processor's cache."""
+    places = history ^ (nodes.astype(np.uint32) * np.uint32(0x27D4EB2F))
+    places *= np.uint32(0x85EBCA6B)
+    places = places.astype(np.intp)
+    places *= room[nodes]
+    places >>= 32
+    places += (np.cumsum(room) - room)[nodes]
+    return places
+
+
+def weight_sums(weights: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What the features of each token say together."""
+    first, second, third = weights.take(places)
+    return first + second + third
 
 
 def gradient(places: np.ndarray, took: np.ndarray, odds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The slope of the log likelihood for each weight, and how fast it changes."""
-    chance = 1 / (1 + np.exp(-odds))
-    slope, curve = took - chance, chance * (1 - chance)
-    return sum(np.bincount(x, slope, size) for x in places), sum(np.bincount(x, curve, size) for x in places)
+    chance, every = 1 / (1 + np.exp(-odds)), places.ravel()
+    return tuple(np.bincount(every, np.tile(x, len(places)), size) for x in (took - chance, chance * (1 - chance)))
 
 
 def log_chance(took: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    return -np.logaddexp(0, np.where(took == 1, -odds, odds))
+    against = np.where(took == 1, -odds, odds)
+    return -np.maximum(against, 0) - np.log1p(np.exp(-np.abs(against)))
 
 
 def train_classes(blocks: DataFrame, own_class: np.ndarray, masses: np.ndarray) -> np.ndarray:
     """The weights of the class part. Every round goes over all texts that are not held out."""
     weights, size = np.zeros(1 << CLASS_BITS, dtype=np.float32), 1 << CLASS_BITS
-    for _ in range(ROUNDS):
+    for done in range(ROUNDS):
         shared = blocks.sparkSession.sparkContext.broadcast(weights)
 
-        def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, done=done) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((2, size))
             for batch in batches:
                 for row in batch.to_pylist():
                     block = _Block(row, own_class)
                     history = features(block.last[block.learned], block.skipped[block.learned])
-                    for nodes, took, odds in halvings(block.classes[block.learned], masses):
-                        places = weight_places(history, nodes, CLASS_BITS)
-                        sums += gradient(places, took, odds + shared.value[places].sum(axis=0), size)
+                    for nodes, took, odds, room in halvings(block.classes[block.learned], masses, size):
+                        places = weight_places(history, nodes, room)
+                        # All weights are zero at first.
+                        odds = odds + weight_sums(shared.value, places) if done else odds
+                        for total, more in zip(sums, gradient(places, took, odds, size)):
+                            total += more
             parts = [part.astype(np.float32).tobytes() for part in np.split(sums, SLICES, axis=1)]
             tasks = [TaskContext.get().partitionId() // SUMMED] * SLICES
             yield pa.RecordBatch.from_pydict({"slice": list(range(SLICES)), "tasks": tasks, "part": parts})
@@ -162,6 +185,32 @@ def train_classes(blocks: DataFrame, own_class: np.ndarray, masses: np.ndarray)
     return weights
 
 
+def short_codes(masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A Huffman code, by which the tokens of all leaves together pass the fewest halvings: the path to each leaf as the bits
+    of a number, and how many there are. On every level, the nodes that are halved again have the lowest numbers."""
+    order, count = np.argsort(masses, kind="stable"), len(masses)
+    weights, parents = [*masses[order].tolist(), *[0.0] * (count - 1)], [0] * (2 * count - 1)
+    leaf, joined = 0, count
+    for new in range(count, 2 * count - 1):
+        for _ in range(2):
+            if leaf < count and (joined == new or weights[leaf] <= weights[joined]):
+                light, leaf = leaf, leaf + 1
+            else:
+                light, joined = joined, joined + 1
+            weights[new] += weights[light]
+            parents[light] = new
+    depths = [0] * (2 * count - 1)
+    for node in range(2 * count - 3, -1, -1):
+        depths[node] = depths[parents[node]] + 1
+    lengths = np.array(depths[:count])
+    codes, code, before = np.zeros(count, np.int64), -1, 0
+    for at in np.argsort(-lengths, kind="stable").tolist():
+        code = (code + 1) >> max(0, before - int(lengths[at]))
+        codes[at], before = code, int(lengths[at])
+    back = np.argsort(order)
+    return codes[back], lengths[back]
+
+
 def score_class(words: np.ndarray, last: np.ndarray, skipped: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Train the softmax inside one class on its ``learned`` tokens. Gives the log chance of every token in its class, how
     often its word was learned, and the number of learned words. Words that were not are one outcome together."""
@@ -169,29 +218,53 @@ def score_class(words: np.ndarray, last: np.ndarray, skipped: np.ndarray, learne
     counts = np.bincount(number[learned], minlength=len(distinct))
     known = counts > 0
     leaves = np.where(known, np.cumsum(known), 0)[number]
-    masses = np.full(1 << int(known.sum()).bit_length(), 1e-9)
-    masses[0], masses[1 : known.sum() + 1] = max(DISCOUNT * known.sum(), 1e-9), counts[known] - DISCOUNT
-    history, bits = features(last, skipped), max(8, len(words).bit_length() + 1)
-    total = np.zeros(len(words))
-    for nodes, took, prior in halvings(leaves, masses):
-        places, weights = weight_places(history, nodes, bits), np.zeros(1 << bits)
-        trained = places[:, learned]
-        for _ in range(ROUNDS):
-            slope, curve = gradient(trained, took[learned], prior[learned] + weights[trained].sum(axis=0), len(weights))
+    masses = np.concatenate([[max(DISCOUNT * known.sum(), 1e-9)], counts[known] - DISCOUNT])
+    codes, lengths = short_codes(masses)
+    # From left to right in the tree, so that the tokens which a level still halves are a slice, and those of a node are neighbours.
+    from_left = codes << (lengths.max() - lengths)
+    orders = [tokens[np.argsort(from_left[leaves[tokens]], kind="stable")] for tokens in (np.flatnonzero(learned), np.flatnonzero(~learned))]
+    histories = [features(last[order], skipped[order]) for order in orders]
+    paths = [leaves[order] for order in orders]
+    totals = [np.zeros(len(order)) for order in orders]
+    uses = np.bincount(leaves, minlength=len(codes))
+    for level in range(lengths.max()):
+        left = np.maximum(lengths - level, 1)
+        nodes, took, deeper = codes >> left, (codes >> (left - 1)) & 1, lengths > level
+        halves = np.bincount((2 * nodes + took)[deeper], masses[deeper])
+        prior = np.zeros(len(codes))
+        prior[deeper] = np.log(halves[1::2] / halves[::2])[nodes[deeper]]
+        here = [path[: np.count_nonzero(deeper[path])] for path in paths]
+        room = WEIGHTS_A_TOKEN * np.bincount(nodes[deeper], uses[deeper]).astype(np.int64) + 1
+        places = [weight_places(history[:, : len(x)], nodes[x], room) for history, x in zip(histories, here)]
+        weights, trained = np.zeros(room.sum()), here[0]
+        for done in range(ROUNDS):
+            # All weights are zero at first.
+            odds = prior[trained] + weight_sums(weights, places[0]) if done else prior[trained]
+            slope, curve = gradient(places[0], took[trained], odds, len(weights))
             weights += STEP * slope / (curve + PULL)
-        total += log_chance(took, prior + weights[places].sum(axis=0))
-    return total, counts[number], int(known.sum())
+        for total, x, at in zip(totals, here, places):
+            total[: len(x)] += log_chance(took[x], prior[x] + weight_sums(weights, at))
+    scores = np.empty(len(words))
+    for order, total in zip(orders, totals):
+        scores[order] = total
+    return scores, counts[number], int(known.sum())
 
 
 def _score_members(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
-    """The tokens of one class, as they came from each block, with their log chance and count."""
+    """What the tokens of one class add to each document of each block: how many are known, log counts and log chances."""
     columns = {"words": "<i8", "last": "<u4", "skipped": "<u4", "learned": "?"}
     parts = {name: [_unpacked(x, kind) for x in found[name]] for name, kind in columns.items()}
     cuts = np.cumsum([len(x) for x in parts["words"]])[:-1]
     scores, counts, distinct = score_class(*(np.concatenate(x) for x in parts.values()))
-    result = pd.DataFrame({"block": found["block"], "docs": found["docs"], "distinct": 0})
-    result["scores"] = [_packed(x) for x in np.split(scores.astype("<f4"), cuts)]
-    result["counts"] = [_packed(x) for x in np.split(counts.astype("<i8"), cuts)]
+    sums = {"docs": [], "known": [], "logs": [], "scores": []}
+    for steps, *values in zip(found["docs"], *(np.split(x, cuts) for x in (counts > 0, np.log10(counts + 1), scores))):
+        # Tokens are in the order of their documents.
+        steps = _unpacked(steps, "<i4")
+        firsts = np.flatnonzero(np.concatenate([[True], steps[1:] > 0]))
+        sums["docs"].append(_packed(np.diff(np.cumsum(steps)[firsts], prepend=0).astype("<i4")))
+        for name, kind, x in zip(("known", "logs", "scores"), ("<i4", "<f8", "<f4"), values):
+            sums[name].append(_packed(np.add.reduceat(x, firsts, dtype=np.float64).astype(kind)))
+    result = pd.DataFrame({"block": found["block"], "distinct": 0}).assign(**sums)
     # The number of words is a row of its own, below all blocks.
     return pd.concat([result, pd.DataFrame({"block": [-1], "distinct": [distinct]})])[PARTS.replace(",", "").split()[::2]]
 
@@ -203,10 +276,11 @@ def _add_members(heads: pa.Table, parts: pa.Table) -> pa.Table:
         distinct = [sum(parts["distinct"].to_pylist())]
         return pa.table({name: distinct if name == "distinct" else pa.nulls(1, heads.schema.field(name).type) for name in heads.column_names}, heads.schema)
     sums = [heads[name].to_numpy().copy() for name in ("n_known", "log_counts", "score")]
-    for docs, scores, counts in zip(*(parts[name].to_pylist() for name in ("docs", "scores", "counts"))):
-        docs, counts = _unpacked(docs, "<i4"), _unpacked(counts, "<i8")
-        for total, more in zip(sums, (counts > 0, np.log10(counts + 1), _unpacked(scores, "<f4"))):
-            total += np.bincount(docs, more, len(total)).astype(total.dtype)
+    for steps, *found in zip(*(parts[name].to_pylist() for name in ("docs", "known", "logs", "scores"))):
+        docs = np.cumsum(_unpacked(steps, "<i4"))
+        for total, more, kind in zip(sums, found, ("<i4", "<f8", "<f4")):
+            # Each document stands there once.
+            total[docs] += _unpacked(more, kind).astype(total.dtype)
     for name, total in zip(("n_known", "log_counts", "score"), sums):
         heads = heads.set_column(heads.column_names.index(name), name, pa.array(total))
     return heads
@@ -267,8 +341,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", id_column: str = "d
             for row in batch.to_pylist():
                 block, size = _Block(row, own_class), len(row["ends"])
                 history, score = features(block.last, block.skipped), np.zeros(len(block.docs))
-                for nodes, took, odds in halvings(block.classes, masses):
-                    score += log_chance(took, odds + shared.value[weight_places(history, nodes, CLASS_BITS)].sum(axis=0))
+                for nodes, took, odds, room in halvings(block.classes, masses, 1 << CLASS_BITS):
+                    score += log_chance(took, odds + weight_sums(shared.value, weight_places(history, nodes, room)))
                 counts = np.where(block.classes < len(own_class), totals[block.classes], 0)
                 sums = [np.bincount(block.docs, x, size) for x in (counts > 0, np.log10(counts + 1), score)]
                 columns = [[row["block"]] * size, range(size), row["doc_ids"], row["held_out"], np.bincount(block.docs), sums[0].astype(np.int64), *sums[1:], [0] * size]
@@ -279,12 +353,13 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", id_column: str = "d
         for batch in batches:
             for row in batch.to_pylist():
                 block = _Block(row, own_class)
-                order = np.argsort(block.classes, kind="stable")
-                order = order[np.searchsorted(block.classes[order], len(own_class)) :]
-                classes, firsts = np.unique(block.classes[order], return_index=True)
+                first = np.searchsorted(block.classes, len(own_class))
+                classes, firsts = np.unique(block.classes[first:], return_index=True)
                 columns = {"class": classes, "block": np.full(len(classes), row["block"])}
                 for name in ("docs", "words", "last", "skipped", "learned"):
-                    columns[name] = [_packed(x) for x in np.split(getattr(block, name)[order], firsts[1:])][: len(classes)]
+                    parts = np.split(getattr(block, name)[first:], firsts[1:])[: len(classes)]
+                    # Steps from document to document are small numbers, which take less room.
+                    columns[name] = [_packed(np.diff(x, prepend=x.dtype.type(0)) if name == "docs" else x) for x in parts]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64() if i < 2 else pa.binary()) for i, x in enumerate(columns.values())], list(columns))
 
     tokens = blocks.select("block", "doc_ids", "held_out", "ends", "tokens", "words")

@@ -57,6 +57,15 @@ def test_chances_of_all_words_of_a_class_sum_to_one():
     assert abs(np.exp(scores[-13:]).sum() - 1) < 1e-6
 
 
+def test_frequent_words_pass_few_halvings():
+    masses = np.array([1.0, 2, 60, 3, 1, 30, 3])
+    codes, lengths = language_model.short_codes(masses)
+    assert (0.5**lengths).sum() == 1 and lengths[2] == 1 and lengths[5] == 2
+    paths = [format(code, f"0{length}b") for code, length in zip(codes.tolist(), lengths.tolist())]
+    assert not any(a != b and b.startswith(a) for a in paths for b in paths) and len(set(paths)) == 7
+    assert [x.tolist() for x in language_model.short_codes(np.ones(1))] == [[0], [0]]
+
+
 def test_words_are_predicted_from_the_words_before(spark):
     # Each word of these made-up texts follows from the one before, so frequencies alone say little.
     texts = [(i, " ".join(f"w{(i * 7 + k) % 50}" for k in range(40)), i % 7 == 2, None) for i in range(300)]
