@@ -147,6 +147,17 @@ def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_UPSERT, SECOND_UPSERT = (dt.datetime(2026, 7, day, 6, tzinfo=dt.timezone.utc) for day in (1, 2))
 
 
+def changed_columns(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ids whose rows differ between two versions of a table, with the names of the columns that do; these are NULL for
+    an id that only one version has."""
+    columns = [c for c in before.columns if c != KEY]
+    # Values keep their types: as text, most of the time would go into formatting both versions.
+    row = lambda side: F.struct(*columns).alias(side)
+    both = before.select(KEY, row("a")).join(after.select(KEY, row("b")), KEY, "full").where("not (a <=> b)")
+    names = F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in columns])
+    return both.select(KEY, F.when(F.expr("a is not null and b is not null"), F.array_compact(names)).alias("changed_columns"))
+
+
 def upsert_replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the next batch twice, a day apart, and list the columns that differ between the two written versions of the
     keyed table. A sound merge changes the update stamp alone."""
@@ -154,13 +165,7 @@ def upsert_replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = staged(incremental_batch(feed, keyed, set_aside_bad=True).drop("raw_id", "bad_column", *POSITION), "incident-batch")
     once = publish_table(merge_by_key(keyed, batch, KEY, FIRST_UPSERT), UPSERTED_TABLE)
     twice = publish_table(merge_by_key(once, batch, KEY, SECOND_UPSERT), UPSERTED_TABLE)
-    columns = [c for c in keyed.columns if c != KEY]
-    # Values as text in one array a row: a comparison column by column would make a very large plan.
-    cells = lambda side: F.array(*[F.col(c).cast("string") for c in columns]).alias(side)
-    both = once.select(KEY, cells("a")).join(twice.select(KEY, cells("b")), KEY, "full").where("not (a <=> b)")
-    compared = F.arrays_zip(F.array(*map(F.lit, columns)).alias("name"), F.col("a"), F.col("b"))
-    changed = F.filter(compared, lambda x: ~x["a"].eqNullSafe(x["b"]))
-    return both.select(KEY, F.transform(changed, lambda x: x["name"]).alias("changed_columns"))
+    return changed_columns(once, twice)
 
 
 def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,16 @@ def test_page_plan_and_upsert_replay(spark, sf0001):
     assert changes.count() > 0 and changes.where(F.col("changed_columns") != F.array(F.lit("updated_at"))).count() == 0
 
 
+def test_versions_are_compared_in_their_own_types(spark):
+    schema = "id string, n int, loss decimal(18,2), at timestamp_ntz"
+    before = spark.createDataFrame([("same", 1, None, None), ("filled", None, None, None), ("moved", 1, None, None), ("gone", 1, None, None)], schema)
+    day = dt.datetime(2026, 1, 2)
+    after = spark.createDataFrame([("same", 1, None, None), ("filled", 2, None, day), ("moved", None, Decimal("1.00"), None), ("new", 1, None, None)], schema)
+    found = history.changed_columns(before, after)
+    assert dict(map(tuple, found.collect())) == {"filled": ["n", "at"], "moved": ["n", "loss"], "gone": None, "new": None}
+    assert "as string" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_refreshes_block_what_follows_a_failed_check(spark, sf0001):
     steps = defaultdict(list)
     for r in sorted(history.aggregate_check_blocking(spark, sf0001).collect()):
