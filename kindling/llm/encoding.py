@@ -36,7 +36,8 @@ class WordTable:
 
     def __init__(self) -> None:
         self.keys = np.empty(0, np.uint64)
-        self.begins = self.lengths = np.empty(0, np.int64)
+        self.begins = np.empty(0, np.int64)
+        self.lengths = np.empty(0, np.int32)
         self.ids = np.empty(0, np.uint32)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -47,12 +48,13 @@ class WordTable:
         return np.where(self.keys[rows] == keys, rows, -1)
 
     def add(self, keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        """Puts keys that are not in the table yet where they belong; no second copy of the whole table is made."""
         begins = np.cumsum(lengths) - lengths + len(self.ids)
-        merged = np.concatenate([self.keys, keys])
-        order = np.argsort(merged, kind="stable")
-        self.keys = merged[order]
-        self.begins = np.concatenate([self.begins, begins])[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        order = np.argsort(keys)
+        places = np.searchsorted(self.keys, keys[order])
+        self.keys = np.insert(self.keys, places, keys[order])
+        self.begins = np.insert(self.begins, places, begins[order])
+        self.lengths = np.insert(self.lengths, places, lengths[order])
         self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
 
 

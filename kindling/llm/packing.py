@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindling.llm.batches import return_freed_memory
 from kindling.llm.encoding import encoder, read_vocabulary
 from kindling.llm.words import chunks
 from kindling.sources.staging import staged
@@ -65,6 +66,7 @@ def _cutter(vocabulary: str, end_id: int, capacity: int) -> Callable[[Iterator[p
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            return_freed_memory()
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for part in chunks(texts):
                 rows = [

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import subprocess
+import sys
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kindling.llm import exact_duplicates, language_model, near_duplicates, packing, personal_data, quality, token_counts, token_files
-from kindling.llm.encoding import TextEncoder, read_vocabulary
+from kindling.llm.encoding import TextEncoder, WordTable, read_vocabulary
 
 SPACES = r"[\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, keep_id string"
@@ -178,6 +181,36 @@ def test_pipeline_packs_with_one_worker_a_task(spark, docs):
     assert plan.count("MapInArrow") == 1
 
 
+def test_a_word_table_grows_without_a_second_copy_of_it():
+    table, n = WordTable(), 200_000
+    keys = np.random.default_rng(3).permutation(2 * n).astype(np.uint64)
+    table.add(keys[:n], np.ones(n, np.int64), keys[:n])
+    tracemalloc.start()
+    table.add(keys[n : n + 1000], np.ones(1000, np.int64), keys[n : n + 1000])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    rows = table.find(keys[: n + 1000])
+    assert np.array_equal(table.ids[table.begins[rows]], keys[: n + 1000]) and set(table.find(keys[n + 1000 :])) == {-1}
+    assert peak < 30 * n
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads /proc")
+def test_a_worker_returns_the_memory_it_frees():
+    code = """
+import numpy as np
+from kindling.llm.batches import return_freed_memory
+pages = lambda: int(open("/proc/self/statm").read().split()[1])
+return_freed_memory()
+np.ones(1 << 20, np.uint8)  # by default, freeing this makes the allocator keep blocks up to its size
+before, blocks = pages(), [(np.ones(700_000, np.uint8), np.ones(100_000, np.uint8)) for _ in range(100)]
+kept = [small for _, small in blocks]
+del blocks
+print(pages() - before)
+"""
+    found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
+    assert int(found.stdout) < 5000
+
+
 def test_packing_keeps_large_and_missing_ids(spark):
     ids = [None, 1152921504606846977, 9007199254740993, None, 5]
     pieces = spark.createDataFrame([(i, 10) for i in ids], "doc_id long, length long")
