@@ -38,6 +38,10 @@ HASH_BITS = 52
 FIRST_PIVOTS, MORE_PIVOTS = 2, 16
 #: Numbers of 64 bits that mark a document's windows.
 MARKS = 8
+#: Bits for each id that a filter holds, and the most that it has in all (8 MB). The first keep wrong hits at 3 %.
+BITS_AN_ID, MOST_BITS = 32, 1 << 26
+#: Bits of one bitmap that Spark builds.
+BITMAP_BITS = 1 << 15
 #: Rows without an id get numbers from here on, so that components are named by an id where they have one.
 FIRST_MADE_ID = 1 << 62
 
@@ -101,26 +105,49 @@ def _may_link(percent: int, known: str = "") -> F.Column:
     return F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * (n_a + n_b)")
 
 
+def _id_filter(ids: DataFrame) -> tuple[np.ndarray, F.Column]:
+    """Bits that are set at the place of each ``doc_id``, and the place. Few other ids have a place whose bit is set."""
+    count = min(MOST_BITS, BITS_AN_ID * ids.count()) // BITMAP_BITS + 1
+    place = F.expr(f"pmod(xxhash64(doc_id), {count * BITMAP_BITS}L)")
+    bits = np.zeros((count, BITMAP_BITS // 8), dtype=np.uint8)
+    # Spark numbers bits and bitmaps from 1.
+    maps = ids.groupBy(F.bitmap_bucket_number(place + 1).alias("map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits"))
+    for row in maps.collect():
+        bits[row["map"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel(), place
+
+
 def _ordered_windows(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """``id``, ``n``, ``lone`` (windows that no other has), ``shared`` (the others, rare ones first), ``prefix`` and marks of
-    possible partners. A bit of the marks is set where an odd number of shared windows fall on it."""
+    possible partners. A bit of the marks is set where an odd number of shared windows fall on it.
+
+    Texts are chosen where they are read, by a filter of the ids in ``classes``, since a join would shuffle all of them. The
+    few others that pass are copies, which link with their class, or have no partner."""
+    bits, place = _id_filter(classes)
+    chosen = docs.sparkSession.sparkContext.broadcast(bits)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _window_sets(batches, width):
+        def passing() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column(2).to_numpy()
+                yield batch.filter(pa.array((chosen.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+
+        for ids, sets in _window_sets(passing(), width):
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "windows"])
 
     # Equal texts without an id share a made one, and one of them stands for all.
     texts = docs.where("doc_id is not null").unionByName(_with_made_ids(docs.where("doc_id is null")).dropDuplicates(["doc_id"]))
-    sets = staged(texts.join(classes, "doc_id", "left_semi").mapInArrow(expand, "id long, windows array<long>"), "window-sets")
+    sets = staged(texts.select("doc_id", "text", place.alias("place")).mapInArrow(expand, "id long, windows array<long>"), "window-sets")
     windows = sets.select("id", F.size("windows").alias("n"), F.explode("windows").alias("window"))
     frequency = windows.groupBy("window").agg(F.count("*").alias("documents")).where("documents > 1")
-    bit = f"shiftleft(1L, cast(window div {MARKS} % 64 as int))"
-    marks = [F.expr(f"bit_xor(if(window % {MARKS} = {i}, {bit}, 0L))").alias(f"mark{i}") for i in range(MARKS)]
+    bit = f"shiftleft(1L, cast(x.window div {MARKS} % 64 as int))"
+    # Made from the whole list, so that they are not shuffled with each part of it.
+    marks = [F.expr(f"aggregate(w, 0L, (bits, x) -> if(x.window % {MARKS} = {i}, bits ^ {bit}, bits))").alias(f"mark{i}") for i in range(MARKS)]
     ordered = F.sort_array(F.collect_list(F.struct("documents", "window"))).alias("w")
-    shared = windows.join(frequency, "window").groupBy("id", "n").agg(ordered, *marks).withColumn("lone", F.expr("n - size(w)"))
+    shared = windows.join(frequency, "window").groupBy("id", "n").agg(ordered).withColumn("lone", F.expr("n - size(w)"))
     spare = F.expr(f"n * {100 - percent} div 100 - lone")
     prefix = F.slice("w.window", 1, spare.cast("int") + 1).alias("prefix")
-    return shared.where(spare >= 0).select("id", "n", "lone", F.col("w.window").alias("shared"), prefix, *_names("mark"))
+    return shared.where(spare >= 0).select("id", "n", "lone", F.col("w.window").alias("shared"), prefix, *marks)
 
 
 def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -147,19 +174,30 @@ def _unit(column: str) -> F.Column:
     return F.shiftrightunsigned(F.xxhash64(column), 11) / F.lit(float(1 << 53))
 
 
-def _round_pairs(members: DataFrame, postings: DataFrame, labels: DataFrame, pivots: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of members to compare in this round, and the windows that still connect different components."""
-    placed = members.select("id", "group", "n", "lone", *_names("mark")).join(labels, "id")
+def _open_windows(placed: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members and components of each group, and the windows that still connect different components."""
     groups = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    listed = postings.join(groups, "group")
+    listed = postings.select("group", "open").join(groups, "group").select("low", "high", "members", F.inline("open"))
     # The most frequent component of a window's groups; only what lies outside it is compared.
     counts = listed.groupBy("window", "low").agg(F.count("*").alias("n"), F.max("high").alias("high"), F.max("members").alias("members"))
     windows = counts.groupBy("window").agg(
         F.max_by("low", F.struct("n", "low")).alias("main"), F.sum("n").alias("groups"), F.min("low").alias("least"),
         F.max("high").alias("most"), F.max("members").alias("largest"),
     )
-    windows = staged(windows.where("least < most"), "open-windows")
-    listed = listed.join(windows, "window")
+    return groups, staged(windows.where("least < most"), "open-windows")
+
+
+def _with_open_windows(postings: DataFrame, windows: DataFrame) -> DataFrame:
+    """``postings`` without the windows that are not in ``windows``, and without groups that have no other."""
+    left = postings.select("group", F.inline("open")).join(windows.select("window"), "window", "left_semi")
+    left = left.groupBy("group").agg(F.collect_list(F.struct("window", "left")).alias("open"))
+    return staged(postings.drop("open").join(left, "group"), "open-groups")
+
+
+def _round_pairs(placed: DataFrame, postings: DataFrame, groups: DataFrame, windows: DataFrame, pivots: int, percent: int) -> DataFrame:
+    """Pairs of members to compare in this round."""
+    # Groups are joined before their windows become rows, and so are shuffled once.
+    listed = postings.join(groups, "group").select("*", F.inline("open")).drop("open").join(windows, "window")
     listed = listed.withColumns({"apart": F.expr("low <> main or high <> main"), "pivot": _unit("group") * F.col("groups") < pivots})
     carried = ("group", "n", "lone", "left", "members", "apart", "pivot", *_names("mark"), *_names("known"))
     side = lambda s, role: listed.where(role).select("window", *[F.col(c).alias(f"{c}_{s}") for c in carried])
@@ -172,7 +210,7 @@ def _round_pairs(members: DataFrame, postings: DataFrame, labels: DataFrame, piv
     facts = ("group", "component", "n", "lone", *_names("mark"))
     member = lambda s: placed.select(F.col("id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in facts])
     chosen = pairs.join(member("b"), "group_b").where(_unit("b") * F.col("members") < pivots)
-    return chosen.join(member("a"), "group_a").where(F.expr("component_a <> component_b") & _may_link(percent)).select("a", "b"), windows
+    return chosen.join(member("a"), "group_a").where(F.expr("component_a <> component_b") & _may_link(percent)).select("a", "b")
 
 
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -208,14 +246,19 @@ def near_duplicate_components(
     marks = [F.bit_and(x).alias(x) for x in _names("mark")]
     known = [F.bitwise_not(F.bit_or(x).bitwiseXOR(F.bit_and(x))).alias(name) for x, name in zip(_names("mark"), _names("known"))]
     postings = members.groupBy("group").agg(*[F.first(x).alias(x) for x in ("n", "lone", "prefix")], *marks, *known)
-    postings = postings.select("*", F.posexplode("prefix").alias("place", "window")).withColumn("left", F.expr("n - lone - place"))
-    postings = staged(postings.drop("prefix", "place"), "prefix-groups")
+    # For each window, how many shared ones are left from there on.
+    places = F.expr("transform(prefix, (x, i) -> struct(x as window, n - lone - i as left))").alias("open")
+    postings = staged(postings.select("*", places).drop("prefix"), "prefix-groups")
     labels, pivots, compared = members.select("id", F.col("id").alias("component")), FIRST_PIVOTS, None
     while True:
-        pairs, windows = _round_pairs(members, postings, labels, pivots, percent)
+        placed = members.select("id", "group", "n", "lone", *_names("mark")).join(labels, "id")
+        groups, windows = _open_windows(placed, postings)
         most = windows.agg(F.max(F.greatest("groups", "largest"))).first()[0]
         if most is None:
             break
+        # Components only grow, so a window whose groups are all in one needs no further look. At first, few are.
+        postings = postings if compared is None else _with_open_windows(postings, windows)
+        pairs = _round_pairs(placed, postings, groups, windows, pivots, percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = staged(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
@@ -223,8 +266,6 @@ def near_duplicate_components(
         if most <= pivots:
             break
         pivots *= MORE_PIVOTS
-        # Components only grow, so a window whose groups are all in one needs no further look.
-        postings = staged(postings.join(windows.select("window"), "window", "left_semi"), "open-groups")
     named = classes.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     named = named.select(*key, F.coalesce("component", "doc_id").alias("component_id"))
     given_id = F.when(~F.col("made"), F.col("doc_id")).alias("doc_id")

@@ -102,6 +102,24 @@ def test_members_of_a_family_that_differ_are_not_compared(spark, monkeypatch):
     assert 1 <= sum(compared) < 20
 
 
+def test_texts_of_possible_partners_are_chosen_without_a_join(spark, monkeypatch):
+    # Made-up texts: every tenth has a near copy.
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    rows = [(i, text(i)) for i in range(300)] + [(1000 + i, text(i) + " more") for i in range(0, 300, 10)]
+    plans, sets, staged = {}, [], near_duplicates.staged
+
+    def watched(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        found = staged(df, name)
+        sets.extend([found.count()] if name == "window-sets" else [])
+        return found
+
+    monkeypatch.setattr(near_duplicates, "staged", watched)
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+    assert "Join" not in plans["window-sets"] and 60 <= sets[0] < 120
+
+
 def test_near_duplicates_without_an_id(spark):
     text = lambda salt: " ".join(f"{salt}{i}" for i in range(60))
     rows = [(7, text("a")), (None, text("a") + " more"), (None, text("b")), (None, text("b")), (None, text("b") + " more"), (None, None), (9, text("c"))]
