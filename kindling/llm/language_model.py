@@ -73,16 +73,25 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens, distinct = pd.factorize(hashes)
             learned = np.repeat([not x for x in held_out[part]], lengths)
             trained = np.bincount(tokens[learned], minlength=len(distinct)).astype("<i4")
-            row = (number, ids[part], held_out[part], ends, _packed(tokens.astype("<i4")), _packed(distinct), _packed(trained), learned.sum())
+            row = (number, ids[part], held_out[part], ends, _packed_numbers(tokens), _packed(distinct), _packed(trained), learned.sum())
             yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], BLOCK.replace(",", "").split()[::2])
             number += 1
 
 
+def _packed_numbers(values: np.ndarray) -> bytes:
+    """Whole numbers, all low bytes first. The high ones are mostly zero and take next to no room then."""
+    return _packed(np.ascontiguousarray(values.astype("<i4").view(np.uint8).reshape(-1, 4).T).ravel().view("<i4"))
+
+
+def _unpacked_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(_unpacked(data, "<i4").view(np.uint8).reshape(4, -1).T).ravel().view("<i4")
+
+
 class _Block:
     """The tokens of one block, ordered by class: their document, whether they are trained on, and their history."""
 
     def __init__(self, row: dict, own_class: np.ndarray) -> None:
-        words, tokens = _unpacked(row["words"], "<i8"), _unpacked(row["tokens"], "<i4")
+        words, tokens = _unpacked(row["words"], "<i8"), _unpacked_numbers(row["tokens"])
         lengths = np.diff(row["ends"], prepend=0)
         self.classes = word_classes(words, own_class)[tokens]
         self.words = words[tokens]
@@ -151,6 +160,10 @@ def log_chance(took: np.ndarray, odds: np.ndarray) -> np.ndarray:
 def train_classes(blocks: DataFrame, own_class: np.ndarray, masses: np.ndarray) -> np.ndarray:
     """The weights of the class part. Every round goes over all texts that are not held out."""
     weights, size = np.zeros(1 << CLASS_BITS, dtype=np.float32), 1 << CLASS_BITS
+    texts = blocks.select("ends", "held_out", "tokens", "words")
+    # Every task writes sums for all weights, so a task reads a few files where there are many.
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    texts = texts.coalesce(max(3 * cores, texts.rdd.getNumPartitions() // 3))
     for done in range(ROUNDS):
         shared = blocks.sparkSession.sparkContext.broadcast(weights)
 
@@ -174,7 +187,7 @@ def train_classes(blocks: DataFrame, own_class: np.ndarray, masses: np.ndarray)
             total = sum(np.frombuffer(part, np.float32) for part in found["part"])
             return pd.DataFrame({"slice": [key[0]], "part": [total.tobytes()]}).assign(tasks=0)
 
-        sums = blocks.select("ends", "held_out", "tokens", "words").mapInArrow(learn, "slice long, tasks long, part binary")
+        sums = texts.mapInArrow(learn, "slice long, tasks long, part binary")
         # First over some tasks, then over these sums, so that no group grows with the number of tasks.
         for keys in (["slice", "tasks"], ["slice"]):
             sums = sums.groupBy(*keys).applyInPandas(add, "slice long, part binary, tasks long")
@@ -252,18 +265,21 @@ def score_class(words: np.ndarray, last: np.ndarray, skipped: np.ndarray, learne
 
 def _score_members(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
     """What the tokens of one class add to each document of each block: how many are known, log counts and log chances."""
-    columns = {"words": "<i8", "last": "<u4", "skipped": "<u4", "learned": "?"}
+    columns = {"words": "<i8", "last": "<u4", "skipped": "<u4"}
     parts = {name: [_unpacked(x, kind) for x in found[name]] for name, kind in columns.items()}
+    parts["learned"] = [np.unpackbits(_unpacked(x, "u1"), count=len(words)).astype(bool) for x, words in zip(found["learned"], parts["words"])]
     cuts = np.cumsum([len(x) for x in parts["words"]])[:-1]
     scores, counts, distinct = score_class(*(np.concatenate(x) for x in parts.values()))
     sums = {"docs": [], "known": [], "logs": [], "scores": []}
     for steps, *values in zip(found["docs"], *(np.split(x, cuts) for x in (counts > 0, np.log10(counts + 1), scores))):
         # Tokens are in the order of their documents.
-        steps = _unpacked(steps, "<i4")
+        steps = _unpacked_numbers(steps)
         firsts = np.flatnonzero(np.concatenate([[True], steps[1:] > 0]))
-        sums["docs"].append(_packed(np.diff(np.cumsum(steps)[firsts], prepend=0).astype("<i4")))
-        for name, kind, x in zip(("known", "logs", "scores"), ("<i4", "<f8", "<f4"), values):
-            sums[name].append(_packed(np.add.reduceat(x, firsts, dtype=np.float64).astype(kind)))
+        sums["docs"].append(_packed_numbers(np.diff(np.cumsum(steps)[firsts], prepend=0)))
+        known, logs, scores = (np.add.reduceat(x, firsts, dtype=np.float64) for x in values)
+        sums["known"].append(_packed_numbers(known))
+        sums["logs"].append(_packed(logs))
+        sums["scores"].append(_packed(scores.astype("<f4")))
     result = pd.DataFrame({"block": found["block"], "distinct": 0}).assign(**sums)
     # The number of words is a row of its own, below all blocks.
     return pd.concat([result, pd.DataFrame({"block": [-1], "distinct": [distinct]})])[PARTS.replace(",", "").split()[::2]]
@@ -277,10 +293,10 @@ def _add_members(heads: pa.Table, parts: pa.Table) -> pa.Table:
         return pa.table({name: distinct if name == "distinct" else pa.nulls(1, heads.schema.field(name).type) for name in heads.column_names}, heads.schema)
     sums = [heads[name].to_numpy().copy() for name in ("n_known", "log_counts", "score")]
     for steps, *found in zip(*(parts[name].to_pylist() for name in ("docs", "known", "logs", "scores"))):
-        docs = np.cumsum(_unpacked(steps, "<i4"))
-        for total, more, kind in zip(sums, found, ("<i4", "<f8", "<f4")):
+        docs, (known, logs, scores) = np.cumsum(_unpacked_numbers(steps)), found
+        for total, more in zip(sums, (_unpacked_numbers(known), _unpacked(logs, "<f8"), _unpacked(scores, "<f4"))):
             # Each document stands there once.
-            total[docs] += _unpacked(more, kind).astype(total.dtype)
+            total[docs] += more
     for name, total in zip(("n_known", "log_counts", "score"), sums):
         heads = heads.set_column(heads.column_names.index(name), name, pa.array(total))
     return heads
@@ -359,7 +375,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", id_column: str = "d
                 for name in ("docs", "words", "last", "skipped", "learned"):
                     parts = np.split(getattr(block, name)[first:], firsts[1:])[: len(classes)]
                     # Steps from document to document are small numbers, which take less room.
-                    columns[name] = [_packed(np.diff(x, prepend=x.dtype.type(0)) if name == "docs" else x) for x in parts]
+                    columns[name] = [_packed_numbers(np.diff(x, prepend=0)) if name == "docs" else _packed(np.packbits(x) if name == "learned" else x) for x in parts]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64() if i < 2 else pa.binary()) for i, x in enumerate(columns.values())], list(columns))
 
     tokens = blocks.select("block", "doc_ids", "held_out", "ends", "tokens", "words")

@@ -71,3 +71,12 @@ def test_words_are_predicted_from_the_words_before(spark):
     texts = [(i, " ".join(f"w{(i * 7 + k) % 50}" for k in range(40)), i % 7 == 2, None) for i in range(300)]
     found = language_model.score_texts(spark.createDataFrame(texts, SCHEMA)).where("held_out").toPandas()
     assert found["score"].sum() > 0.4 * found["base_score"].sum()
+
+
+def test_whole_numbers_take_little_room():
+    # Made-up token places: small ones are frequent.
+    places = (np.random.default_rng(3).pareto(0.7, 100_000) * 20).clip(0, 100_000).astype(np.int64)
+    packed = language_model._packed_numbers(places)
+    assert language_model._unpacked_numbers(packed).tolist() == places.tolist()
+    assert len(packed) < 0.9 * len(language_model._packed(places.astype("<i4")))
+    assert len(language_model._unpacked_numbers(language_model._packed_numbers(places[:0]))) == 0
