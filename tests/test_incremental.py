@@ -59,6 +59,29 @@ def test_batch_is_one_row_per_id_after_the_mark(spark, sf001):
     assert set(POSITION) <= set(batch.columns)
 
 
+def test_batch_takes_the_last_row_that_fits_without_storing_the_feed_again(spark, sf0001):
+    # Made-up feed rows: an id whose newest row does not fit, one with misfits only, missing ids, a row that came twice.
+    rows = [
+        (1, 1, 1, "a", "5", "2026-01-01T00:00:00.000"),
+        (2, 1, 1, "a", "five", "2026-01-02T00:00:00.000"),
+        (2, 1, 2, "b", "five", "2026-01-02T00:00:00.000"),
+        (2, 1, 3, None, "1", "2026-01-02T00:00:00.000"),
+        (2, 1, 4, "NaN", "1", "2026-01-02T00:00:00.000"),
+        (2, 1, 5, "c", "1", "2026-01-02T00:00:00.000"),
+        (2, 1, 6, "c", "2", "2026-01-02T00:00:00.000"),
+        (2, 1, 6, "c", "2", "2026-01-02T00:00:00.000"),
+        (2, 1, 7, "d", "", None),
+    ]
+    feed = spark.createDataFrame(rows, "fetch_id int, page_no int, row_in_page int, id string, estimated_property_loss string, data_loaded_at string")
+    keyed = read_table(spark, sf0001, "incidents_current")
+    batch = incremental_batch(feed, keyed.limit(0), set_aside_bad=True)
+    got = sorted((r.id, r.fetch_id, r.estimated_property_loss) for r in batch.collect())
+    assert got == [("a", 1, 5), ("c", 2, 2), ("d", 2, None)]
+    assert incremental_batch(feed.limit(0), keyed, set_aside_bad=True).count() == 0
+    read = incremental_batch(read_table(spark, sf0001, "incident_feed"), keyed, set_aside_bad=True).inputFiles()
+    assert read and all("incident_feed.parquet" in path for path in read)
+
+
 def test_change_summary_law(spark, odd):
     row = ingest.merge_change_summary(spark, odd).first()
     assert row.inserted + row.changed + row.unchanged == row.batch_ids
