aggregate_delta_after_ingest: shuffle only the columns that are aggregated

Symptom: the next batch was shuffled and stored with all 66 columns, though only its ids and six others are used afterwards.
Evidence: on 0.07 GB of tables the query wrote 177 MB of shuffle data, 161 MB of it to choose the last row per id, and took 387 JVM CPU seconds a GB.
Fix: the batch is cut down to the id and the aggregate's input columns before it is stored, so neither casts of other columns nor their values reach the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 623 -> 295 s, shuffle 1.64 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 705 -> 135 MB; at 6 GB of input CPU 2428 -> 671 s, shuffle 10.54 -> 2.10 GB, spill 6.55 -> 0.00 GB, read 3.22 -> 1.12 GB, longest task 65 -> 14 s, peak JVM execution memory of a task 1074 -> 370 MB; with hot keys, at 1 GB of input CPU 658 -> 296 s, shuffle 1.65 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 705 -> 135 MB.

@@ -51,6 +51,11 @@ class PeriodAggregate:
     def keys(self) -> list[str]:
         return [self.period_name, *self.dims]
 
+    @property
+    def input_columns(self) -> list[str]:
+        """The columns that rows need to be aggregated."""
+        return [self.time_col, *self.dims, *self.sums.values()]
+
     @property
     def value_columns(self) -> list[str]:
         return [self.count_name, *self.sums]

@@ -133,7 +133,8 @@ def aggregate_delta_after_ingest(spark: SparkSession, data_dir: str) -> DataFram
     scanned once for its current aggregate.
     """
     feed, keyed = _tables(spark, data_dir)
-    batch = staged(incremental_batch(feed, keyed), "incident-batch")
+    # Only what the aggregate needs is read from the feed, shuffled and stored.
+    batch = staged(incremental_batch(feed, keyed).select(KEY, *MONTHLY.input_columns), "incident-batch")
     before = monthly_aggregate(keyed, with_value_counts=True)
     delta = MONTHLY.delta(_rows_replaced(keyed, batch), batch)
     changed = compare_aggregates(MONTHLY, before, delta, "total_property_loss")

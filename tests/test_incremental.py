@@ -82,6 +82,19 @@ def test_batch_takes_the_last_row_that_fits_without_storing_the_feed_again(spark
     assert read and all("incident_feed.parquet" in path for path in read)
 
 
+def _watch_staged(monkeypatch) -> list:
+    """Collects the frames that a job stores between its steps."""
+    seen, staged = [], ingest.staged
+    monkeypatch.setattr(ingest, "staged", lambda df, name: seen.append(df) or staged(df, name))
+    return seen
+
+
+def test_aggregate_delta_stores_only_what_it_aggregates(spark, odd, monkeypatch):
+    seen = _watch_staged(monkeypatch)
+    ingest.aggregate_delta_after_ingest(spark, odd)
+    assert [df.columns for df in seen] == [[KEY, *MONTHLY.input_columns]]
+
+
 def test_change_summary_law(spark, odd):
     row = ingest.merge_change_summary(spark, odd).first()
     assert row.inserted + row.changed + row.unchanged == row.batch_ids
