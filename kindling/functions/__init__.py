@@ -1,4 +1,4 @@
-"""Column expressions: periods, cursor text, blank test, clock and strict casts."""
+"""Column expressions: periods, cursor text, blank test, row digest, clock and strict casts."""
 
 from kindling.functions.casting import (
     MISSING_TOKENS,
@@ -12,6 +12,7 @@ from kindling.functions.expressions import (
     null_safe_differs,
     ntz_literal,
     period_start,
+    row_digest,
     seconds_between,
     utc_now,
     whole_seconds,
@@ -26,6 +27,7 @@ __all__ = [
     "null_tokens",
     "ntz_literal",
     "period_start",
+    "row_digest",
     "seconds_between",
     "strict_cast",
     "utc_now",

merge_change_summary: compare rows by a digest made before the shuffle

Symptom: all 66 columns were shuffled to choose the last row per id, and again on both sides to compare the batch with the keyed table.
Evidence: on 0.07 GB of tables the query wrote 381 MB of shuffle data, 301 MB of it whole rows of the batch, shuffled twice.
Fix: each row is reduced to its id and a SHA-256 digest of its typed values before it is shuffled, stored and compared; NULL, an empty text and a value in another column give different digests.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 677 -> 568 s, shuffle 3.26 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.85 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 671 -> 143 MB; at 6 GB of input CPU 3002 -> 1964 s, shuffle 23.11 -> 3.85 GB, spill 6.02 -> 0.00 GB, read 5.90 -> 5.10 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 1074 -> 252 MB; with hot keys, at 1 GB of input CPU 769 -> 440 s, shuffle 3.27 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.85 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 671 -> 143 MB.

@@ -6,9 +6,13 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kindling.functions.casting import quote_name
 
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -66,6 +70,20 @@ def null_safe_differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
+def row_digest(fields: Iterable[T.StructField]) -> Column:
+    """SHA-256 digest of a row's values: rows share it when all values of ``fields`` are equal, NULL equal to NULL.
+
+    For text, whole numbers, decimals and times. Text goes in after its length, since it may hold the separator, and NULL
+    as a dash, so different rows never give the same input.
+    """
+    values = []
+    for f in fields:
+        name = quote_name(f.name)
+        text = f"concat(octet_length({name}), ':', {name})" if isinstance(f.dataType, T.StringType) else f"string({name})"
+        values.append(f"coalesce({text}, '-')")
+    return F.expr(f"unhex(sha2(concat_ws(',', {', '.join(values)}), 256))")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated."""
     return F.timestamp_diff("SECOND", start, end)

@@ -11,8 +11,9 @@ The keyed table holds the 66 source columns typed, plus ``created_at`` and ``upd
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,15 +195,22 @@ def latest_offer_per_id(typed: DataFrame, set_aside_bad: bool = False) -> DataFr
 
 
 def incremental_batch(
-    feed: DataFrame, keyed: DataFrame, set_aside_bad: bool = False, mark: dt.datetime | None = None
+    feed: DataFrame,
+    keyed: DataFrame,
+    set_aside_bad: bool = False,
+    mark: dt.datetime | None = None,
+    carry: Sequence[Column] | None = None,
 ) -> DataFrame:
     """The next incremental batch: feed rows past the keyed table's mark, typed, one row per id.
 
-    With ``set_aside_bad`` rows holding an uncastable value are dropped before choosing the last row per id.
+    With ``set_aside_bad`` rows holding an uncastable value are dropped before choosing the last row per id. ``carry``
+    replaces the source columns by others made from them before that choice, so that only these are shuffled.
     """
     if mark is None:
         mark = cursor_mark(keyed)
     typed = typed_feed(feed_after_mark(feed, mark), keyed.schema)
+    if carry is not None:
+        typed = typed.select(KEY, *POSITION, "bad_column", *carry)
     return latest_offer_per_id(typed, set_aside_bad)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindling.functions.casting import MISSING_TOKENS, cast_failed, null_tokens, strict_cast
-from kindling.functions.expressions import null_safe_differs, period_start, utc_now
+from kindling.functions.expressions import null_safe_differs, period_start, row_digest, utc_now
 from kindling.operators import quality
 from kindling.operators.aggregate import compare_aggregates
 from kindling.operators.dedup import deduplicate
@@ -103,9 +103,10 @@ def merge_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next incremental batch would do to the keyed table: new ids, changed ids and replays that
     change nothing (all 66 source columns equal, NULL equal to NULL)."""
     feed, keyed = _tables(spark, data_dir)
-    batch = staged(incremental_batch(feed, keyed), "incident-batch")
-    compare = [c for c in SOURCE_COLUMNS if c in keyed.columns and c != KEY]
-    return change_summary(keyed, batch, KEY, compare)
+    # Rows are compared by a digest of their columns, so that no shuffle carries the columns themselves.
+    digest = row_digest(f for f in keyed.schema if f.name in SOURCE_COLUMNS and f.name != KEY).alias("digest")
+    batch = staged(incremental_batch(feed, keyed, carry=[digest]).select(KEY, "digest"), "incident-batch")
+    return change_summary(keyed.select(KEY, digest), batch, KEY, ["digest"])
 
 
 def incidents_changing_month(spark: SparkSession, data_dir: str) -> DataFrame:

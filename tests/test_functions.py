@@ -14,6 +14,7 @@ from kindling.functions import (
     is_blank,
     null_tokens,
     period_start,
+    row_digest,
     seconds_between,
     strict_cast,
     whole_seconds,
@@ -25,6 +26,18 @@ def _one_column(spark, values, dtype="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
 
 
+def test_row_digests_are_equal_only_for_equal_rows(spark):
+    at, loss = dt.datetime(2026, 1, 1, 0, 0, 0, 1), Decimal("1.00")
+    rows = [
+        ("a", None, 1, loss, at), (None, "a", 1, loss, at), ("a", "", 1, loss, at), ("a", "-", 1, loss, at), ("a,1:b", "c", 1, loss, at),
+        ("a", "b,1:c", 1, loss, at), ("é", None, 1, loss, at), ("a", None, None, loss, at), ("a", None, 1, None, at), ("a", None, 1, loss, None),
+        ("a", None, 1, loss, at.replace(microsecond=2)), (None, None, None, None, None),
+    ]
+    df = spark.createDataFrame(rows + rows, "a string, b string, n int, loss decimal(18,2), at timestamp_ntz")
+    digests = [bytes(r.d) for r in df.select(row_digest(df.schema).alias("d")).collect()]
+    assert digests[: len(rows)] == digests[len(rows) :] and len(set(digests)) == len(rows)
+
+
 def test_integer_forms(spark):
     values = ["3", "+3", "-3", "3.0", "3.00", "3.5", "3.", "abc", " 3", "2147483648", None]
     got = [r.x for r in _one_column(spark, values).select(strict_cast(F.col("v"), T.IntegerType()).alias("x")).collect()]

@@ -95,6 +95,25 @@ def test_aggregate_delta_stores_only_what_it_aggregates(spark, odd, monkeypatch)
     assert [df.columns for df in seen] == [[KEY, *MONTHLY.input_columns]]
 
 
+def test_change_summary_stores_digests_instead_of_rows(spark, odd, monkeypatch):
+    seen = _watch_staged(monkeypatch)
+    ingest.merge_change_summary(spark, odd)
+    assert [df.columns for df in seen] == [[KEY, "digest"]]
+
+
+def test_change_summary_of_moved_missing_and_repeated_values(spark, tmp_path):
+    # Made-up rows: a text that moved to the next column, a dash in place of NULL, an id that the keyed table holds twice.
+    stamp = "2026-01-01T00:00:00.500"
+    keyed = [("moved", "x", None, 1), ("same", "x", None, None), ("filled", None, "x", 1), ("twice", "x", "y", 1), ("twice", "x", "y", 2)]
+    offered = [("moved", "", "x", "1"), ("same", "x", "NaN", ""), ("filled", "-", "x", "1"), ("twice", "x", "y", "1.0"), ("new", None, None, None), (None, "x", "y", "1")]
+    rows = spark.createDataFrame(keyed, "id string, city string, zipcode string, ems_units int")
+    rows.withColumn("data_loaded_at", F.lit(stamp).cast("timestamp_ntz")).write.parquet(f"{tmp_path}/incidents_current.parquet")
+    feed = spark.createDataFrame([(1, 1, n, *row, stamp) for n, row in enumerate(offered)], "fetch_id int, page_no int, row_in_page int, id string, city string, zipcode string, ems_units string, data_loaded_at string")
+    feed.write.parquet(f"{tmp_path}/incident_feed.parquet")
+    row = ingest.merge_change_summary(spark, str(tmp_path)).first()
+    assert row.asDict() == {"batch_ids": 6, "inserted": 1, "changed": 3, "unchanged": 2}
+
+
 def test_change_summary_law(spark, odd):
     row = ingest.merge_change_summary(spark, odd).first()
     assert row.inserted + row.changed + row.unchanged == row.batch_ids
